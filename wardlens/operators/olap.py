@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import pct, round_half_up, safe_ratio
+from wardlens.functions.quantiles import exact_median
 from wardlens.plans.model import METRICS, StarModel, cube_query, joined_rows, validate
 
 
@@ -231,3 +232,30 @@ def two_value_compare(
         (F.col("cases_a") - F.col("cases_b")).alias("cases_diff"),
         (F.col("avg_charges_a") - F.col("avg_charges_b")).alias("avg_charges_diff"),
     )
+
+
+def ranked_shares(df: DataFrame, shares: Mapping[str, tuple[str, Column | None]], rank_by: str, rank_name: str) -> DataFrame:
+    """Append share columns and a competition rank (1 + groups with a strictly larger value;
+    NULL values rank last and tie with each other).  ``shares`` maps an output name to
+    (measure, total); a total of None means the sum of the measure over ``df``.  Runs on
+    aggregated rows, so the unpartitioned rank window sees one row per group."""
+    out = df
+    for name, (measure, total) in shares.items():
+        out = share_of_total(out, measure, name, total=total)
+    w = Window.orderBy(F.col(rank_by).desc_nulls_last())
+    return out.withColumn(rank_name, F.rank().over(w))
+
+
+def expense_summary(model: StarModel, filters: Mapping[str, Any] | None = None, measure: str = "total_charges") -> DataFrame:
+    """Headline figures of a money measure over non-NULL values: n, exact total, average,
+    exact median, minimum and maximum as stored."""
+    rows = joined_rows(model, [], filters) if filters else model.fact
+    head = rows.where(F.col(measure).isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(measure).alias("total"),
+        F.avg(F.col(measure).cast("double")).alias("average"),
+        F.min(measure).alias("minimum"),
+        F.max(measure).alias("maximum"),
+    )
+    med = exact_median(rows, [], measure).select("median")
+    return head.join(med, F.lit(True), "left").select("n", "total", "average", "median", "minimum", "maximum")

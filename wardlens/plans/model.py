@@ -72,16 +72,16 @@ def _dims() -> dict[str, Dimension]:
     for c in ["hospital_id", "permanent_facility_id", "facility_name", "operating_certificate_number",
               "hospital_service_area", "hospital_county"]:
         d[c] = Dimension("dim_hospital", c)
-    for c in ["age_group", "gender", "race", "ethnicity", "zip_code_3digits"]:
+    for c in ["patient_demo_id", "age_group", "gender", "race", "ethnicity", "zip_code_3digits"]:
         d[c] = Dimension("dim_patient", c)
-    for c in ["ccsr_diagnosis_code", "ccsr_diagnosis_description"]:
+    for c in ["diagnosis_id", "ccsr_diagnosis_code", "ccsr_diagnosis_description"]:
         d[c] = Dimension("dim_diagnosis", c)
-    for c in ["ccsr_procedure_code", "ccsr_procedure_description"]:
+    for c in ["procedure_id", "ccsr_procedure_code", "ccsr_procedure_description"]:
         d[c] = Dimension("dim_procedure", c)
-    for c in ["apr_drg_code", "apr_drg_description", "apr_mdc_code", "apr_mdc_description", "apr_severity_code",
+    for c in ["drg_id", "apr_drg_code", "apr_drg_description", "apr_mdc_code", "apr_mdc_description", "apr_severity_code",
               "apr_severity_description", "apr_risk_of_mortality", "apr_medical_surgical_description"]:
         d[c] = Dimension("dim_drg", c)
-    for c in ["payment_typology_1", "payment_typology_2", "payment_typology_3"]:
+    for c in ["payment_id", "payment_typology_1", "payment_typology_2", "payment_typology_3"]:
         d[c] = Dimension("dim_payment", c)
     for c in ["discharge_year", "type_of_admission", "patient_disposition", "emergency_department_indicator"]:
         d[c] = Dimension(FACT, c)
