@@ -163,23 +163,26 @@ def reject_counts(df_with_reason: DataFrame, reason: str = "reject_reason") -> D
     return labels.join(F.broadcast(counts), "reason", "left").select("reason", F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
-def clean_delivery(delivery: DataFrame, fields: Sequence[str] = DELIVERY_FIELDS) -> DataFrame:
+def clean_delivery(delivery: DataFrame, fields: Sequence[str] = DELIVERY_FIELDS, keep_id: str | None = None) -> DataFrame:
     """The full clean of delivered lines into a typed discharge table.
 
     Trim and null tokens -> money and integers parsed -> negative stay to 0 ->
     lines without charges above 0 dropped -> stay, birth weight and costs
     imputed with their medians over the kept lines -> missing categories
     'Unknown' -> one row per distinct combination of all fields, named in
-    lower case.
+    lower case.  With ``keep_id`` each row also carries the smallest such id
+    of the lines that gave it.
     """
-    df = clean_texts(delivery.select(*fields), fields)
+    df = clean_texts(delivery.select(*fields, *([keep_id] if keep_id else [])), fields)
     df = parse_money(df, MONEY_FIELDS, strip="$,")
     df = parse_ints(df, INT_FIELDS)
     df = fix_negative(df, ["Length_of_Stay"])
     df = df.where(F.col("Total_Charges") > 0)
     df = impute_median(df, ["Length_of_Stay", "Birth_Weight", "Total_Costs"])
     df = impute_unknown(df, UNKNOWN_FIELDS)
-    df = df.select(*[F.col(c).alias(c.lower()) for c in fields])
+    df = df.select(*[F.col(c).alias(c.lower()) for c in fields], *([keep_id] if keep_id else []))
+    if keep_id:
+        return df.groupBy(*[c.lower() for c in fields]).agg(F.min(keep_id).alias(keep_id))
     return df.distinct()
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlens.functions.parse import parse_decimal_money, parse_int_strict, parse_truncated_int
-from wardlens.functions.text import clean_text
+from wardlens.functions.text import age_group_order, clean_text, normalize_gender
 from wardlens.operators.cleaning import dedup_survivor
 
 
@@ -134,12 +134,18 @@ def lookup(lines: DataFrame, dim: DataFrame, line_keys: Mapping[str, Column], di
     return keyed.join(prefixed, cond, "left").drop(*[f"_lv_{n}" for n in names], *[f"_lk_{n}" for n in names])
 
 
-def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Delivered lines -> fact rows: dimension keys looked up from natural codes, measures parsed.
+# Warehouse spelling of the age groups, youngest first.
+WAREHOUSE_AGE_GROUPS = ["0-17", "18-29", "30-49", "50-69", "70 or Older"]
+
 
-    Keys: hospital by (operating certificate, facility id as text), diagnosis and
-    procedure by upper-cased code, DRG as the smallest id with equal DRG code,
-    severity code and risk of mortality.
+def lookup_keys(lines: DataFrame, dims: Mapping[str, DataFrame], with_patient_payment: bool = False) -> DataFrame:
+    """Append dimension keys looked up from the natural codes of delivered lines.
+
+    hospital by (operating certificate, facility id as text); diagnosis and
+    procedure by upper-cased code; DRG as the smallest id with equal DRG code,
+    severity code and risk of mortality; optionally patient by the five
+    demographic attributes (age group in warehouse spelling, gender as M/F) and
+    payment by the three payer fields.  No match gives NULL; the line is kept.
     """
     t = {c: clean_text(c) for c in ["Operating_Certificate_Number", "Permanent_Facility_Id", "CCSR_Diagnosis_Code",
                                     "CCSR_Procedure_Code", "APR_Risk_of_Mortality"]}
@@ -160,7 +166,29 @@ def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
         {"drg": F.col("apr_drg_code"), "sev": F.col("apr_severity_code"), "risk": F.col("apr_risk_of_mortality")},
         "drg_id",
     )
-    return df.select(
+    if not with_patient_payment:
+        return df
+    age = F.element_at(F.array(*[F.lit(a) for a in WAREHOUSE_AGE_GROUPS]), age_group_order("Age_Group"))
+    df = lookup(
+        df, dims["dim_patient"],
+        {"age": age, "gender": normalize_gender("Gender"), "race": clean_text("Race"), "eth": clean_text("Ethnicity"),
+         "zip": clean_text("Zip_Code_3digits")},
+        {"age": F.col("age_group"), "gender": F.col("gender"), "race": F.col("race"), "eth": F.col("ethnicity"),
+         "zip": F.col("zip_code_3digits")},
+        "patient_demo_id",
+    )
+    return lookup(
+        df, dims["dim_payment"],
+        {f"p{i}": F.coalesce(clean_text(f"Payment_Typology_{i}"), F.lit("")) for i in (1, 2, 3)},
+        {f"p{i}": F.coalesce(F.col(f"payment_typology_{i}"), F.lit("")) for i in (1, 2, 3)},
+        "payment_id",
+    )
+
+
+def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Delivered lines -> fact rows: dimension keys looked up from natural codes, year, stay
+    and charges parsed."""
+    return lookup_keys(lines, dims).select(
         "row_id", "hospital_id", "diagnosis_id", "procedure_id", "drg_id",
         parse_int_strict("Discharge_Year").alias("discharge_year"),
         parse_truncated_int("Length_of_Stay").cast("double").alias("length_of_stay"),
@@ -168,6 +196,24 @@ def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def full_fact_rows(lines: DataFrame, dims: Mapping[str, DataFrame], fact_id: Column) -> DataFrame:
+    """Delivered lines -> complete fact rows in the warehouse layout: all six keys, every
+    measure parsed (negative stay to 0), the delivery batch and receipt time as load marks."""
+    stay = parse_truncated_int("Length_of_Stay").cast("double")
+    return lookup_keys(lines, dims, with_patient_payment=True).select(
+        fact_id.alias("fact_id"), "hospital_id", "patient_demo_id", "diagnosis_id", "procedure_id", "drg_id",
+        "payment_id", parse_int_strict("Discharge_Year").alias("discharge_year"),
+        clean_text("Type_of_Admission").alias("type_of_admission"),
+        clean_text("Patient_Disposition").alias("patient_disposition"),
+        F.upper(clean_text("Emergency_Department_Indicator")).alias("emergency_department_indicator"),
+        F.when(stay < 0, F.lit(0.0)).otherwise(stay).alias("length_of_stay"),
+        parse_decimal_money("Total_Charges", "$,").alias("total_charges"),
+        parse_decimal_money("Total_Costs", "$,").alias("total_costs"),
+        parse_truncated_int("Birth_Weight").cast("double").alias("birth_weight"),
+        "batch_id", F.col("received_at").alias("loaded_at"),
+    )
+
+
 def loaded_years(fact: DataFrame, year_col: str = "discharge_year") -> DataFrame:
     """Distinct years present in a fact table (partition values when stored by year)."""
     return fact.select(year_col).where(F.col(year_col).isNotNull()).distinct()
