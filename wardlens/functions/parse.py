@@ -18,9 +18,6 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Integer text.
 _INTEGER = r"^[+-]?[0-9]+$"
 
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,12 +32,13 @@ def parse_decimal_money(c: Column | str, strip: str = "$,", precision: int = 12,
 
 
 def parse_truncated_int(c: Column | str) -> Column:
-    """Finite number text (',' removed) truncated toward zero to int; NULL when bad or out of range."""
+    """Finite number text (',' removed) truncated toward zero to int; NULL when bad or out of range.
+
+    ``try_cast`` from double to int truncates and gives NULL for infinity and
+    values outside the int range, so no separate range test is needed.
+    """
     t = F.regexp_replace(utrim(c), ",", "")
-    d = F.when(t.rlike(_NUMBER), t.try_cast("double"))
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
-    in_range = (d > F.lit(_INT_MIN - 1)) & (d < F.lit(_INT_MAX + 1))
-    return F.when(finite & in_range, d.try_cast("int"))
+    return F.when(t.rlike(_NUMBER), t.try_cast("double").try_cast("int"))
 
 
 def parse_int_strict(c: Column | str) -> Column:

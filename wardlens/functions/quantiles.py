@@ -129,6 +129,19 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: Column | str, name:
     return out.select(*keys, "n", ((F.col("_m_lo") + F.col("_m_hi")) / 2).alias(name))
 
 
+def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exact medians of several columns at once, as one row (``<col>`` = median or NULL).
+
+    The columns are unpivoted into (column, value) pairs so one bracketed
+    order-statistics job serves all of them.
+    """
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v"))
+                                          for c in cols])).alias("_p")).select("_p.*")
+    med = exact_median(pairs, ["_col"], "_v")
+    one_row = med.groupBy().agg(*[F.max(F.when(F.col("_col") == c, F.col("median"))).alias(c) for c in cols])
+    return one_row
+
+
 def interpolated_percentiles(
     df: DataFrame, keys: Sequence[str], value: Column | str, probs: dict[str, float]
 ) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.parse import parse_decimal_money, parse_truncated_int
-from wardlens.functions.quantiles import exact_median
+from wardlens.functions.quantiles import column_medians
+from wardlens.session import checkpoint_root
 from wardlens.functions.text import age_group_order as age_group_order_expr
 from wardlens.functions.text import clean_text, is_missing_text, normalize_age_group, normalize_gender
 from wardlens.functions.text import null_tokens as null_tokens_expr
@@ -47,8 +48,13 @@ def null_tokens(df: DataFrame, cols: Sequence[str] = DELIVERY_FIELDS) -> DataFra
 
 
 def clean_texts(df: DataFrame, cols: Sequence[str] = DELIVERY_FIELDS) -> DataFrame:
-    """Trim, then turn blank and 'nan' into NULL."""
-    return _replace(df, {c: clean_text(c) for c in cols})
+    """Trim, then turn blank and 'nan' into NULL.
+
+    Trimming is its own projection so every later test reads the trimmed
+    column instead of repeating the pattern (keeps generated code small).
+    """
+    trimmed = _replace(df, {c: utrim(c) for c in cols})
+    return _replace(trimmed, {c: F.when((F.col(c) != "") & (F.lower(F.col(c)) != "nan"), F.col(c)) for c in cols})
 
 
 def parse_money(df: DataFrame, cols: Sequence[str] = MONEY_FIELDS, strip: str = "$,¥") -> DataFrame:
@@ -79,16 +85,13 @@ def fix_negative(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def impute_median(df: DataFrame, cols: Sequence[str], round_to_type: bool = True) -> DataFrame:
     """NULLs take the exact median of their column over all rows (0 when the column is all NULL).
 
-    Medians come from one bracketed order-statistics job per column, joined
-    back as a one-row frame.  With ``round_to_type`` the median is rounded half
-    up to the column's type (integer or decimal scale); otherwise doubles.
+    All medians come from one bracketed order-statistics job over the
+    unpivoted columns, joined back as a one-row frame.  With ``round_to_type``
+    the median is rounded half up to the column's type (integer or decimal
+    scale); otherwise the columns become doubles.
     """
-    meds = None
-    for c in cols:
-        m = exact_median(df, [], c, name=f"_med_{c}").select(f"_med_{c}")
-        meds = m if meds is None else meds.crossJoin(m)
-    stats = df.sparkSession.range(1).join(meds, F.lit(True), "left").drop("id")
-    out = df.crossJoin(F.broadcast(stats))
+    meds = column_medians(df, cols).select(*[F.col(c).alias(f"_med_{c}") for c in cols])
+    out = df.crossJoin(F.broadcast(meds))
     exprs = {}
     for c in cols:
         t = df.schema[c].dataType
@@ -174,10 +177,15 @@ def clean_delivery(delivery: DataFrame, fields: Sequence[str] = DELIVERY_FIELDS,
     of the lines that gave it.
     """
     df = clean_texts(delivery.select(*fields, *([keep_id] if keep_id else [])), fields)
-    df = parse_money(df, MONEY_FIELDS, strip="$,")
-    df = parse_ints(df, INT_FIELDS)
+    df = _replace(df, {c: F.regexp_replace(c, "[$,]", "") for c in MONEY_FIELDS})
+    df = _replace(df, {c: F.when(F.col(c).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.col(c).try_cast("decimal(12,2)"))
+                       for c in MONEY_FIELDS})
+    df = _replace(df, {c: F.regexp_replace(c, ",", "") for c in INT_FIELDS})
+    df = _replace(df, {c: parse_truncated_int(c) for c in INT_FIELDS})
     df = fix_negative(df, ["Length_of_Stay"])
     df = df.where(F.col("Total_Charges") > 0)
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     df = impute_median(df, ["Length_of_Stay", "Birth_Weight", "Total_Costs"])
     df = impute_unknown(df, UNKNOWN_FIELDS)
     df = df.select(*[F.col(c).alias(c.lower()) for c in fields], *([keep_id] if keep_id else []))
