@@ -1,7 +1,8 @@
 """Text repair expressions for delivered fields.
 
-Spark's ``trim`` only removes ASCII spaces; delivered text also carries
-newlines and no-break spaces, so trimming uses a Unicode-aware pattern.
+Spark's one-argument ``trim`` only removes ASCII spaces; delivered text also
+carries newlines and no-break spaces, so trimming names the Unicode white-space
+characters explicitly.
 """
 
 from __future__ import annotations
@@ -9,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of Unicode white space (no-break space, tabs and newlines included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad through hair
+# space, line separator, paragraph separator, narrow no-break space, medium mathematical
+# space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -19,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def utrim(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_missing_text(c: Column | str) -> Column:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import pct, round_half_up, safe_ratio
-from wardlens.functions.quantiles import exact_median, index_quartiles
+from wardlens.functions.quantiles import Rank, order_statistics
 from wardlens.operators.olap import share_of_total
 from wardlens.plans.model import METRICS, StarModel, cube_query, joined_rows
+from wardlens.session import checkpoint_root
 
 # Grouping choices for the case-mix operators.
 GROUPINGS = {
@@ -124,23 +125,31 @@ def _group_values(model: StarModel, metric: str, keys: Sequence[str], filters: M
         raise ValueError(f"unknown metric: {metric}")
     metrics = ["cases"] if metric == "cases" else ["cases", metric]
     out = cube_query(model, keys, metrics, filters).withColumn("value", F.col(metric).cast("double"))
-    return out.where(F.col("value").isNotNull()).select(*keys, "cases", "value")
+    checkpoint_root(out.sparkSession)
+    return out.where(F.col("value").isNotNull()).select(*keys, "cases", "value").checkpoint()
 
 
 def _group_stats(values: DataFrame, threshold: float) -> DataFrame:
-    """One row over the group values: n, mean, sample std (0 for one group), median,
-    index quartiles and fences."""
+    """One row over the group values: n, mean, sample std (0 for one group), exact median,
+    index quartiles and fences.  The group values are few (one per group) and are
+    checkpointed once, so the order statistics do not recompute the star join."""
     base = values.agg(
         F.count(F.lit(1)).alias("groups"),
         F.avg("value").alias("mean"),
         F.coalesce(F.stddev_samp("value"), F.lit(0.0)).alias("std"),
     ).where(F.col("groups") > 0)
-    quart = index_quartiles(values, [], "value").drop("n")
-    med = exact_median(values, [], "value").drop("n")
+    ranks = [
+        Rank("q1", 0.25, lambda n: F.when(n < 4, F.lit(0)).otherwise(F.floor(n / 4))),
+        Rank("q3", 0.75, lambda n: F.when(n < 4, n - 1).otherwise(F.floor(n * 3 / 4))),
+        Rank("_m_lo", 0.5, lambda n: F.floor((n - 1) / 2)),
+        Rank("_m_hi", 0.5, lambda n: F.ceil((n - 1) / 2)),
+    ]
+    picks = order_statistics(values, [], "value", ranks).select(
+        "q1", "q3", ((F.col("_m_lo") + F.col("_m_hi")) / 2).alias("median")
+    )
     iqr = F.col("q3") - F.col("q1")
     return (
-        base.crossJoin(quart)
-        .crossJoin(med)
+        base.crossJoin(picks)
         .withColumn("lower_fence", F.col("q1") - F.lit(threshold) * iqr)
         .withColumn("upper_fence", F.col("q3") + F.lit(threshold) * iqr)
     )
