@@ -13,6 +13,7 @@ REPORTS = [
     "payment_share", "diagnosis_avg_charge", "age_gender_cases", "severity_cost", "facility_top_cases",
     "distribution_categorical", "payment_mix", "disease_top", "cost_ratio_by_mdc", "expense_summary",
     "expense_ranking_median", "disease_region_matrix", "region_overview", "disease_by_severity", "aggregate_top",
+    "expense_age_gender",
 ]
 
 

@@ -234,3 +234,15 @@ SELECT h.hospital_county, sum(f.total_costs) AS total_costs, count(*)::BIGINT AS
 FROM discharge_fact f JOIN dim_hospital h USING (hospital_id) WHERE f.discharge_year = 2022
 GROUP BY 1 ORDER BY total_costs DESC NULLS LAST, 1 NULLS FIRST LIMIT 10
 """
+
+
+def expense_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discharges, total and average charges per age group and gender."""
+    return cube_query(star(spark, data_dir), ["age_group", "gender"], ["cases", "total_charges", "avg_charges"])
+
+
+EXPENSE_AGE_GENDER_SQL = """
+SELECT p.age_group, p.gender, count(*)::BIGINT AS cases, sum(f.total_charges) AS total_charges,
+       avg(f.total_charges::DOUBLE) AS avg_charges
+FROM discharge_fact f JOIN dim_patient p USING (patient_demo_id) GROUP BY 1, 2
+"""

@@ -51,6 +51,26 @@ def read_delivery_csv(spark: SparkSession, path: str, limit: int | None = None)
     return df.limit(limit) if limit is not None else df
 
 
+def rename_headers(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Upstream headers (spaces, mixed case, a stray byte-order mark) -> the field names
+    with spaces replaced by '_'; columns are matched by their cleaned header text."""
+    fields = fields or DELIVERY_FIELDS
+    wanted = {f.lower(): f for f in fields}
+    renames = {}
+    for c in df.columns:
+        key = c.replace("\ufeff", "").strip().replace(" ", "_").lower()
+        if key in wanted:
+            renames[c] = wanted[key]
+    return df.withColumnsRenamed(renames)
+
+
+def read_delivery_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Upstream CSV files whose header names the fields (in any order, with spaces);
+    every column is read as text and renamed to the field names."""
+    raw = spark.read.option("header", True).option("multiLine", True).option("inferSchema", False).csv(path)
+    return rename_headers(raw)
+
+
 def distinct_lines(delivery: DataFrame) -> DataFrame:
     """One row per row_id: a resent line (same row_id, identical content) counts once."""
     return delivery.dropDuplicates(["row_id"])
