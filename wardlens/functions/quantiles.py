@@ -46,29 +46,44 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(renamed, cond, "inner").drop(*[f"_k_{k}" for k in keys])
 
 
+def bracket_probs(ranks: Sequence[Rank], accuracy: int = 10000) -> list[float]:
+    """Sketch probabilities just below and above each wanted rank."""
+    margin = 3.0 / accuracy
+    probs = []
+    for r in ranks:
+        probs += [max(0.0, r.prob - margin), min(1.0, r.prob + margin)]
+    return probs
+
+
+def bracket_sketch(value: Column, ranks: Sequence[Rank], accuracy: int = 10000) -> list[Column]:
+    """The two aggregate columns (``n``, ``_pa``) of the first pass; callers that aggregate
+    the same groups anyway can add them to their own aggregation and pass the result
+    to ``order_statistics`` as ``sketch``."""
+    x = value.cast("double")
+    x = F.when(~F.isnan(x), x)
+    return [F.count(x).alias("n"), F.percentile_approx(x, bracket_probs(ranks, accuracy), accuracy).alias("_pa")]
+
+
 def order_statistics(
     df: DataFrame,
     keys: Sequence[str],
     value: Column | str,
     ranks: Sequence[Rank],
     accuracy: int = 10000,
+    sketch: DataFrame | None = None,
 ) -> DataFrame:
     """Values at the wanted ranks of ``value`` (NULLs ignored), one row per group.
 
     Returns ``keys``, ``n`` and one double column per wanted rank.  Groups
-    without any non-NULL value are absent.
+    without any non-NULL value are absent.  ``sketch`` may supply the first
+    pass (``keys``, ``n``, ``_pa`` as built by ``bracket_sketch``).
     """
     keys = list(keys)
     val = F.col(value) if isinstance(value, str) else value
     x = df.select(*keys, val.cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    margin = 3.0 / accuracy
-    probs = []
-    for r in ranks:
-        probs += [max(0.0, r.prob - margin), min(1.0, r.prob + margin)]
-    stats = x.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_x", probs, accuracy).alias("_pa"),
-    )
+    if sketch is None:
+        sketch = x.groupBy(*keys).agg(*bracket_sketch(F.col("_x"), ranks, accuracy))
+    stats = sketch.select(*keys, "n", "_pa").where(F.col("n") > 0)
     cols = [*keys, "n"]
     for i, r in enumerate(ranks):
         stats = stats.withColumn(f"_k_{r.name}", r.rank(F.col("n")).cast("long"))
@@ -119,13 +134,17 @@ def order_statistics(
     return _null_safe_join(sizes, hit, keys)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: Column | str, name: str = "median") -> DataFrame:
+MEDIAN_RANKS = [
+    Rank("_m_lo", 0.5, lambda n: F.floor((n - 1) / 2)),
+    Rank("_m_hi", 0.5, lambda n: F.ceil((n - 1) / 2)),
+]
+
+
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: Column | str, name: str = "median", sketch: DataFrame | None = None
+) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count)."""
-    ranks = [
-        Rank("_m_lo", 0.5, lambda n: F.floor((n - 1) / 2)),
-        Rank("_m_hi", 0.5, lambda n: F.ceil((n - 1) / 2)),
-    ]
-    out = order_statistics(df, keys, value, ranks)
+    out = order_statistics(df, keys, value, MEDIAN_RANKS, sketch=sketch)
     return out.select(*keys, "n", ((F.col("_m_lo") + F.col("_m_hi")) / 2).alias(name))
 
 

@@ -208,7 +208,7 @@ def delivery_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery cleaned into a typed, repaired, imputed and de-duplicated table, written
     partitioned by discharge year; returns the stored table."""
     work = new_work_dir(spark, "delivery_clean_load")
-    cleaned = cleaning.clean_delivery(delivery(spark, data_dir))
+    cleaned = cleaning.clean_delivery(delivery(spark, data_dir), staging=f"{work}/parsed")
     stored = write_partitioned(cleaned, f"{work}/discharges", "discharge_year")
     return stored.select(*CLEAN_COLUMNS)
 
@@ -250,8 +250,9 @@ DELIVERY_CLEAN_LOAD_SQL = _clean_sql()
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention of the delivery clean: lines in, rows out, removed, percent kept."""
+    work = new_work_dir(spark, "cleaning_report")
     raw = delivery(spark, data_dir)
-    return cleaning.retention_report(raw, cleaning.clean_delivery(raw))
+    return cleaning.retention_report(raw, cleaning.clean_delivery(raw, staging=f"{work}/parsed"))
 
 
 CLEANING_REPORT_SQL = f"""

@@ -137,7 +137,7 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-table star built from the cleaned delivery and written under a fresh folder;
     returns the written fact table (one row per cleaned discharge, keys into six dimensions)."""
     work = new_work_dir(spark, "star_build")
-    flat = clean_delivery(delivery(spark, data_dir), keep_id="row_id")
+    flat = clean_delivery(delivery(spark, data_dir), keep_id="row_id", staging=f"{work}/parsed")
     flat.write.parquet(f"{work}/flat")
     star = warehouse.build_star(spark.read.parquet(f"{work}/flat"), order="row_id")
     for name, df in star.items():

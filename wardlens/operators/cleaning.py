@@ -21,7 +21,7 @@ from wardlens.functions.text import age_group_order as age_group_order_expr
 from wardlens.functions.text import clean_text, is_missing_text, normalize_age_group, normalize_gender
 from wardlens.functions.text import null_tokens as null_tokens_expr
 from wardlens.functions.text import utrim
-from wardlens.sources.delivery import DELIVERY_FIELDS
+from wardlens.sources.delivery import DELIVERY_FIELDS, spread
 
 MONEY_FIELDS = ["Total_Charges", "Total_Costs"]
 INT_FIELDS = ["Length_of_Stay", "Birth_Weight", "Discharge_Year", "APR_DRG_Code", "APR_MDC_Code",
@@ -166,7 +166,12 @@ def reject_counts(df_with_reason: DataFrame, reason: str = "reject_reason") -> D
     return labels.join(F.broadcast(counts), "reason", "left").select("reason", F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
-def clean_delivery(delivery: DataFrame, fields: Sequence[str] = DELIVERY_FIELDS, keep_id: str | None = None) -> DataFrame:
+def clean_delivery(
+    delivery: DataFrame,
+    fields: Sequence[str] = DELIVERY_FIELDS,
+    keep_id: str | None = None,
+    staging: str | None = None,
+) -> DataFrame:
     """The full clean of delivered lines into a typed discharge table.
 
     Trim and null tokens -> money and integers parsed -> negative stay to 0 ->
@@ -175,8 +180,12 @@ def clean_delivery(delivery: DataFrame, fields: Sequence[str] = DELIVERY_FIELDS,
     'Unknown' -> one row per distinct combination of all fields, named in
     lower case.  With ``keep_id`` each row also carries the smallest such id
     of the lines that gave it.
+
+    The parsed, kept lines are stored once before the medians are taken (three
+    passes read them): as Parquet under ``staging`` when given, else as a
+    checkpoint in the session's checkpoint folder.
     """
-    df = clean_texts(delivery.select(*fields, *([keep_id] if keep_id else [])), fields)
+    df = clean_texts(spread(delivery.select(*fields, *([keep_id] if keep_id else []))), fields)
     df = _replace(df, {c: F.regexp_replace(c, "[$,]", "") for c in MONEY_FIELDS})
     df = _replace(df, {c: F.when(F.col(c).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.col(c).try_cast("decimal(12,2)"))
                        for c in MONEY_FIELDS})
@@ -184,8 +193,12 @@ def clean_delivery(delivery: DataFrame, fields: Sequence[str] = DELIVERY_FIELDS,
     df = _replace(df, {c: parse_truncated_int(c) for c in INT_FIELDS})
     df = fix_negative(df, ["Length_of_Stay"])
     df = df.where(F.col("Total_Charges") > 0)
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint()
+    if staging:
+        df.write.parquet(staging)
+        df = df.sparkSession.read.parquet(staging)
+    else:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint()
     df = impute_median(df, ["Length_of_Stay", "Birth_Weight", "Total_Costs"])
     df = impute_unknown(df, UNKNOWN_FIELDS)
     df = df.select(*[F.col(c).alias(c.lower()) for c in fields], *([keep_id] if keep_id else []))

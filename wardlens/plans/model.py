@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import safe_ratio
-from wardlens.functions.quantiles import exact_median
+from wardlens.functions.quantiles import MEDIAN_RANKS, bracket_sketch, exact_median
 from wardlens.sources.tables import DIMENSION_TABLES, FACT_TABLE
 
 FACT = "fact"
@@ -283,9 +283,14 @@ def cube_query(
     plain = [m for m in metrics if METRICS[m].holistic is None]
     holistic = [m for m in metrics if METRICS[m].holistic is not None]
     aggs = [METRICS[m].build().alias(m) for m in plain] or [F.count(F.lit(1)).alias("_rows")]
+    # The first pass of each exact median (count and sketch) rides along in the main aggregation.
+    for i, m in enumerate(holistic):
+        n, pa = bracket_sketch(F.col(METRICS[m].holistic), MEDIAN_RANKS)
+        aggs += [n.alias(f"_n{i}"), pa.alias(f"_pa{i}")]
     out = rows.groupBy(*dimensions).agg(*aggs)
-    for m in holistic:
-        med = exact_median(rows, dimensions, METRICS[m].holistic, name=m).drop("n")
+    for i, m in enumerate(holistic):
+        sketch = out.select(*dimensions, F.col(f"_n{i}").alias("n"), F.col(f"_pa{i}").alias("_pa"))
+        med = exact_median(rows, dimensions, METRICS[m].holistic, name=m, sketch=sketch).drop("n")
         out = _left_join_null_safe(out, med, dimensions)
     out = out.select(*dimensions, *metrics)
     if sort is None and not dimensions:

@@ -71,6 +71,17 @@ def read_delivery_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     return rename_headers(raw)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition an input with fewer partitions than the cluster has cores.
+
+    Text repair is CPU work per line; a delivery that arrives as one small file
+    would otherwise be cleaned by one task.  Inputs already split into enough
+    partitions (any large delivery) pass through without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def distinct_lines(delivery: DataFrame) -> DataFrame:
     """One row per row_id: a resent line (same row_id, identical content) counts once."""
     return delivery.dropDuplicates(["row_id"])
