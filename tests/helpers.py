@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB results of reference SQL."""
+"""Comparison of Spark results with DuckDB results of the check SQL beside each job."""
 
 from __future__ import annotations
 

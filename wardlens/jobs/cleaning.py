@@ -178,10 +178,13 @@ _REASON_SQL = f"""CASE
 
 def strict_reject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict validation of every delivered line: kept lines and quarantined lines are written
-    apart (the quarantine with its reason); the result lists each line with its reason."""
+    apart (the quarantine with its reason) together with the count of lines per reason; the
+    result lists each line with its reason."""
     work = new_work_dir(spark, "strict_reject")
     marked = _rejects(spark, data_dir)
     kept, rejected = cleaning.split_rejects(marked, f"{work}/lines")
+    counts = cleaning.reject_counts(rejected.unionByName(kept.withColumn("reject_reason", F.lit(None).cast("string"))))
+    counts.write.parquet(f"{work}/reject_counts")
     return kept.select("row_id", F.lit(None).cast("string").alias("reject_reason")).unionByName(
         rejected.select("row_id", "reject_reason")
     )
@@ -206,10 +209,13 @@ CLEAN_COLUMNS = [c.lower() for c in FIELDS]
 
 def delivery_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery cleaned into a typed, repaired, imputed and de-duplicated table, written
-    partitioned by discharge year; returns the stored table."""
+    partitioned by discharge year, with its retention report (lines in, rows out, removed,
+    percent kept) written beside it; returns the stored table."""
     work = new_work_dir(spark, "delivery_clean_load")
-    cleaned = cleaning.clean_delivery(delivery(spark, data_dir), staging=f"{work}/parsed")
+    raw = delivery(spark, data_dir)
+    cleaned = cleaning.clean_delivery(raw, staging=f"{work}/parsed")
     stored = write_partitioned(cleaned, f"{work}/discharges", "discharge_year")
+    cleaning.retention_report(raw, stored).write.parquet(f"{work}/retention_report")
     return stored.select(*CLEAN_COLUMNS)
 
 
@@ -268,13 +274,14 @@ def year_slice_dedup(spark: SparkSession, data_dir: str, year: int = 2022) -> Da
 
     The fact table is first stored partitioned by discharge year in a fresh
     work folder; only that year's slice is then replaced, and only when it lost
-    rows.  Returns the stored table afterwards.
+    rows; the rows before and after are written as a report.  Returns the stored table afterwards.
     """
     work = new_work_dir(spark, "year_slice_dedup")
     fact = table(spark, data_dir, "discharge_fact")
     stored_path = f"{work}/discharge_fact"
     write_partitioned(fact, stored_path, "discharge_year")
-    replace_year_slice(spark, stored_path, year, FACT_CONTENT, ["fact_id"], f"{work}/staging")
+    report = replace_year_slice(spark, stored_path, year, FACT_CONTENT, ["fact_id"], f"{work}/staging")
+    report.write.parquet(f"{work}/slice_report")
     return spark.read.parquet(stored_path).select(*FACT_COLUMNS)
 
 

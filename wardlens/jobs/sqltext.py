@@ -1,4 +1,4 @@
-"""SQL text fragments (DuckDB dialect) shared by the reference SQL of the jobs."""
+"""SQL text fragments (DuckDB dialect) shared by the check SQL of the jobs."""
 
 from __future__ import annotations
 
