@@ -11,14 +11,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import pct, round_half_up, safe_ratio
-from wardlens.functions.quantiles import Rank, order_statistics
 from wardlens.operators.olap import share_of_total
 from wardlens.plans.model import METRICS, StarModel, cube_query, joined_rows
-from wardlens.session import checkpoint_root
 
 # Grouping choices for the case-mix operators.
 GROUPINGS = {
@@ -125,31 +123,34 @@ def _group_values(model: StarModel, metric: str, keys: Sequence[str], filters: M
         raise ValueError(f"unknown metric: {metric}")
     metrics = ["cases"] if metric == "cases" else ["cases", metric]
     out = cube_query(model, keys, metrics, filters).withColumn("value", F.col(metric).cast("double"))
-    checkpoint_root(out.sparkSession)
-    return out.where(F.col("value").isNotNull()).select(*keys, "cases", "value").checkpoint()
+    return out.where(F.col("value").isNotNull()).select(*keys, "cases", "value")
 
 
 def _group_stats(values: DataFrame, threshold: float) -> DataFrame:
     """One row over the group values: n, mean, sample std (0 for one group), exact median,
-    index quartiles and fences.  The group values are few (one per group) and are
-    checkpointed once, so the order statistics do not recompute the star join."""
-    base = values.agg(
+    index quartiles and fences.
+
+    There is one value per group of dimension attributes, so the set is bounded
+    by the dimension tables, not by the fact: it is sorted as one array and read
+    by index, inside the same plan as the aggregation that produced it.
+    """
+    agg = values.agg(
         F.count(F.lit(1)).alias("groups"),
         F.avg("value").alias("mean"),
         F.coalesce(F.stddev_samp("value"), F.lit(0.0)).alias("std"),
+        F.array_sort(F.collect_list("value")).alias("_sorted"),
     ).where(F.col("groups") > 0)
-    ranks = [
-        Rank("q1", 0.25, lambda n: F.when(n < 4, F.lit(0)).otherwise(F.floor(n / 4))),
-        Rank("q3", 0.75, lambda n: F.when(n < 4, n - 1).otherwise(F.floor(n * 3 / 4))),
-        Rank("_m_lo", 0.5, lambda n: F.floor((n - 1) / 2)),
-        Rank("_m_hi", 0.5, lambda n: F.ceil((n - 1) / 2)),
-    ]
-    picks = order_statistics(values, [], "value", ranks).select(
-        "q1", "q3", ((F.col("_m_lo") + F.col("_m_hi")) / 2).alias("median")
-    )
+    n = F.col("groups")
+
+    def at(index: Column) -> Column:
+        return F.element_at(F.col("_sorted"), (index + 1).cast("int"))
+
+    q1 = F.when(n < 4, at(F.lit(0))).otherwise(at(F.floor(n / 4)))
+    q3 = F.when(n < 4, at(n - 1)).otherwise(at(F.floor(n * 3 / 4)))
+    median = (at(F.floor((n - 1) / 2)) + at(F.ceil((n - 1) / 2))) / 2
     iqr = F.col("q3") - F.col("q1")
     return (
-        base.crossJoin(picks)
+        agg.select("groups", "mean", "std", q1.alias("q1"), q3.alias("q3"), median.alias("median"))
         .withColumn("lower_fence", F.col("q1") - F.lit(threshold) * iqr)
         .withColumn("upper_fence", F.col("q3") + F.lit(threshold) * iqr)
     )
