@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions.numbers import pct, round_half_up
+from wardlens.functions.numbers import round_half_up
 from wardlens.jobs.common import star
 from wardlens.operators import olap
 from wardlens.plans.model import cube_query

@@ -18,7 +18,7 @@ from wardlens.functions.parse import parse_decimal_money, parse_truncated_int
 from wardlens.functions.quantiles import column_medians
 from wardlens.session import checkpoint_root
 from wardlens.functions.text import age_group_order as age_group_order_expr
-from wardlens.functions.text import clean_text, is_missing_text, normalize_age_group, normalize_gender
+from wardlens.functions.text import is_missing_text, normalize_age_group, normalize_gender
 from wardlens.functions.text import null_tokens as null_tokens_expr
 from wardlens.functions.text import utrim
 from wardlens.sources.delivery import DELIVERY_FIELDS, spread

@@ -174,26 +174,32 @@ def dimension_profile(tables: Mapping[str, DataFrame], columns: Mapping[str, Seq
     """Per text column: distinct values (NULL counting as one when present) and the
     ``n_samples`` smallest distinct non-NULL values in code-point order.
 
-    Each column is reduced to its distinct values first (partial aggregation);
-    the sample is a top-k over those, so no list grows with the data.
+    Each table is unpivoted into (dimension, value) pairs and reduced to its
+    distinct pairs by partial aggregation; counts and the per-dimension top-k
+    (limited map-side) come from those pairs.
     """
     parts = []
     for table, cols in columns.items():
         df = tables[table]
-        for c in cols:
-            vals = df.select(F.col(c).alias("v")).distinct()
-            count = vals.agg(F.count(F.lit(1)).alias("distinct_values"))
-            sample = (
-                vals.where(F.col("v").isNotNull())
-                .orderBy("v")
-                .limit(n_samples)
-                .agg(F.array_sort(F.collect_list("v")).alias("sample"))
-            )
-            parts.append(count.crossJoin(sample).select(F.lit(c).alias("dimension"), "distinct_values", "sample"))
-    out = parts[0]
+        pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).cast("string").alias("v"))
+                                              for c in cols])).alias("p")).select("p.*")
+        parts.append(pairs.groupBy("dimension", "v").agg(F.lit(1).alias("_one")).drop("_one"))
+    distinct = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        distinct = distinct.unionByName(p)
+    counts = distinct.groupBy("dimension").agg(F.count(F.lit(1)).alias("distinct_values"))
+    w = Window.partitionBy("dimension").orderBy("v")
+    samples = (
+        distinct.where(F.col("v").isNotNull())
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") <= n_samples)
+        .groupBy("dimension")
+        .agg(F.array_sort(F.collect_list("v")).alias("sample"))
+    )
+    out = counts.join(samples, "dimension", "left")
+    return out.select(
+        "dimension", "distinct_values", F.coalesce(F.col("sample"), F.array().cast("array<string>")).alias("sample")
+    )
 
 
 def case_detail(
