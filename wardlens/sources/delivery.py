@@ -83,5 +83,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def distinct_lines(delivery: DataFrame) -> DataFrame:
-    """One row per row_id: a resent line (same row_id, identical content) counts once."""
-    return delivery.dropDuplicates(["row_id"])
+    """One row per row_id: a resent line (same row_id, identical content) counts once.
+
+    Lines sharing a row_id are identical copies, so a full-row ``distinct`` gives
+    one row per row_id; it plans as a hash aggregate (``dropDuplicates`` on the id
+    would carry 36 text columns through ``first`` in a sort-based aggregate).
+    """
+    return delivery.distinct()
