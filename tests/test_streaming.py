@@ -58,3 +58,12 @@ def test_year_totals_survive_restart(spark, data_dir, tmp_path):
     ingest.stream_year_totals(spark, landing, f"{work}/totals", f"{work}/ckpt", max_files_per_trigger=1).awaitTermination()
     got = spark_rows(spark.read.parquet(f"{work}/totals").select("discharge_year", "lines", "total_charges"))
     assert_same(got, duck_rows(data_dir, jobs.STREAM_YEAR_TOTALS_SQL), ["discharge_year"])
+
+
+def test_watermark_bounded_dedup_gives_the_same_totals(spark, data_dir, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    _split_delivery(data_dir, landing, 3)
+    ingest.stream_year_totals(spark, landing, f"{work}/totals", f"{work}/ckpt", max_files_per_trigger=1,
+                              dedup_watermark="520 weeks").awaitTermination()
+    got = spark_rows(spark.read.parquet(f"{work}/totals").select("discharge_year", "lines", "total_charges"))
+    assert_same(got, duck_rows(data_dir, jobs.STREAM_YEAR_TOTALS_SQL), ["discharge_year"])
