@@ -20,6 +20,7 @@ CASES = [
     ("dimension_values", ["hospital_county"]),
     ("case_detail", ["fact_id"]),
     ("two_value_compare", ["apr_mdc_description"]),
+    ("pivot_wide", ["apr_severity_description"]),
 ]
 
 

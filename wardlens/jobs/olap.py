@@ -154,6 +154,14 @@ def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Cells without discharges stay NULL, as in the pivot.
+PIVOT_WIDE_SQL = (
+    "SELECT d.apr_severity_description, "
+    + ", ".join(f"nullif(count(*) FILTER (WHERE f.type_of_admission = '{t}'), 0)::BIGINT AS \"{t}\"" for t in ADMISSION_TYPES)
+    + " FROM discharge_fact f JOIN dim_drg d USING (drg_id) GROUP BY 1"
+)
+
+
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve metrics over the 2021 discharges."""
     return olap.summary(

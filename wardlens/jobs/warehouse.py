@@ -115,6 +115,14 @@ def refused_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.refused_years(_lines_with_year(spark, data_dir), table(spark, data_dir, "discharge_fact"))
 
 
+REFUSED_YEARS_SQL = f"""
+SELECT y AS discharge_year, count(*)::BIGINT AS lines
+FROM (SELECT {strict_int('Discharge_Year')} AS y FROM {DISTINCT_LINES})
+WHERE y IS NULL OR y IN (SELECT discharge_year FROM discharge_fact WHERE discharge_year IS NOT NULL)
+GROUP BY 1
+"""
+
+
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run profile of the delivery: lines, lines per year and would-be dimension sizes."""
     return warehouse.load_profile(distinct_lines(delivery(spark, data_dir)))
