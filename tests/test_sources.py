@@ -42,6 +42,7 @@ def test_parsers_on_hand_made_text(spark):
 
 
 def test_text_repair_on_hand_made_values(spark):
+    # Made-up delivered values: missing-value tokens, stray white space and spelling variants.
     vals = ["nan", "NaN", " a\n", "\xa0a", "", None, "N/A", " 0 to 17 ", "Male", "f"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "row_id int, v string")
     trimmed = [r[1] for r in df.select("row_id", utrim("v")).orderBy("row_id").collect()]

@@ -8,8 +8,35 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for a large cluster reading tens of terabytes: start with many shuffle partitions and
+# let adaptive execution coalesce them towards the advisory size; split skewed partitions of joins;
+# read input splits of 256 MB; broadcast only sides Spark has measured below 64 MB; keep streaming
+# state in RocksDB so it can exceed executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def cluster_session(app: str = "wardlens", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session for a cluster (master and checkpoint folder come from the submit configuration)."""
+    builder = SparkSession.builder.appName(app)
+    for key, value in {**CLUSTER_SETTINGS, **(settings or {})}.items():
+        builder = builder.config(key, value)
+    session = builder.getOrCreate()
+    checkpoint_root(session)
+    return session
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wardlens") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A local session with adaptive execution on and the web UI off."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
