@@ -2,7 +2,6 @@
 
 import contextlib
 import io
-import os
 
 from wardlens.jobs import casemix, olap, quality
 from wardlens.jobs.common import star

@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, check_job, duck_rows, spark_rows
 from wardlens.jobs import warehouse as jobs
-from wardlens.sources.tables import DIMENSION_TABLES
 
 JOBS = [("fact_build", ["row_id"]), ("append_new_years", ["row_id"]), ("load_profile", ["item"]),
         ("refused_years", ["discharge_year"])]
