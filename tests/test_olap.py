@@ -21,6 +21,7 @@ CASES = [
     ("case_detail", ["fact_id"]),
     ("two_value_compare", ["apr_mdc_description"]),
     ("pivot_wide", ["apr_severity_description"]),
+    ("load_volume_monthly", ["period"]),
 ]
 
 

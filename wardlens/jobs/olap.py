@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.jobs.common import star, table, tables
 from wardlens.operators import olap
@@ -254,3 +255,28 @@ FROM discharge_fact f JOIN dim_payment p USING (payment_id) JOIN dim_drg d USING
 WHERE p.payment_typology_1 IN ('Medicare', 'Medicaid')
 GROUP BY 1
 """
+
+
+def load_volume_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discharge rows, load batches and charges loaded per calendar month of the load time,
+    with growth of rows and charges against the previous month loaded."""
+    fact = table(spark, data_dir, "discharge_fact")
+    return olap.timestamp_rollup(
+        fact, "loaded_at", "month",
+        {"rows": F.count(F.lit(1)), "batches": F.count_distinct("batch_id"), "total_charges": F.sum("total_charges")},
+        compare_previous=True,
+    ).select("period", "rows", "batches", "total_charges", "growth_rows", "growth_total_charges")
+
+
+LOAD_VOLUME_MONTHLY_SQL = """
+WITH m AS (
+  SELECT date_trunc('month', loaded_at) AS period, count(*)::BIGINT AS rows, count(DISTINCT batch_id)::BIGINT AS batches,
+         sum(total_charges) AS total_charges
+  FROM discharge_fact WHERE loaded_at IS NOT NULL GROUP BY 1
+)
+SELECT period, rows, batches, total_charges,
+  round((rows - lag(rows) OVER w)::DOUBLE / nullif(lag(rows) OVER w, 0) * 100, 2) AS growth_rows,
+  round((total_charges - lag(total_charges) OVER w)::DOUBLE / nullif(lag(total_charges) OVER w, 0)::DOUBLE * 100, 2)
+    AS growth_total_charges
+FROM m WINDOW w AS (ORDER BY period)
+"""

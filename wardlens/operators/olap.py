@@ -112,6 +112,30 @@ def time_rollup(
     return out.select(*out.columns, *growth)
 
 
+def timestamp_rollup(
+    fact: DataFrame,
+    ts_col: str,
+    level: str,
+    aggs: Mapping[str, Column],
+    compare_previous: bool = False,
+) -> DataFrame:
+    """Roll a table up to calendar periods of a timestamp column (``year``, ``quarter`` or
+    ``month``; ``period`` = the period's first instant) with optional ``growth_<name>``
+    against the previous period present.  The ordered window sees one row per period."""
+    if level not in ("year", "quarter", "month"):
+        raise ValueError(f"unknown period level: {level}")
+    rows = fact.withColumn("period", F.date_trunc(level, F.col(ts_col)))
+    out = rows.where(F.col("period").isNotNull()).groupBy("period").agg(*[c.alias(n) for n, c in aggs.items()])
+    if not compare_previous:
+        return out.orderBy("period")
+    w = Window.orderBy("period")
+    growth = [
+        round_half_up(safe_ratio(F.col(n) - F.lag(n).over(w), F.lag(n).over(w)) * F.lit(100), 2).alias(f"growth_{n}")
+        for n in aggs
+    ]
+    return out.select("period", *aggs.keys(), *growth)
+
+
 def calendar_change(model: StarModel, metrics: Sequence[str], filters: Mapping[str, Any] | None = None) -> DataFrame:
     """Year-on-year change against the calendar year before (no carrying across gaps):
     ``yoy_<metric>`` = (value - value of year-1) / value of year-1 * 100, rounded half up to 2."""
