@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.jobs.common import table
-from wardlens.jobs.sqltext import DISTINCT_LINES, money, strict_int, trunc_int, clean
+from wardlens.jobs.sqltext import DISTINCT_LINES, clean, money, strict_int, trunc_int
 from wardlens.session import new_work_dir
 from wardlens.sources.tables import table_path
 from wardlens.streaming import ingest
