@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 _INF = float("inf")
 
+# Sketch accuracy: each bracket holds about 6 n / ACCURACY values of a group.
+ACCURACY = 100_000
+
 
 @dataclass(frozen=True)
 class Rank:
@@ -46,7 +49,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(renamed, cond, "inner").drop(*[f"_k_{k}" for k in keys])
 
 
-def bracket_probs(ranks: Sequence[Rank], accuracy: int = 10000) -> list[float]:
+def bracket_probs(ranks: Sequence[Rank], accuracy: int = ACCURACY) -> list[float]:
     """Sketch probabilities just below and above each wanted rank."""
     margin = 3.0 / accuracy
     probs = []
@@ -55,7 +58,7 @@ def bracket_probs(ranks: Sequence[Rank], accuracy: int = 10000) -> list[float]:
     return probs
 
 
-def bracket_sketch(value: Column, ranks: Sequence[Rank], accuracy: int = 10000) -> list[Column]:
+def bracket_sketch(value: Column, ranks: Sequence[Rank], accuracy: int = ACCURACY) -> list[Column]:
     """The two aggregate columns (``n``, ``_pa``) of the first pass; callers that aggregate
     the same groups anyway can add them to their own aggregation and pass the result
     to ``order_statistics`` as ``sketch``."""
@@ -69,7 +72,7 @@ def order_statistics(
     keys: Sequence[str],
     value: Column | str,
     ranks: Sequence[Rank],
-    accuracy: int = 10000,
+    accuracy: int = ACCURACY,
     sketch: DataFrame | None = None,
 ) -> DataFrame:
     """Values at the wanted ranks of ``value`` (NULLs ignored), one row per group.
