@@ -82,8 +82,8 @@ def level_distribution(model: StarModel, dimension: str, filters: Mapping[str, A
     all_rows = model.fact
     if filters:
         all_rows = joined_rows(model, [], {k: v for k, v in filters.items()})
-    total = all_rows.agg(F.count(F.lit(1)).alias("_all"))
-    return out.crossJoin(F.broadcast(total)).withColumn("percentage", pct(F.col("cases"), F.col("_all"))).drop("_all")
+    total = all_rows.select(F.count(F.lit(1))).scalar()
+    return out.withColumn("percentage", pct(F.col("cases"), total))
 
 
 def cmi_ranking(

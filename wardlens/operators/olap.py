@@ -182,10 +182,9 @@ def summary(model: StarModel, metrics: Sequence[str] | None = None, filters: Map
 
 def share_of_total(df: DataFrame, measure: str, name: str = "percentage", places: int = 2, total: Column | None = None) -> DataFrame:
     """Append ``measure * 100 / total`` rounded half up.  ``total`` defaults to the sum of
-    ``measure`` over all rows of ``df`` (an aggregated, small frame), joined as one row."""
+    ``measure`` over all rows of ``df`` (an aggregated, small frame), as a scalar subquery."""
     if total is None:
-        tot = df.agg(F.sum(measure).alias("_total"))
-        return df.crossJoin(F.broadcast(tot)).withColumn(name, pct(F.col(measure), F.col("_total"), places)).drop("_total")
+        total = df.select(F.sum(measure)).scalar()
     return df.withColumn(name, pct(F.col(measure), total, places))
 
 

@@ -62,8 +62,8 @@ def group_summary(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
 def frequency_table(df: DataFrame, column: str, n: int = 20, places: int = 2) -> DataFrame:
     """The ``n`` most frequent values (NULL is a value) with count and share of all rows."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-    total = df.agg(F.count(F.lit(1)).alias("_all"))
-    shared = counts.crossJoin(F.broadcast(total)).withColumn("share", pct(F.col("count"), F.col("_all"), places))
+    total = df.select(F.count(F.lit(1))).scalar()
+    shared = counts.withColumn("share", pct(F.col("count"), total, places))
     return shared.orderBy(F.col("count").desc(), F.col(column).asc_nulls_first()).limit(n).select(column, "count", "share")
 
 
