@@ -24,7 +24,7 @@ def pre_tokens(text: str) -> list[str] | None:
 
     Each part but the first and those that begin with a line feed follows one space.
     """
-    if "  " in text or " \n" in text or "\x00" in text or "▁" in text or text[:1] == " " or text[-1:] == " ":
+    if "  " in text or " \n" in text or "\x00" in text or "▁" in text or text[:1] in (" ", "\n") or text[-1:] == " ":
         return None
     return text.replace("\n", " \n").split(" ")
 
