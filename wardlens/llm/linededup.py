@@ -1,8 +1,8 @@
 """Removal of text that many documents share, by content-defined chunks of lines.
 
-Texts are cut into lines, and lines into sentences.  A rolling hash over the hashes of the last two
-decides where a chunk ends, so equal passages fall into equal chunks wherever they stand.  Chunks
-that occur more than once are compared byte by byte; the document with the smallest id keeps them
+Texts are cut into lines, and lines into sentences.  A chunk ends where the rolling hash over the
+hashes of two of them is smaller than its neighbours, which depends on nothing farther away, so equal
+passages fall into equal chunks wherever they stand.  Chunks that occur more than once are compared byte by byte; the document with the smallest id keeps them
 and all others lose them.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.common import broadcast_if_small, stored
 
-# A chunk has at least so many words; from there on every second line or sentence ends it on average.
-LEAST_WORDS, MEAN_LINES = 25, 2
+# Shorter chunks are left alone, however often they occur.
+LEAST_WORDS = 20
 
 
 def _lines(text: str) -> list[str]:
@@ -30,20 +30,13 @@ def _lines(text: str) -> list[str]:
     return text.replace("\n", "\n\x00").replace(". ", ". \x00").split("\x00")
 
 
-def chunks(text: str | None, least_words: int = LEAST_WORDS) -> list[str]:
-    """The text in content-defined chunks; only the last may have fewer than ``least_words`` words."""
-    out, now, words, before = [], [], 0, 0
-    for line in _lines(text or ""):
-        own = zlib.crc32(line.encode("utf-8", "surrogatepass"))
-        rolling, before = (before * 1_000_003 + own) & 0xFFFFFFFF, own
-        now.append(line)
-        words += len(line.split())
-        if words >= least_words and (rolling >> 7) % MEAN_LINES == 0:
-            out.append("".join(now))
-            now, words = [], 0
-    if now and (rest := "".join(now)):
-        out.append(rest)
-    return out
+def chunks(text: str | None) -> list[str]:
+    """The text in content-defined chunks of three lines or sentences on average; joined they are the text again."""
+    lines = _lines(text or "")
+    own = [zlib.crc32(line.encode("utf-8", "surrogatepass")) for line in lines]
+    rolling = [(before * 1_000_003 + now) & 0xFFFFFFFF for before, now in zip([0, *own], own)]
+    ends = [i for i, (before, now, after) in enumerate(zip(rolling, rolling[1:], rolling[2:]), 2) if before > now < after]
+    return [chunk for start, end in zip([0, *ends], [*ends, len(lines)]) if (chunk := "".join(lines[start:end]))]
 
 
 def _digest(chunk: str) -> int:
@@ -55,7 +48,7 @@ def _chunk_rows(least_words: int):
         for batch in batches:
             source, texts = [], []
             for row, text in enumerate(batch["_text"].to_pylist()):
-                own = [c for c in dict.fromkeys(chunks(text, least_words)) if len(c.split()) >= least_words]
+                own = [c for c in dict.fromkeys(chunks(text)) if len(c.split()) >= least_words]
                 source += [row] * len(own)
                 texts += own
             yield pa.RecordBatch.from_arrays([batch["_id"].take(pa.array(source, pa.int64())), pa.array([_digest(t) for t in texts], pa.int64()), pa.array(texts, pa.string())],
@@ -94,7 +87,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
             if text is None:
                 out.append((None, 0))
                 continue
-            parts = chunks(text, least_words)
+            parts = chunks(text)
             left = [c for c in parts if _digest(c) not in gone] if gone is not None else parts
             out.append((new := "".join(left), len(text.split()) - len(new.split()) if len(new) < len(text) else 0))
         return pd.DataFrame(out, columns=["text", "removed_words"])
