@@ -16,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -41,32 +42,33 @@ def _shape(word: str) -> str:
     return re.sub(r"(.)\1+", r"\1", _LETTER.sub("x", _UPPER.sub("\x01", word)).replace("\x01", "X"))[:4]
 
 
-def text_features(text: str | None) -> set[str]:
-    """Features of a whole text: words, word beginnings, and what makes up a good part of it."""
+def text_features(text: str | None) -> list[set[str]]:
+    """Features of a whole text by kind: words, word beginnings by length, and what makes up a good part of it."""
     words = (text or "").split()
     counts = Counter(words)
     plain = {w.lower().strip(_EDGES) for w in counts}
-    features = {"word " + w for w in plain if w}
-    for n in _BEGINNINGS:
-        features |= {f"begins {w[:n]}" for w in plain if len(w) > n}
+    traits: set[str] = set()
     if words:
         shapes: Counter = Counter()
         for word, n in counts.items():
-            shapes[_shape(word)] += n
-        features |= {f"shape {s} {share}" for s, n in shapes.items() if s not in ("x", "x.", "x,") for share in (5, 20) if 100 * n >= share * len(words)}
-        repeated = 1 - len(counts) / len(words)
-        features |= {f"repeated {share}" for share in (50, 70, 80, 90) if 100 * repeated >= share and len(words) >= 20}
-        features |= {"same word again" for _ in range(1) if 10 * sum(a == b for a, b in zip(words, words[1:])) >= len(words)}
-    return features
+            core = word.rstrip(".,")
+            if not core.isalpha() or core.isupper():
+                shapes[_shape(word)] += n
+        traits = {f"{shape} {share}" for shape, n in shapes.items() for share in (5, 20) if 100 * n >= share * len(words)}
+        repeated = 100 * (1 - len(counts) / len(words))
+        traits |= {f"repeated {share}" for share in (50, 70, 80, 90) if repeated >= share and len(words) >= 20}
+        if 10 * sum(map(eq, words, words[1:])) >= len(words):
+            traits.add("same word again")
+    return [plain, *[{w[:n] for w in plain if len(w) > n} for n in _BEGINNINGS], traits]
 
 
-def text_score(text: str | None, ratios: dict[str, float]) -> float:
-    """Sum of the three strongest ratios among the text's features; further ones mostly repeat them."""
-    return float(sum(sorted((ratios[f] for f in text_features(text) & ratios.keys()), reverse=True)[:3]))
+def features_score(features: list[set[str]], ratios: list[dict[str, float]]) -> float:
+    """Sum of the three strongest ratios among a text's features; further ones mostly repeat them."""
+    return float(sum(sorted((known[f] for own, known in zip(features, ratios) for f in own & known.keys()), reverse=True)[:3]))
 
 
-def _learn_ratios(labelled: DataFrame) -> dict[str, float]:
-    """Log-likelihood ratios of the features that tell ``_bad`` documents from others.
+def _learn_ratios(labelled: DataFrame) -> list[dict[str, float]]:
+    """Log-likelihood ratios, by kind, of the features that tell ``_bad`` documents from others.
 
     Features are counted by a grouped sum; at most ``MAX_FEATURES`` of them reach the driver.
     """
@@ -74,22 +76,26 @@ def _learn_ratios(labelled: DataFrame) -> dict[str, float]:
         for batch in batches:
             seen: list[Counter] = [Counter(), Counter()]
             for text, bad in zip(*(batch[c].to_pylist() for c in ("_text", "_bad"))):
-                seen[bad].update(text_features(text))
+                seen[bad].update((kind, f) for kind, own in enumerate(text_features(text)) for f in own)
             keys = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), *[pa.array([x[k] for k in keys], pa.int64()) for x in seen]], ["feature", "good", "bad"])
+                [pa.array([k[0] for k in keys], pa.int32()), pa.array([k[1] for k in keys], pa.string()),
+                 *[pa.array([x[k] for k in keys], pa.int64()) for x in seen]], ["kind", "feature", "good", "bad"])
 
     sizes = {row["_bad"]: float(row["count"]) for row in labelled.groupBy("_bad").count().collect()}
     if len(sizes) < 2:
-        return {}
-    counts = labelled.mapInArrow(features, "feature string, good long, bad long").groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        return []
+    counts = labelled.mapInArrow(features, "kind int, feature string, good long, bad long").groupBy("kind", "feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     in_good, in_bad = F.col("good") / sizes[False], F.col("bad") / sizes[True]
     share = (F.col("good") + F.col("bad")) / (sizes[False] + sizes[True])
     error = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-12)) * (1 / sizes[False] + 1 / sizes[True]))
     ratio = F.log((F.col("bad") + 0.5) / (sizes[True] + 1)) - F.log((F.col("good") + 0.5) / (sizes[False] + 1))
-    telling = counts.select("feature", (F.col("good") + F.col("bad")).alias("n"), ratio.alias("ratio"), ((in_bad - in_good) / error).alias("sigmas")).where(
+    telling = counts.select("kind", "feature", (F.col("good") + F.col("bad")).alias("n"), ratio.alias("ratio"), ((in_bad - in_good) / error).alias("sigmas")).where(
         (F.col("n") >= LEAST_DOCUMENTS) & (F.col("ratio") >= LEAST_RATIO) & (F.col("sigmas") >= LEAST_SIGMAS))
-    return {row.feature: row.ratio for row in telling.orderBy(F.desc("sigmas"), "feature").limit(MAX_FEATURES).collect()}
+    ratios: list[dict[str, float]] = [{} for _ in range(len(_BEGINNINGS) + 2)]
+    for row in telling.orderBy(F.desc("sigmas"), "kind", "feature").limit(MAX_FEATURES).collect():
+        ratios[row.kind][row.feature] = row.ratio
+    return ratios
 
 
 def _calibrate(scores: np.ndarray, bad: np.ndarray) -> tuple[float, float]:
@@ -105,7 +111,7 @@ def _calibrate(scores: np.ndarray, bad: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), max(float(weights[1]), 0.0)
 
 
-def train(labelled: DataFrame) -> tuple[float, float, dict[str, float]]:
+def train(labelled: DataFrame) -> tuple[float, float, list[dict[str, float]]]:
     """Intercept and slope of a document's log-likelihood ratio, and the feature ratios it sums.
 
     ``labelled(_id, _text, _bad)`` is a stored sample of at most ``MAX_LABELLED`` documents.
@@ -115,22 +121,23 @@ def train(labelled: DataFrame) -> tuple[float, float, dict[str, float]]:
 
     @F.pandas_udf("double")
     def scores(texts):
-        return texts.map(lambda text: text_score(text, ratios), na_action=None).astype(float)
+        return texts.map(lambda text: features_score(text_features(text), ratios), na_action=None).astype(float)
 
     rest = labelled.where(half == 1).select(scores("_text").alias("score"), "_bad").toPandas()
     bad = rest["_bad"].to_numpy(dtype=float)
-    if not ratios or not 0 < bad.sum() < len(bad):
-        return 0.0, 0.0, {}
+    if not any(ratios) or not 0 < bad.sum() < len(bad):
+        return 0.0, 0.0, []
     intercept, slope = _calibrate(rest["score"].to_numpy(), bad)
     return intercept - math.log(bad.sum() / (len(bad) - bad.sum())), slope, ratios
 
 
-def _evidence(models: list[tuple[float, float, dict[str, float]]]):
+def _evidence(models: list[tuple[float, float, list[dict[str, float]]]]):
     """Log-likelihood ratios of texts under each model."""
     def run(texts):
         import pandas as pd
 
-        return pd.Series([[base + slope * text_score(text, ratios) for base, slope, ratios in models] for text in texts])
+        features = map(text_features, texts)
+        return pd.Series([[base + slope * features_score(own, ratios) for base, slope, ratios in models] for own in features])
     return run
 
 
