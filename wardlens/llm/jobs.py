@@ -93,4 +93,4 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that a document is junk or toxic, from its text and its site, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
-    return site_quality(docs, bad_labels(spark, data_dir), ["junk", "toxic"]).select("doc_id", "source", "lang", "probability_bad", "kept")
+    return site_quality(docs, bad_labels(spark, data_dir), ["junk", "toxic"]).drop("text_hash")

@@ -143,15 +143,13 @@ def _evidence(models: list[tuple[float, float, list[dict[str, float]]]]):
 
 def site_quality(docs: DataFrame, labels: DataFrame, bad: Sequence[str], id_column: str = "doc_id", text_column: str = "text",
                  site: Sequence[str] = ("source", "lang")) -> DataFrame:
-    """``docs`` with ``probability_bad`` and ``kept`` (below one half).
+    """Per document: id, site columns, ``probability_bad``, ``kept`` (below one half) and ``text_hash``.
 
     ``labels`` has the id and a boolean column for every name in ``bad``; a document is bad if any holds.
     ``site`` names the host column and then those below it.  Null labels are left out, repeated labels
     and rows count as they occur, null sites are sites of their own, and null and empty texts have no
-    features, so that their site alone speaks.  Without labelled documents all are kept.  Existing
-    columns with the new names are replaced.
+    features, so that their site alone speaks.  Without labelled documents all are kept.
     """
-    docs = docs.drop("probability_bad", "kept")
     chosen = labels.dropna(subset=[id_column, *bad]).select(F.col(id_column).alias("_labelled"), *[F.col(c).alias(f"_bad_{c}") for c in bad]).orderBy(
         F.xxhash64("_labelled"), "_labelled").limit(MAX_LABELLED)
     chosen = stored(chosen, "site_quality")
@@ -168,7 +166,8 @@ def site_quality(docs: DataFrame, labels: DataFrame, bad: Sequence[str], id_colu
 
     names = [f"_site{i}" for i in range(len(site))]
     sites = {n: F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c, n in zip(site, names)}
-    rows = stored(docs.withColumns(sites).withColumn("_evidence", score(F.col(text_column))), "site_quality")
+    rows = stored(docs.select(id_column, *site, F.xxhash64(text_column).alias("text_hash"), *[c.alias(n) for n, c in sites.items()],
+                              score(F.col(text_column)).alias("_evidence")), "site_quality")
     own = [chance(F.col("_evidence")[i] + prior) for i, prior in enumerate(priors)]
     rated = rows.withColumn("_own", F.array(*own))
     counted = rated.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(F.col("_own")[i]).alias(f"_s{i}") for i in range(len(bad))])
@@ -185,4 +184,16 @@ def site_quality(docs: DataFrame, labels: DataFrame, bad: Sequence[str], id_colu
         p = F.greatest(F.least(F.col(f"_p{i}"), F.lit(0.999)), F.lit(1e-6))
         good = good * (1 - chance(F.col("_evidence")[i] + F.log(p / (1 - p))))
     joined = rows.join(broadcast_if_small(level, 128), names)
-    return joined.withColumn("probability_bad", 1 - good).withColumn("kept", F.col("probability_bad") < 0.5).select(*docs.columns, "probability_bad", "kept")
+    return joined.withColumn("probability_bad", 1 - good).select(
+        id_column, *site, "probability_bad", (F.col("probability_bad") < 0.5).alias("kept"), "text_hash")
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, bad: Sequence[str], id_column: str = "doc_id", text_column: str = "text",
+                        site: Sequence[str] = ("source", "lang")) -> DataFrame:
+    """``docs`` without those that ``site_quality`` rejects, columns as they are."""
+    verdicts = stored(site_quality(docs, labels, bad, id_column, text_column, site), "site_quality")
+    rejected = verdicts.where("not kept").select(F.col(id_column).alias("_bad_id"), *[F.col(c).alias(f"_bad_{c}") for c in site], "text_hash").distinct()
+    same = F.col(id_column).eqNullSafe(F.col("_bad_id")) & (F.xxhash64(docs[text_column]) == F.col("text_hash"))
+    for c in site:
+        same = same & docs[c].eqNullSafe(F.col(f"_bad_{c}"))
+    return docs.join(broadcast_if_small(rejected, 128), same, "left_anti")
