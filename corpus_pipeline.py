@@ -15,13 +15,13 @@ from wardlens.llm.jobs import CONTEXT_TOKENS, bad_labels, tokenizer_file
 from wardlens.llm.linededup import remove_repeated_lines
 from wardlens.llm.neardup import drop_near_duplicates
 from wardlens.llm.packing import pack_documents
-from wardlens.llm.siteprior import site_quality
+from wardlens.llm.siteprior import keep_good_documents
 from wardlens.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't take for junk or toxic."""
-    return site_quality(docs, bad_labels(spark, data_dir), ["junk", "toxic"]).where("kept").select(*docs.columns)
+    return keep_good_documents(docs, bad_labels(spark, data_dir), ["junk", "toxic"])
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
