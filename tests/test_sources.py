@@ -16,7 +16,7 @@ def test_csv_round_trip_with_bom_and_spaced_headers(spark, small_dir, tmp_path):
 
     with open(path, "w", encoding="utf-8-sig", newline="") as fh:
         w = csv.writer(fh)
-        w.writerow([f.replace("_", " ") for f in DELIVERY_FIELDS])
+        w.writerow([{"Zip_Code_3digits": "Zip Code - 3 digits"}.get(f, f.replace("_", " ")) for f in DELIVERY_FIELDS])
         for r in rows:
             w.writerow(["" if v is None else v for v in r])
     by_position = read_delivery_csv(spark, str(path))
@@ -53,6 +53,11 @@ def test_text_repair_on_hand_made_values(spark):
     assert out[7].Age_Group == "0 to 17" and out[8].Gender == "M" and out[9].Gender == "F"
 
 
+def test_median_of_two_amounts_is_rounded_half_up(spark):
+    amounts = spark.sql("select * from values (1, 41561.10bd), (2, 41561.11bd), (3, null) t(id, x)").selectExpr("id", "cast(x as decimal(12,2)) x")
+    assert {r.id: str(r.x) for r in cleaning.impute_median(amounts, ["x"]).collect()}[3] == "41561.11"
+
+
 def test_impute_median_over_made_up_column(spark):
     df = spark.createDataFrame([(1, 3), (2, None), (3, 1), (4, 4), (5, None), (6, 2)], "id int, x int")
     got = {r.id: r.x for r in cleaning.impute_median(df, ["x"]).collect()}

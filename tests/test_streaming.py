@@ -5,6 +5,7 @@ import pytest
 
 from tests.helpers import assert_same, check_job, duck_rows, spark_rows
 from wardlens.jobs import streaming as jobs
+from wardlens.sources.delivery import delivery_schema
 from wardlens.streaming import ingest
 
 
@@ -60,10 +61,14 @@ def test_year_totals_survive_restart(spark, data_dir, tmp_path):
     assert_same(got, duck_rows(data_dir, jobs.STREAM_YEAR_TOTALS_SQL), ["discharge_year"])
 
 
-def test_watermark_bounded_dedup_gives_the_same_totals(spark, data_dir, tmp_path):
+def test_files_that_arrive_newest_first_count_every_line_once(spark, data_dir, tmp_path):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
-    _split_delivery(data_dir, landing, 3)
-    ingest.stream_year_totals(spark, landing, f"{work}/totals", f"{work}/ckpt", max_files_per_trigger=1,
-                              dedup_watermark="520 weeks").awaitTermination()
+    os.makedirs(landing)
+    lines = spark.read.parquet(os.path.join(data_dir, "discharge_delivery.parquet")).toPandas().sort_values("received_at", ascending=False)
+    size = -(-len(lines) // 4)
+    for i in range(4):
+        part = lines.iloc[i * size:(i + 1) * size]
+        spark.createDataFrame(part, delivery_schema()).coalesce(1).write.mode("append").parquet(landing)
+        ingest.stream_year_totals(spark, landing, f"{work}/totals", f"{work}/ckpt").awaitTermination()
     got = spark_rows(spark.read.parquet(f"{work}/totals").select("discharge_year", "lines", "total_charges"))
     assert_same(got, duck_rows(data_dir, jobs.STREAM_YEAR_TOTALS_SQL), ["discharge_year"])

@@ -1,16 +1,17 @@
-"""Write paths: slice replacement commits only when rows were removed; small inputs are spread."""
-
-from pyspark.sql import functions as F
+"""Write paths: slice replacement commits only when rows were removed."""
 
 from tests.helpers import spark_rows
 from wardlens.operators.warehouse import replace_year_slice, write_partitioned
-from wardlens.sources.delivery import spread
 
 
 def _table(spark, rows):
     return spark.createDataFrame(rows, "id long, year int, a string")
 
 
+def test_table_without_rows_reads_back(spark, tmp_path):
+    assert write_partitioned(_table(spark, []), str(tmp_path / "none"), "year").columns == ["id", "a", "year"]
+
+
 def test_slice_without_repeats_is_left_as_it_was(spark, tmp_path):
     path = str(tmp_path / "t")
     write_partitioned(_table(spark, [(1, 2022, "x"), (2, 2022, "y"), (3, 2021, "x")]), path, "year")
@@ -27,11 +28,3 @@ def test_slice_with_repeats_is_replaced_and_other_years_kept(spark, tmp_path):
     report = spark_rows(replace_year_slice(spark, path, 2022, ["year", "a"], ["id"], str(tmp_path / "stage"), year_col="year"))
     assert report[0]["committed"] and report[0]["rows_after"] == 2
     assert sorted(r["id"] for r in spark_rows(spark.read.parquet(path))) == [1, 3, 5, 6]
-
-
-def test_spread_only_splits_under_partitioned_input(spark):
-    one = spark.range(100).coalesce(1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(8)
-    assert spread(many, 4).rdd.getNumPartitions() == 8
-    assert spread(one, 4).agg(F.sum("id")).first()[0] == 4950

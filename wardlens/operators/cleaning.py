@@ -21,7 +21,7 @@ from wardlens.functions.text import age_group_order as age_group_order_expr
 from wardlens.functions.text import is_missing_text, normalize_age_group, normalize_gender
 from wardlens.functions.text import null_tokens as null_tokens_expr
 from wardlens.functions.text import utrim
-from wardlens.sources.delivery import DELIVERY_FIELDS, spread
+from wardlens.sources.delivery import DELIVERY_FIELDS
 
 MONEY_FIELDS = ["Total_Charges", "Total_Costs"]
 INT_FIELDS = ["Length_of_Stay", "Birth_Weight", "Discharge_Year", "APR_DRG_Code", "APR_MDC_Code",
@@ -98,7 +98,8 @@ def impute_median(df: DataFrame, cols: Sequence[str], round_to_type: bool = True
         med = F.coalesce(F.col(f"_med_{c}"), F.lit(0.0))
         if round_to_type:
             scale = getattr(t, "scale", 0) if t.typeName() == "decimal" else 0
-            fill = F.round(med, scale).cast(t) if t.typeName() in ("integer", "long", "decimal") else med.cast(t)
+            # As a decimal first: the mean of two amounts can end in a half that a double falls short of.
+            fill = F.round(med.cast("decimal(38,6)"), scale).cast(t) if t.typeName() in ("integer", "long", "decimal") else med.cast(t)
             exprs[c] = F.coalesce(F.col(c), fill)
         else:
             exprs[c] = F.coalesce(F.col(c).cast("double"), med)
@@ -185,7 +186,7 @@ def clean_delivery(
     passes read them): as Parquet under ``staging`` when given, else as a
     checkpoint in the session's checkpoint folder.
     """
-    df = clean_texts(spread(delivery.select(*fields, *([keep_id] if keep_id else []))), fields)
+    df = clean_texts(delivery.select(*fields, *([keep_id] if keep_id else [])), fields)
     df = _replace(df, {c: F.regexp_replace(c, "[$,]", "") for c in MONEY_FIELDS})
     df = _replace(df, {c: F.when(F.col(c).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.col(c).try_cast("decimal(12,2)"))
                        for c in MONEY_FIELDS})

@@ -24,9 +24,10 @@ from wardlens.operators.cleaning import dedup_survivor
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as Parquet partitioned by ``column``; return the stored table."""
+    """Write ``df`` as Parquet partitioned by ``column``; return the stored table, which may be empty."""
     df.write.mode(mode).partitionBy(column).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    schema = T.StructType([f for f in df.schema if f.name != column] + [df.schema[column]])
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:

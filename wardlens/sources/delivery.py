@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -40,48 +42,38 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(delivery_schema()).parquet(path)
 
 
-def read_delivery_csv(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
+def read_delivery_csv(spark: SparkSession, path: str, limit: int | None = None, multi_line: bool = True) -> DataFrame:
     """Upstream CSV files with a header row; every field is read as text.
 
     Headers with spaces are matched by position, since the schema is explicit.
     Spark removes a UTF-8 byte-order mark itself.  ``limit`` gives a smoke-test
-    subset and is meant for trial loads only.
+    subset and is meant for trial loads only.  Files without line breaks inside
+    quoted values can be read with ``multi_line=False``, which lets Spark split them.
     """
-    df = spark.read.schema(csv_schema()).option("header", True).option("multiLine", True).csv(path)
+    df = spark.read.schema(csv_schema()).option("header", True).option("multiLine", multi_line).csv(path)
     return df.limit(limit) if limit is not None else df
 
 
+def _letters_and_digits(header: str) -> str:
+    return re.sub(r"[^a-z0-9]", "", header.lower())
+
+
 def rename_headers(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """Upstream headers (spaces, mixed case, a stray byte-order mark) -> the field names
-    with spaces replaced by '_'; columns are matched by their cleaned header text."""
+    """Upstream headers (spaces, dashes, mixed case, a stray byte-order mark) -> the field names;
+    headers are matched by their letters and digits alone."""
     fields = fields or DELIVERY_FIELDS
-    wanted = {f.lower(): f for f in fields}
-    renames = {}
-    for c in df.columns:
-        key = c.replace("\ufeff", "").strip().replace(" ", "_").lower()
-        if key in wanted:
-            renames[c] = wanted[key]
+    wanted = {_letters_and_digits(f): f for f in fields}
+    renames = {c: wanted[key] for c in df.columns if (key := _letters_and_digits(c)) in wanted}
     return df.withColumnsRenamed(renames)
 
 
-def read_delivery_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+def read_delivery_csv_by_header(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Upstream CSV files whose header names the fields (in any order, with spaces);
     every column is read as text and renamed to the field names."""
-    raw = spark.read.option("header", True).option("multiLine", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("multiLine", multi_line).option("inferSchema", False).csv(path)
     return rename_headers(raw)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition an input with fewer partitions than the cluster has cores.
-
-    Text repair is CPU work per line; a delivery that arrives as one small file
-    would otherwise be cleaned by one task.  Inputs already split into enough
-    partitions (any large delivery) pass through without a shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def distinct_lines(delivery: DataFrame) -> DataFrame:
     """One row per row_id: a resent line (same row_id, identical content) counts once.
 

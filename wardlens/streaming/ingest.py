@@ -4,8 +4,9 @@ Exactly once per line, across restarts and replays:
 
 * Lines are de-duplicated by ``row_id`` with Spark's stateful
   ``dropDuplicates``; the state lives in the checkpoint, so a line resent in a
-  later file or after a restart is dropped.  An optional receipt-time
-  watermark bounds that state (see ``unique_lines``).
+  later file or after a restart is dropped.  The state keeps every ``row_id``
+  seen: a watermark would bound it, but also drop lines that arrive late for
+  the first time.
 * Each micro-batch is written with dynamic partition overwrite into
   ``<table>/discharge_year=Y/ingest_epoch=N``.  When a batch is replayed
   (written, but not yet committed in the checkpoint when the job died), the
@@ -43,21 +44,9 @@ def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def unique_lines(lines: DataFrame, dedup_watermark: str | None = None) -> DataFrame:
-    """One row per row_id across the whole stream.
-
-    Without ``dedup_watermark`` the de-duplication state keeps every row_id seen
-    (exact, state grows with the data).  With a delay such as ``"8 weeks"`` the
-    state of a row_id is dropped once the receipt-time watermark passes it: a
-    resent copy (identical, so with the same receipt time) arriving within the
-    delay is still dropped, and state stays bounded by the lines of that window.
-    """
-    if dedup_watermark is None:
-        return lines.dropDuplicates(["row_id"])
-    # Watermarks need a zoned timestamp; receipt times are stored without a zone.
-    timed = lines.withColumn("_received", F.col("received_at").cast("timestamp"))
-    unique = timed.withWatermark("_received", dedup_watermark).dropDuplicatesWithinWatermark(["row_id"])
-    return unique.drop("_received")
+def unique_lines(lines: DataFrame) -> DataFrame:
+    """One row per row_id across the whole stream, in whatever order files arrive."""
+    return lines.dropDuplicates(["row_id"])
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -87,7 +76,6 @@ def incremental_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    dedup_watermark: str | None = None,
 ):
     """Start the ingestion stream; returns the ``StreamingQuery``.
 
@@ -96,7 +84,7 @@ def incremental_ingest(
     dimension that gains the codes first seen in each batch.
     """
     lines = delivery_stream(spark, source, max_files_per_trigger)
-    rows = typed_lines(unique_lines(lines, dedup_watermark))
+    rows = typed_lines(unique_lines(lines))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -136,7 +124,6 @@ def stream_year_totals(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    dedup_watermark: str | None = None,
 ):
     """Start a stream keeping lines and total charges per discharge year up to date.
 
@@ -144,7 +131,7 @@ def stream_year_totals(
     running aggregation; every micro-batch rewrites the complete, small totals
     table, so a replay leaves the same result.
     """
-    lines = unique_lines(delivery_stream(spark, source, max_files_per_trigger), dedup_watermark)
+    lines = unique_lines(delivery_stream(spark, source, max_files_per_trigger))
     agg = lines.groupBy(parse_int_strict("Discharge_Year").alias("discharge_year")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(parse_decimal_money("Total_Charges", "$,")).alias("total_charges"),
