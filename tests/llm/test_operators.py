@@ -206,7 +206,7 @@ def test_text_statistics_and_outliers(spark, docs, none):
 
 
 def test_repeated_passages_are_cut(spark, docs, none):
-    assert all("".join(chunks(text)) == (text or "") for text in ODD)
+    assert all("".join(line for chunk in chunks(text) for line in chunk) == (text or "") for text in ODD)
     # Six passages of 144 words, each between unlike lines in three documents.
     passages = ["\n".join(" ".join(made_up_words(900 + 20 * p + i, 12)) for i in range(12)) for p in range(6)]
     rows = [(3 * p + i, f"{' '.join(made_up_words(2000 + 3 * p + i, 30))}\n{passage}\n{' '.join(made_up_words(3000 + 3 * p + i, 30))}")
@@ -215,13 +215,29 @@ def test_repeated_passages_are_cut(spark, docs, none):
     left = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     later = [i for i in range(18) if i % 3]
     assert all(left[i].text == text for i, text in rows if i not in later)
-    assert all(left[i].removed_words for i in later) and sum(left[i].removed_words for i in later) >= 144 * len(later) / 2
+    assert all(left[i].removed_words for i in later) and sum(left[i].removed_words for i in later) == 144 * len(later)
     for i in later:  # what only this document has stays
         own = rows[i][1].split("\n")
         assert own[0] in left[i].text and own[-1] in left[i].text
     assert remove_repeated_lines(docs).count() == docs.count() and remove_repeated_lines(none).count() == 0
 
 
+def test_passages_of_few_lines_are_cut_whole(spark):
+    # Fifty passages of 60 words in five sentences or in one, inside the text of two documents each.
+    def passage(p: int) -> str:
+        return "".join(" ".join(made_up_words(9000 + 50 * p + i, 12)) + (". " if p % 2 else " ") for i in range(5)).strip() + ". "
+
+    def own(i: int) -> str:
+        return " ".join(made_up_words(7000 + i, 9)) + ". "
+
+    rows = [(2 * p + i, own(4 * p + i) + passage(p) + own(4 * p + 2 + i)) for p in range(50) for i in range(2)]
+    left = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(left[i].text == text for i, text in rows if i % 2 == 0)
+    whole = [i for i, _ in rows if i % 2 and left[i].removed_words == 60]
+    assert len(whole) >= 45 and all(left[i].text == own(2 * (i - 1) + 1) + own(2 * (i - 1) + 3) for i in whole)
+    assert all(left[i].removed_words in (0, 60) for i, _ in rows)
+
+
 def test_licence_notices(docs, none):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files. "
            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "

@@ -23,13 +23,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
-    """``df`` marked for broadcast if its row count times ``row_bytes`` is below the bound, else as it is.
+def broadcast_if_small(df: DataFrame, row_bytes: int | Column) -> DataFrame:
+    """``df`` marked for broadcast if the sum of ``row_bytes`` over its rows is below the bound, else as it is.
 
     Unmarked sides are joined by a shuffle, with the same result.  ``df`` should be a stored table,
-    as its rows are counted here.
+    as its rows are read here.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+    size = df.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,9 +1,11 @@
 """Removal of text that many documents share, by content-defined chunks of lines.
 
-Texts are cut into lines, and lines into sentences.  A chunk ends where the rolling hash over the
-hashes of two of them is smaller than its neighbours, which depends on nothing farther away, so equal
-passages fall into equal chunks wherever they stand.  Chunks that occur more than once are compared byte by byte; the document with the smallest id keeps them
-and all others lose them.
+Texts are cut into lines, and lines into sentences.  Chunks are bounded where a rolling hash over the
+hashes of two neighbouring lines says so, which depends on nothing farther away, so equal passages fall
+into equal chunks wherever they stand.  Chunks that occur more than once are compared byte by byte; the
+document with the smallest id keeps them and all others lose them.  The first and last lines of a passage
+can lie in chunks that reach into other text, so a lost chunk takes the lines beside it along as far as
+the keeping document has the same lines there.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -19,8 +22,14 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.common import broadcast_if_small, stored
 
-# Shorter chunks are left alone, however often they occur.
+# Shorter passages are left alone, however often they occur.
 LEAST_WORDS = 20
+# Chunks of fewer words are not looked up on their own.
+CHUNK_WORDS = 6
+# Longer lines are chunks of their own.
+LONG_LINE = 160
+# Lines beside a repeated chunk that are compared; chunks of more lines are rarer than one in a million.
+BESIDE = 16
 
 
 def _lines(text: str) -> list[str]:
@@ -30,53 +39,98 @@ def _lines(text: str) -> list[str]:
     return text.replace("\n", "\n\x00").replace(". ", ". \x00").split("\x00")
 
 
-def chunks(text: str | None) -> list[str]:
-    """The text in content-defined chunks of three lines or sentences on average; joined they are the text again."""
+def chunks(text: str | None) -> list[list[str]]:
+    """The text in content-defined chunks, each a list of lines or sentences; joined they are the text again."""
     lines = _lines(text or "")
-    own = [zlib.crc32(line.encode("utf-8", "surrogatepass")) for line in lines]
-    rolling = [(before * 1_000_003 + now) & 0xFFFFFFFF for before, now in zip([0, *own], own)]
-    ends = [i for i, (before, now, after) in enumerate(zip(rolling, rolling[1:], rolling[2:]), 2) if before > now < after]
-    return [chunk for start, end in zip([0, *ends], [*ends, len(lines)]) if (chunk := "".join(lines[start:end]))]
+    own = [0, *[zlib.crc32(line.encode("utf-8", "surrogatepass")) for line in lines], 0]
+    rolling = [(before * 1_000_003 + now) & 0x30000 for before, now in zip(own, own[1:])]
+    long = [len(line) >= LONG_LINE for line in lines]
+    # One bit of the hash opens a chunk before its two lines, the other closes one after them.
+    cuts = [i for i in range(1, len(lines)) if rolling[i + 1] & 0x10000 or rolling[i - 1] & 0x20000 or long[i] or long[i - 1]]
+    return [lines[start:end] for start, end in zip([0, *cuts], [*cuts, len(lines)])]
 
 
-def _digest(chunk: str) -> int:
-    return xxhash.xxh3_64_intdigest(chunk.encode("utf-8", "surrogatepass")) - (1 << 63)
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def _chunk_rows(least_words: int):
+def _chunk_rows(beside: bool):
+    """Rows of the distinct chunks of each text; with ``beside`` also their text and the hashes of the lines around them, nearest first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source, texts = [], []
+            source, hashes, texts, before, after = [], [], [], [], []
             for row, text in enumerate(batch["_text"].to_pylist()):
-                own = [c for c in dict.fromkeys(chunks(text)) if len(c.split()) >= least_words]
-                source += [row] * len(own)
-                texts += own
-            yield pa.RecordBatch.from_arrays([batch["_id"].take(pa.array(source, pa.int64())), pa.array([_digest(t) for t in texts], pa.int64()), pa.array(texts, pa.string())],
-                                             ["_id", "_hash", "_chunk"])
+                found, at = {}, 0
+                parts = chunks(text)
+                for part in parts:
+                    if len((whole := "".join(part)).split()) >= CHUNK_WORDS:
+                        found.setdefault(whole, (at, at + len(part)))
+                    at += len(part)
+                source += [row] * len(found)
+                hashes += map(_digest, found)
+                if beside:
+                    lines = [_digest(line) for part in parts for line in part]
+                    texts += found
+                    before += [lines[max(0, start - BESIDE):start][::-1] for start, _ in found.values()]
+                    after += [lines[end:end + BESIDE] for _, end in found.values()]
+            columns = {"_id": batch["_id"].take(pa.array(source, pa.int64())), "_hash": pa.array(hashes, pa.int64())}
+            if beside:
+                columns |= {"_chunk": pa.array(texts, pa.string()), "_before": pa.array(before, pa.list_(pa.int64())), "_after": pa.array(after, pa.list_(pa.int64()))}
+            yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
+def cut(text: str, lost: dict[int, tuple[list[int], list[int]]], least_words: int) -> str:
+    """``text`` without the chunks in ``lost`` and the lines beside them that equal those given there."""
+    parts = chunks(text)
+    lines = [line for part in parts for line in part]
+    gone, at = [False] * len(lines), 0
+    for part in parts:
+        start, at = at, at + len(part)
+        if (around := lost.get(_digest("".join(part)))) is None:
+            continue
+        gone[start:at] = [True] * len(part)
+        for places, wanted in zip((range(start - 1, -1, -1), range(at, len(lines))), around):
+            for place, digest in zip(places, wanted):
+                if _digest(lines[place]) != digest:
+                    break
+                gone[place] = True
+    left = []
+    for lose, run in groupby(zip(gone, lines), key=lambda x: x[0]):
+        passage = "".join(line for _, line in run)
+        if not lose or len(passage.split()) < least_words:
+            left.append(passage)
+    return "".join(left)
+
+
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without the chunks of their texts that a document with a smaller id has too.
+    """``docs`` without the passages of their texts that a document with a smaller id has too.
 
-    Adds ``removed_words`` (long).  Rows that
-    share the smallest id all keep the chunk; rows with a null id lose it to any other.  A text that
-    is wholly repeated becomes empty, and null texts stay null.  Shorter repeated lines are left alone.
+    Adds ``removed_words`` (long).  Rows that share the smallest id all keep the passage; rows with a
+    null id lose it to any other.  A text that is wholly repeated becomes empty, and null texts stay
+    null.  Repeated passages of fewer than ``least_words`` words are left alone.
     """
     docs = docs.drop("removed_words")
     source = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
-    rows = source.mapInArrow(_chunk_rows(least_words), f"_id {source.schema['_id'].dataType.simpleString()}, _hash long, _chunk string")
-    seen = stored(rows.select("_id", "_hash"), "repeated_lines")
+    key = f"_id {source.schema['_id'].dataType.simpleString()}, _hash long"
+    seen = stored(source.mapInArrow(_chunk_rows(False), key), "repeated_lines")
     repeated = stored(seen.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")).where("_n > 1").drop("_n"), "repeated_lines")
     # Equal hashes of different texts are told apart here: such chunks stay.
-    texts = rows.select("_hash", "_chunk").join(broadcast_if_small(repeated.select("_hash"), 64), "_hash")
-    same = texts.groupBy("_hash", "_chunk").agg(F.count(F.lit(1)).alias("_n")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_texts")).where("_texts = 1")
-    known = repeated.join(same.select("_hash"), "_hash")
+    texts = source.mapInArrow(_chunk_rows(True), f"{key}, _chunk string, _before array<long>, _after array<long>").join(
+        broadcast_if_small(repeated.select("_hash"), 64), "_hash")
+    keeper = F.min(F.struct(F.col("_id").isNull(), "_id", "_before", "_after")).alias("_keeper")
+    same = (
+        texts.groupBy("_hash", "_chunk").agg(keeper)
+        .groupBy("_hash").agg(F.count(F.lit(1)).alias("_texts"), F.min("_keeper").alias("_keeper")).where("_texts = 1")
+    )
+    known = repeated.join(same.select("_hash", "_keeper._before", "_keeper._after"), "_hash")
     lost = stored(
         seen.join(known, "_hash").where(~F.col("_id").eqNullSafe(F.col("_first")))
-        .groupBy(F.col("_id").alias("_lost_id")).agg(F.collect_set("_hash").alias("_lost")), "repeated_lines")
+        .groupBy(F.col("_id").alias("_lost_id")).agg(F.collect_set(F.struct("_hash", "_before", "_after")).alias("_lost")), "repeated_lines")
 
-    marked = docs.join(broadcast_if_small(lost, 512), F.col(id_column).eqNullSafe(F.col("_lost_id")), "left")
+    # A lost chunk takes three numbers and the hashes of at most BESIDE lines on either side.
+    size = F.size("_lost") * (2 * BESIDE + 16) * 8 + 64
+    marked = docs.join(broadcast_if_small(lost, size), F.col(id_column).eqNullSafe(F.col("_lost_id")), "left")
 
     @F.pandas_udf("text string, removed_words long")
     def kept(column, lost_chunks):
@@ -84,12 +138,11 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
         out = []
         for text, gone in zip(column, lost_chunks):
-            if text is None:
-                out.append((None, 0))
+            if text is None or gone is None:
+                out.append((text, 0))
                 continue
-            parts = chunks(text)
-            left = [c for c in parts if _digest(c) not in gone] if gone is not None else parts
-            out.append((new := "".join(left), len(text.split()) - len(new.split()) if len(new) < len(text) else 0))
+            new = cut(text, {x["_hash"]: (x["_before"], x["_after"]) for x in gone}, least_words)
+            out.append((new, len(text.split()) - len(new.split()) if len(new) < len(text) else 0))
         return pd.DataFrame(out, columns=["text", "removed_words"])
 
     result = marked.withColumn("_kept", kept(F.col(text_column), F.col("_lost")))
