@@ -167,3 +167,13 @@ def test_histogram_puts_maximum_in_last_bin(spark):
     assert [r["count"] for r in rows] == [1, 1, 1, 0, 0, 1, 0, 0, 0, 2]
     same = spark_rows(stats.histogram(spark.createDataFrame([(3.0,), (3.0,)], "x double"), "x", 10))
     assert same[0]["count"] == 2 and sum(r["count"] for r in same) == 2
+
+
+def test_equal_values_reach_the_ranking_as_one_row(spark):
+    from wardlens.functions.quantiles import MEDIAN_RANKS, bracketed_values, exact_median
+
+    rows = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, F.lit(3.0)).otherwise(F.col("id").cast("double")).alias("_x"))
+    brackets = spark.createDataFrame([(3.0, 3.0, 9_999, 1, 3.0, 3.0, 10_000, 1)], ", ".join(
+        f"_lo_{r.name} double, _hi_{r.name} double, _k_{r.name} long, _base_{r.name} long" for r in MEDIAN_RANKS))
+    assert bracketed_values(rows, brackets, [], MEDIAN_RANKS).count() == 2
+    assert exact_median(rows, [], "_x").first()["median"] == 3.0

@@ -9,8 +9,9 @@ each wanted rank is bracketed instead:
 2. one aggregation counting, per group, the values below each bracket and up
    to its top -- this proves the wanted rank lies inside, and a bracket that
    misses (possible for tiny groups) is widened to the whole range;
-3. only values inside a bracket are ranked with a window, offset by the count
-   below it.  A bracket spans about ``6 n / accuracy`` values.
+3. only the distinct values inside a bracket are ranked with a window, each with
+   its count and offset by the count below the bracket.  A bracket spans about
+   ``6 n / accuracy`` rows besides copies of its end values.
 
 The result is exact.  Group keys may be NULL (NULL is a group of its own).
 """
@@ -23,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.session import new_work_dir
+
 _INF = float("inf")
 
 # Sketch accuracy: each bracket holds about 6 n / ACCURACY values of a group.
@@ -115,26 +118,34 @@ def order_statistics(
         bounds += [f"_k_{r.name}", f"_lo_{r.name}", f"_hi_{r.name}", f"_base_{r.name}"]
     checked = checked.select(*bounds)
 
-    # Pass 3: rank only the bracketed values.
-    joined = _null_safe_join(x, checked, keys)
-    picks = []
-    for r in ranks:
-        cand = joined.where(F.col("_x").between(F.col(f"_lo_{r.name}"), F.col(f"_hi_{r.name}"))).select(
-            *keys, "_x", F.col(f"_k_{r.name}").alias("_k"), F.col(f"_base_{r.name}").alias("_base"), F.lit(r.name).alias("_rank")
-        )
-        picks.append(cand)
-    cand = picks[0]
-    for p in picks[1:]:
-        cand = cand.unionByName(p)
-    w = Window.partitionBy(*keys, "_rank").orderBy("_x")
+    # One small row per group, written once: the last pass reads it instead of repeating the first two.
+    path = new_work_dir(df.sparkSession, "order_statistics")
+    checked.write.parquet(path)
+    checked = df.sparkSession.read.schema(checked.schema).parquet(path)
+
+    # Pass 3: rank only the bracketed values, each distinct value once with its count.
+    upto = F.sum("_count").over(Window.partitionBy(*keys, "_rank").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0))
     hit = (
-        cand.withColumn("_pos", F.col("_base") + F.row_number().over(w) - 1)
-        .where(F.col("_pos") == F.col("_k"))
+        bracketed_values(x, checked, keys, ranks).withColumn("_upto", F.col("_base") + upto)
+        .where((F.col("_upto") > F.col("_k")) & (F.col("_upto") - F.col("_count") <= F.col("_k")))
         .groupBy(*keys)
         .agg(*[F.max(F.when(F.col("_rank") == r.name, F.col("_x"))).alias(r.name) for r in ranks])
     )
-    sizes = checked.select(*keys, "n")
-    return _null_safe_join(sizes, hit, keys)
+    return _null_safe_join(checked.select(*keys, "n"), hit, keys)
+
+
+def bracketed_values(x: DataFrame, brackets: DataFrame, keys: Sequence[str], ranks: Sequence[Rank]) -> DataFrame:
+    """The distinct values inside each rank's bracket with their counts, from one pass over ``x``.
+
+    Counts are combined before the shuffle, so a value shared by most rows of a group is one row here.
+    """
+    inside = [
+        F.when(F.col("_x").between(F.col(f"_lo_{r.name}"), F.col(f"_hi_{r.name}")),
+               F.struct(F.lit(r.name).alias("_rank"), F.col(f"_k_{r.name}").alias("_k"), F.col(f"_base_{r.name}").alias("_base")))
+        for r in ranks
+    ]
+    found = _null_safe_join(x, brackets, keys).select(*keys, "_x", F.explode(F.array_compact(F.array(*inside))).alias("_in"))
+    return found.select(*keys, "_x", "_in.*").groupBy(*keys, "_rank", "_k", "_base", "_x").agg(F.count(F.lit(1)).alias("_count"))
 
 
 MEDIAN_RANKS = [
