@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import pct, round_half_up
 from wardlens.functions.quantiles import exact_median, interpolated_percentiles
+from wardlens.session import new_work_dir
 
 
 def describe_measure(df: DataFrame, column: str) -> DataFrame:
@@ -166,24 +167,37 @@ def ordered_pairs(cols: Sequence[str]) -> list[tuple[str, str]]:
 
 def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Spearman rho per (x, y): Pearson correlation of average ranks (ties share the mean
-    rank) over rows where both are non-NULL.  Ranks come from MLlib's distributed
-    rank correlation; NULL when fewer than 2 rows or a side is constant."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
+    rank) over rows where both are non-NULL; NULL when fewer than 2 rows or a side is constant.
 
+    Equal values are counted before they are ranked, so ties cost nothing.  Distinct values are
+    range-partitioned and ranked per partition, from where the partitions before it end.
+    """
     spark = df.sparkSession
-    rows = []
-    for a, b in pairs:
-        both = df.select(F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b")).where(
-            F.col("a").isNotNull() & F.col("b").isNotNull()
-        )
-        head = both.agg(F.count(F.lit(1)).alias("n"), F.var_pop("a").alias("va"), F.var_pop("b").alias("vb")).first()
-        rho = None
-        if head["n"] >= 2 and head["va"] and head["vb"]:
-            vec = VectorAssembler(inputCols=["a", "b"], outputCol="v").transform(both).select("v")
-            rho = float(Correlation.corr(vec, "v", "spearman").first()[0].toArray()[0][1])
-        rows.append((a, b, int(head["n"]), rho))
-    return spark.createDataFrame(rows, "x string, y string, n bigint, rho double")
+    both = [F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+                   F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b")))
+            for i, (a, b) in enumerate(pairs)]
+    counts = df.select(F.explode(F.array_compact(F.array(*both))).alias("p")).select("p.*").groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("c"))
+    sides = F.explode(F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("value")) for s in "ab"]))
+    values = counts.select("pair", "c", sides.alias("s")).groupBy("pair", "s.side", "s.value").agg(F.sum("c").alias("c"))
+    path = new_work_dir(spark, "ranks")
+    values.repartitionByRange("pair", "side", "value").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    values = spark.read.parquet(path)
+
+    def before(order: str, *by: str) -> Column:
+        return F.coalesce(F.sum("c").over(Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    parts = values.groupBy("pair", "side", "part").agg(F.sum("c").alias("c")).withColumn("start", before("part", "pair", "side")).drop("c")
+    ranks = values.withColumn("before", before("value", "pair", "side", "part")).join(parts, ["pair", "side", "part"]).select(
+        "pair", "side", "value", (F.col("start") + F.col("before") + (F.col("c") + 1) / 2).alias("rank"))
+    sizes = values.where("side = 'a'").groupBy("pair").agg(F.sum("c").alias("n"))
+    ranked = counts.join(sizes, "pair")
+    for s in "ab":  # ranks are taken from their mean, (n + 1) / 2
+        own = ranks.where(F.col("side") == s).select("pair", F.col("value").alias(s), F.col("rank").alias(f"r{s}"))
+        ranked = ranked.join(own, ["pair", s]).withColumn(f"r{s}", F.col(f"r{s}") - (F.col("n") + 1) / 2)
+    sums = ranked.groupBy("pair", "n").agg(*[F.sum(F.col("c") * F.col(f"r{s}") * F.col(f"r{t}")).alias(s + t) for s, t in ("aa", "bb", "ab")])
+    rho = F.when((F.col("n") >= 2) & (F.col("aa") > 0) & (F.col("bb") > 0), F.col("ab") / F.sqrt("aa") / F.sqrt("bb"))
+    names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, x string, y string")
+    return names.join(sums, "pair", "left").select("x", "y", F.coalesce("n", F.lit(0)).cast("long").alias("n"), rho.alias("rho"))
 
 
 def correlation_top(df: DataFrame, target: str, candidates: Sequence[str], n: int = 3) -> DataFrame:
