@@ -50,7 +50,11 @@ def test_drill_down_children_sum_to_parent(spark, small_dir):
 def test_pivot_wide_agrees_with_pivot_long(spark, small_dir):
     wide = spark_rows(jobs.pivot_wide(spark, small_dir))
     long_ = spark_rows(jobs.pivot_long(spark, small_dir))
-    cells = {(r["apr_severity_description"], r["type_of_admission"]): r["cases"] for r in long_
-             if r["type_of_admission"] in jobs.ADMISSION_TYPES}
-    wide_cells = {(r["apr_severity_description"], t): r[t] for r in wide for t in jobs.ADMISSION_TYPES if r[t] is not None}
+    cells = {(r["apr_severity_description"], r["type_of_admission"] or "Missing"): r["cases"] for r in long_}
+    wide_cells = {(r["apr_severity_description"], t): n for r in wide for t, n in r.items() if t != "apr_severity_description" and n is not None}
     assert cells == wide_cells
+
+
+def test_pivot_wide_of_a_median(spark, small_dir):
+    wide = olap.pivot_wide(star(spark, small_dir), "apr_severity_description", "type_of_admission", "median_charges")
+    assert wide.where("Emergency > 0").count() >= 4

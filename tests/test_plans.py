@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from wardlens.jobs import casemix, olap, quality
+from wardlens.jobs import casemix, cleaning, olap, quality
 from wardlens.jobs.common import star
 from wardlens.plans.model import cube_query
 
@@ -49,3 +49,9 @@ def test_field_profile_limits_top_k_before_the_shuffle(spark, small_dir):
 def test_quality_rules_are_one_scan(spark, small_dir):
     plan = _plan(quality.quality_ranges(spark, small_dir))
     assert _tree(plan).count("Scan parquet") == 1
+
+
+def test_delivery_is_pruned_before_repeats_are_dropped(spark, small_dir):
+    plan = _plan(cleaning.clean_money(spark, small_dir))
+    read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
+    assert read_schema.count(":string") == 2 and "row_id" in read_schema

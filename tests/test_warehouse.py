@@ -2,7 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, check_job, duck_rows, spark_rows
+from wardlens.functions.parse import parse_int_strict
 from wardlens.jobs import warehouse as jobs
+from wardlens.operators.warehouse import FACT_MEASURES, STAR_DIMENSIONS, build_star
+from wardlens.sources.delivery import distinct_lines
 
 JOBS = [("fact_build", ["row_id"]), ("append_new_years", ["row_id"]), ("load_profile", ["item"]),
         ("refused_years", ["discharge_year"])]
@@ -44,6 +47,23 @@ def test_star_build_keys_resolve(spark, small_dir):
     assert fact.where(F.col("total_charges") <= 0).count() == 0
 
 
+def test_star_has_one_member_per_key_and_an_id_for_every_key(spark):
+    # Made-up lines: copies of one discharge that differ in case or lack a part of a key.
+    columns = list(dict.fromkeys(c for keys, attrs, _ in STAR_DIMENSIONS.values() for c in [*keys, *attrs])) + FACT_MEASURES
+    line = {c: f"Some {c}" for c in columns} | {"gender": "M", "age_group": "0 to 17", "payment_typology_2": None}
+    lines = [line, line | {"gender": "male", "age_group": "0-17", "ccsr_diagnosis_code": "some CCSR_diagnosis_code"},
+             line | {"payment_typology_1": "some payment_typology_1", "permanent_facility_id": None}, line | {"race": None},
+             line | {"ccsr_procedure_code": None}]
+    flat = spark.createDataFrame([(i, *[x[c] for c in columns]) for i, x in enumerate(lines)],
+                                 "row_id long, " + ", ".join(f"{c} string" for c in columns))
+    star = build_star(flat)
+    sizes = {name: star[name].count() for name in STAR_DIMENSIONS}
+    assert sizes == {"dim_hospital": 2, "dim_patient": 2, "dim_diagnosis": 1, "dim_procedure": 1, "dim_drg": 1, "dim_payment": 1}
+    ids = [id_col for _, _, id_col in STAR_DIMENSIONS.values()]
+    missing = {r.fact_id: [c for c in ids if r[c] is None] for r in star["discharge_fact"].collect()}
+    assert missing == {0: [], 1: [], 2: [], 3: [], 4: ["procedure_id"]}
+
+
 def test_year_append_refuses_loaded_years(spark, small_dir):
     before = spark.read.parquet(f"{small_dir}/discharge_fact.parquet")
     after = jobs.delivery_year_append(spark, small_dir)
@@ -53,6 +73,8 @@ def test_year_append_refuses_loaded_years(spark, small_dir):
     for y in loaded:
         assert grown[y] == old[y]
     assert sum(grown.values()) > sum(old.values())
+    keys = ["hospital_id", "patient_demo_id", "diagnosis_id", "drg_id", "payment_id", "discharge_year"]
+    assert after.where(" or ".join(f"{k} is null" for k in keys)).count() == 0
     assert after.select("fact_id").distinct().count() == after.count()
 
 
@@ -60,4 +82,17 @@ def test_year_append_force_replaces_slices(spark, small_dir):
     before = spark.read.parquet(f"{small_dir}/discharge_fact.parquet")
     after = jobs.delivery_year_append(spark, small_dir, force=True)
     assert after.select("fact_id").distinct().count() == after.count()
-    assert after.count() != before.count()
+    lines = distinct_lines(jobs.delivery(spark, small_dir), ["Discharge_Year"]).select(parse_int_strict("Discharge_Year").alias("year"))
+    delivered = {r["year"]: r["count"] for r in lines.groupBy("year").count().collect() if r["year"] is not None}
+    old = {r["discharge_year"]: r["count"] for r in before.groupBy("discharge_year").count().collect()}
+    assert {r["discharge_year"]: r["count"] for r in after.groupBy("discharge_year").count().collect()} == old | delivered
+
+
+def test_refused_years_are_reported_and_forced_ones_replaced(spark, small_dir, tmp_path):
+    target = str(tmp_path / "lines")
+    accepted = jobs.append_new_years(spark, small_dir, target=target).count()
+    refused = spark.read.parquet(f"{target}/refused_years")
+    assert sorted(map(tuple, refused.collect()), key=str) == sorted(map(tuple, jobs.refused_years(spark, small_dir).collect()), key=str)
+    more = refused.where("discharge_year is not null").agg(F.sum("lines")).first()[0]
+    for _ in range(2):
+        assert jobs.append_new_years(spark, small_dir, force=True, target=target).count() == accepted + more

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,13 @@ FACT_BUSINESS_KEY = ["hospital_id", "patient_demo_id", "diagnosis_id", "drg_id",
                      "total_costs"]
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_lines(delivery(spark, data_dir))
+def _lines(spark: SparkSession, data_dir: str, columns: Iterable[str] | None = None) -> DataFrame:
+    return distinct_lines(delivery(spark, data_dir), columns)
 
 
 def clean_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered charges and costs parsed into decimal(12,2)."""
-    out = cleaning.parse_money(_lines(spark, data_dir), ["Total_Charges", "Total_Costs"], strip="$,¥")
+    out = cleaning.parse_money(_lines(spark, data_dir, ["Total_Charges", "Total_Costs"]), ["Total_Charges", "Total_Costs"], strip="$,¥")
     return out.select("row_id", F.col("Total_Charges").alias("total_charges"), F.col("Total_Costs").alias("total_costs"))
 
 
@@ -42,7 +44,7 @@ FROM {DISTINCT_LINES}
 
 def clean_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered stay, birth weight, year and codes parsed into integers."""
-    out = cleaning.parse_ints(_lines(spark, data_dir), cleaning.INT_FIELDS)
+    out = cleaning.parse_ints(_lines(spark, data_dir, cleaning.INT_FIELDS), cleaning.INT_FIELDS)
     return out.select("row_id", *[F.col(c).alias(c.lower()) for c in cleaning.INT_FIELDS])
 
 
@@ -74,7 +76,7 @@ TRIM_STRINGS_SQL = "SELECT row_id, " + ", ".join(f"{trim(c)} AS {c}" for c in FI
 
 def normalize_enums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender and age-group spellings brought to one standard form."""
-    out = cleaning.normalize_enums(_lines(spark, data_dir))
+    out = cleaning.normalize_enums(_lines(spark, data_dir, ["Gender", "Age_Group"]))
     return out.select("row_id", F.col("Gender").alias("gender"), F.col("Age_Group").alias("age_group"))
 
 
@@ -103,7 +105,7 @@ FROM {DISTINCT_LINES}
 
 def age_group_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sortable 1 to 5 order number of the delivered age group."""
-    return cleaning.add_age_group_order(_lines(spark, data_dir)).select("row_id", "age_group_order")
+    return cleaning.add_age_group_order(_lines(spark, data_dir, ["Age_Group"])).select("row_id", "age_group_order")
 
 
 AGE_GROUP_ORDER_SQL = f"SELECT row_id, ({_age_index_sql('Age_Group')})::INTEGER AS age_group_order FROM {DISTINCT_LINES}"
@@ -111,7 +113,7 @@ AGE_GROUP_ORDER_SQL = f"SELECT row_id, ({_age_index_sql('Age_Group')})::INTEGER
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing stay, birth weight, charges and costs filled with their column medians."""
-    df = _lines(spark, data_dir)
+    df = _lines(spark, data_dir, cleaning.MEDIAN_FIELDS)
     df = cleaning.parse_ints(df, ["Length_of_Stay", "Birth_Weight"])
     df = cleaning.parse_money(df, ["Total_Charges", "Total_Costs"], strip="$,")
     df = cleaning.impute_median(df, cleaning.MEDIAN_FIELDS, round_to_type=False)
@@ -135,7 +137,7 @@ FROM p, m
 
 def impute_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values of the nine category fields filled with 'Unknown'."""
-    out = cleaning.impute_unknown(_lines(spark, data_dir), cleaning.UNKNOWN_FIELDS)
+    out = cleaning.impute_unknown(_lines(spark, data_dir, cleaning.UNKNOWN_FIELDS), cleaning.UNKNOWN_FIELDS)
     return out.select("row_id", *[F.col(c).alias(c.lower()) for c in cleaning.UNKNOWN_FIELDS])
 
 

@@ -145,22 +145,19 @@ FROM discharge_fact f JOIN dim_drg d USING (drg_id) GROUP BY 1, 2
 """
 
 # Admission types, as the columns of the severity-by-admission matrix.
-ADMISSION_TYPES = ["Emergency", "Elective", "Urgent", "Newborn", "Trauma", "Not Available"]
-
-
 def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity level by admission type matrix of cases (one column per admission type)."""
     return olap.pivot_wide(
-        star(spark, data_dir), "apr_severity_description", "type_of_admission", "cases", values=ADMISSION_TYPES
+        star(spark, data_dir), "apr_severity_description", "type_of_admission", "cases"
     )
 
 
 # Cells without discharges stay NULL, as in the pivot.
-PIVOT_WIDE_SQL = (
-    "SELECT d.apr_severity_description, "
-    + ", ".join(f"nullif(count(*) FILTER (WHERE f.type_of_admission = '{t}'), 0)::BIGINT AS \"{t}\"" for t in ADMISSION_TYPES)
-    + " FROM discharge_fact f JOIN dim_drg d USING (drg_id) GROUP BY 1"
-)
+PIVOT_WIDE_SQL = """
+SELECT * FROM (PIVOT (SELECT d.apr_severity_description, coalesce(f.type_of_admission, 'Missing') AS admission, count(*) AS cases
+                      FROM discharge_fact f JOIN dim_drg d USING (drg_id) GROUP BY 1, 2)
+               ON admission USING max(cases) GROUP BY apr_severity_description)
+"""
 
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:

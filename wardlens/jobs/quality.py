@@ -50,7 +50,7 @@ DELIVERY_DOMAINS = {
 
 def quality_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered values outside the allowed lists of gender, age group, emergency flag and severity."""
-    lines = distinct_lines(delivery(spark, data_dir))
+    lines = distinct_lines(delivery(spark, data_dir), [field for field, _ in DELIVERY_DOMAINS.values()])
     return quality.rule_report(lines, quality.domain_rules(DELIVERY_DOMAINS))
 
 
@@ -102,7 +102,7 @@ DELIVERY_BUSINESS_KEY = ["Permanent_Facility_Id", "Age_Group", "Gender", "Race",
 
 def quality_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of delivered lines repeating the eleven-field business key."""
-    return quality.duplicate_groups(distinct_lines(delivery(spark, data_dir)), DELIVERY_BUSINESS_KEY)
+    return quality.duplicate_groups(distinct_lines(delivery(spark, data_dir), DELIVERY_BUSINESS_KEY), DELIVERY_BUSINESS_KEY)
 
 
 QUALITY_DUPLICATE_GROUPS_SQL = f"""
@@ -115,7 +115,7 @@ REQUIRED_FIELDS = ["Permanent_Facility_Id", "CCSR_Diagnosis_Code", "APR_DRG_Code
 
 def quality_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines missing each required key field."""
-    return quality.required_report(distinct_lines(delivery(spark, data_dir)), REQUIRED_FIELDS)
+    return quality.required_report(distinct_lines(delivery(spark, data_dir), REQUIRED_FIELDS), REQUIRED_FIELDS)
 
 
 QUALITY_REQUIRED_SQL = " UNION ALL ".join(

@@ -67,10 +67,15 @@ WHERE m.ccsr_diagnosis_code NOT IN (SELECT ccsr_diagnosis_code FROM dim_diagnosi
 """
 
 
+# Natural codes and measures of a delivered line.
+FACT_BUILD_FIELDS = ["Operating_Certificate_Number", "Permanent_Facility_Id", "CCSR_Diagnosis_Code", "CCSR_Procedure_Code", "APR_DRG_Code",
+                     "APR_Severity_of_Illness_Code", "APR_Risk_of_Mortality", "Discharge_Year", "Length_of_Stay", "Total_Charges"]
+
+
 def fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines turned into fact rows by dimension-key lookup and measure parsing."""
     t = tables(spark, data_dir)
-    return warehouse.build_fact(distinct_lines(delivery(spark, data_dir)), t)
+    return warehouse.build_fact(distinct_lines(delivery(spark, data_dir), FACT_BUILD_FIELDS), t)
 
 
 FACT_BUILD_SQL = f"""
@@ -94,14 +99,24 @@ LEFT JOIN d ON l.drg = d.drg AND l.sev = d.sev AND l.risk = d.risk
 
 
 def _lines_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = distinct_lines(delivery(spark, data_dir))
-    return lines.withColumn("discharge_year", parse_int_strict("Discharge_Year"))
+    lines = distinct_lines(delivery(spark, data_dir), ["Discharge_Year"])
+    return lines.select("row_id", parse_int_strict("Discharge_Year").alias("discharge_year"))
 
 
-def append_new_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered lines whose discharge year is not in the fact table yet (no force)."""
-    lines = _lines_with_year(spark, data_dir)
-    return warehouse.accept_new_years(lines, table(spark, data_dir, "discharge_fact")).select("row_id", "discharge_year")
+def append_new_years(spark: SparkSession, data_dir: str, force: bool = False, target: str | None = None) -> DataFrame:
+    """Delivered lines whose discharge year is not in the fact table yet, as stored under ``target``.
+
+    Refused years and their line counts are written to ``<target>/refused_years``.  With ``force``
+    loaded years are accepted too.  Accepted years replace their slices in ``<target>/lines``, so
+    loading them again doesn't double them.  ``target`` is a fresh folder by default.
+    """
+    target = target or new_work_dir(spark, "append_new_years")
+    lines, fact = _lines_with_year(spark, data_dir), table(spark, data_dir, "discharge_fact")
+    refused = warehouse.refused_years(lines, fact)
+    accepted = lines.where("discharge_year is not null") if force else warehouse.accept_new_years(lines, fact)
+    (refused.where("discharge_year is null") if force else refused).write.mode("overwrite").parquet(f"{target}/refused_years")
+    warehouse.overwrite_partitions(accepted, f"{target}/lines", "discharge_year")
+    return spark.read.schema("row_id long, discharge_year int").parquet(f"{target}/lines")
 
 
 APPEND_NEW_YEARS_SQL = f"""
@@ -125,7 +140,7 @@ GROUP BY 1
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run profile of the delivery: lines, lines per year and would-be dimension sizes."""
-    return warehouse.load_profile(distinct_lines(delivery(spark, data_dir)))
+    return warehouse.load_profile(distinct_lines(delivery(spark, data_dir), FACT_BUILD_FIELDS))
 
 
 LOAD_PROFILE_SQL = f"""
@@ -161,8 +176,7 @@ def delivery_year_append(spark: SparkSession, data_dir: str, force: bool = False
     """Load the delivery's new years into a stored copy of the star.
 
     The star is first copied to a fresh folder (fact partitioned by year).
-    Diagnosis and procedure members first seen in the delivery are appended to
-    their dimensions; fact rows are built by key lookup with ids above the
+    Members first seen in the delivery are appended to all six dimensions; fact rows are built by key lookup with ids above the
     largest stored fact id; lines of years already loaded are refused unless
     ``force``, which replaces those years' stored slices instead of duplicating
     them.  Returns the stored fact table afterwards.
@@ -175,18 +189,11 @@ def delivery_year_append(spark: SparkSession, data_dir: str, force: bool = False
         else:
             df.write.parquet(f"{work}/{name}")
     stored = {name: spark.read.parquet(f"{work}/{name}") for name in src}
-    lines = distinct_lines(delivery(spark, data_dir))
-    code_specs = {
-        "dim_diagnosis": ("CCSR_Diagnosis_Code", "CCSR_Diagnosis_Description", "ccsr_diagnosis_code",
-                          "ccsr_diagnosis_description", "diagnosis_id"),
-        "dim_procedure": ("CCSR_Procedure_Code", "CCSR_Procedure_Description", "ccsr_procedure_code",
-                          "ccsr_procedure_description", "procedure_id"),
-    }
-    for name, (code_f, desc_f, code_c, desc_c, id_c) in code_specs.items():
-        code = F.upper(utrim(code_f))
-        incoming = warehouse.extract_dim(lines, F.when((code != "") & (code != "NAN"), code), {desc_c: utrim(desc_f)}, code_c, id_c)
-        merged = warehouse.upsert_dim(stored[name], incoming, code_c, id_c)
-        warehouse.new_members(stored[name], merged, code_c).write.mode("append").parquet(f"{work}/{name}")
+    warehouse.warehouse_fields(distinct_lines(delivery(spark, data_dir))).write.parquet(f"{work}/lines")
+    lines = spark.read.parquet(f"{work}/lines")
+    for name, (keys, attrs, id_col) in warehouse.WAREHOUSE_DIMENSIONS.items():
+        new = warehouse.unseen_members(lines, stored[name], keys, attrs, id_col, "row_id")
+        new.write.mode("append").parquet(f"{work}/{name}")
     dims = {name: spark.read.parquet(f"{work}/{name}") for name in src if name != "discharge_fact"}
     fact_path = f"{work}/discharge_fact"
     top = stored["discharge_fact"].agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))

@@ -164,15 +164,13 @@ def pivot_wide(
 ) -> DataFrame:
     """A matrix: one row per ``row`` value, one column per ``col`` value; missing cells NULL.
 
-    Pass ``values`` when the column values are known; that spares Spark the
-    extra job that finds them.
+    Rows without a ``col`` value are in column ``Missing``.  ``values`` restricts
+    the columns to those named, and spares Spark the job that finds them.
     """
-    validate(model, [row, col], [metric], dict(filters or {}))
-    rows = joined_rows(model, [row, col], filters)
-    agg = METRICS[metric].build()
-    grouped = rows.groupBy(row)
+    cells = cube_query(model, [row, col], [metric], filters).withColumn(col, F.coalesce(F.col(col).cast("string"), F.lit("Missing")))
+    grouped = cells.groupBy(row)
     pivoted = grouped.pivot(col, list(values)) if values is not None else grouped.pivot(col)
-    return pivoted.agg(agg).orderBy(F.col(row).asc_nulls_first())
+    return pivoted.agg(F.max(metric)).orderBy(F.col(row).asc_nulls_first())
 
 
 def summary(model: StarModel, metrics: Sequence[str] | None = None, filters: Mapping[str, Any] | None = None) -> DataFrame:

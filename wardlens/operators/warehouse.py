@@ -4,9 +4,8 @@ lookup, the new-year guard, slice replacement and the star build.
 Dimension lookups are left joins of the (large) lines against one row per
 natural key of each (small) dimension; the dimension side is reduced to one
 row per key first, so a dirty dimension can never multiply fact rows.
-Surrogate ids of new dimension members come from a range-partitioned sort
-with per-partition offsets (``zipWithIndex``), never from a single-partition
-window.  Writes never read and overwrite the same path: a slice is staged
+Surrogate ids of new dimension members are given out per partition and written
+once, never by a single-partition window.  Writes never read and overwrite the same path: a slice is staged
 first, checked, then swapped in with dynamic partition overwrite.
 """
 
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 from wardlens.functions.parse import parse_decimal_money, parse_int_strict, parse_truncated_int
 from wardlens.functions.text import age_group_order, clean_text, normalize_gender
 from wardlens.operators.cleaning import dedup_survivor
+from wardlens.session import new_work_dir
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "errorifexists") -> DataFrame:
@@ -71,17 +71,17 @@ def replace_year_slice(
     )
 
 
-def surrogate_ids(df: DataFrame, order: Sequence[str], start: Column | int = 1, name: str = "id") -> DataFrame:
-    """Dense ids ``start, start+1, ...`` in ``order``: a range-partitioned sort, then
-    per-partition offsets.  ``start`` may be a one-row aggregate column (e.g. max id + 1)
-    passed as an int-valued Column of a one-row frame joined in beforehand."""
-    spark = df.sparkSession
-    ordered = df.orderBy(*order)
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    schema = T.StructType([*ordered.schema.fields, T.StructField("_idx", T.LongType(), False)])
-    out = spark.createDataFrame(indexed, schema)
+def surrogate_ids(df: DataFrame, start: Column | int = 1, name: str = "id") -> DataFrame:
+    """Distinct ids from ``start`` upwards, with gaps, in column ``name``.
+
+    The numbered rows are written once and read back, so an id never changes
+    when the result is used again or an executor is lost.
+    """
     base = start if isinstance(start, Column) else F.lit(start)
-    return out.withColumn(name, (base + F.col("_idx")).cast("long")).drop("_idx")
+    path = new_work_dir(df.sparkSession, "surrogate_ids")
+    out = df.withColumn(name, (base + F.monotonically_increasing_id()).cast("long"))
+    out.write.parquet(path)
+    return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def extract_dim(
@@ -93,12 +93,12 @@ def extract_dim(
     order: str = "row_id",
 ) -> DataFrame:
     """One row per natural code (NULL codes skipped); attributes from the line with the
-    smallest ``order`` carrying the code; ids 1.. in code order."""
+    smallest ``order`` carrying the code; ids are distinct and positive."""
     keyed = lines.select(code.alias(code_name), F.col(order).alias("_ord"), *[e.alias(k) for k, e in attrs.items()])
     keyed = keyed.where(F.col(code_name).isNotNull())
     first = keyed.groupBy(code_name).agg(F.min(F.struct("_ord", *attrs.keys())).alias("_first"))
     members = first.select(code_name, *[F.col(f"_first.{k}").alias(k) for k in attrs])
-    return surrogate_ids(members, [code_name], 1, id_name).select(id_name, code_name, *attrs.keys())
+    return surrogate_ids(members, 1, id_name).select(id_name, code_name, *attrs.keys())
 
 
 def upsert_dim(existing: DataFrame, incoming: DataFrame, code_name: str, id_name: str) -> DataFrame:
@@ -107,7 +107,7 @@ def upsert_dim(existing: DataFrame, incoming: DataFrame, code_name: str, id_name
     new = incoming.join(existing.select(code_name), code_name, "left_anti")
     top = existing.agg(F.coalesce(F.max(id_name), F.lit(0)).alias("_top"))
     new = new.drop(id_name).crossJoin(F.broadcast(top))
-    added = surrogate_ids(new, [code_name], F.col("_top") + 1, id_name).drop("_top")
+    added = surrogate_ids(new, F.col("_top") + 1, id_name).drop("_top")
     return existing.unionByName(added.select(*existing.columns))
 
 
@@ -122,31 +122,60 @@ def _one_per_key(dim: DataFrame, keys: Mapping[str, Column], id_col: str) -> Dat
     )
 
 
-def lookup(lines: DataFrame, dim: DataFrame, line_keys: Mapping[str, Column], dim_keys: Mapping[str, Column], id_col: str) -> DataFrame:
-    """Left lookup of ``id_col`` by natural key; no match (or a NULL key) gives NULL."""
+def lookup(lines: DataFrame, dim: DataFrame, line_keys: Mapping[str, Column], dim_keys: Mapping[str, Column], id_col: str,
+           null_safe: bool = False) -> DataFrame:
+    """Left lookup of ``id_col`` by natural key; no match gives NULL, and so does a NULL key unless ``null_safe``."""
     names = list(line_keys)
     ref = _one_per_key(dim, dict(zip(names, dim_keys.values())), id_col)
     prefixed = ref.select(*[F.col(n).alias(f"_lk_{n}") for n in names], F.col(id_col))
     keyed = lines.withColumns({f"_lv_{n}": e for n, e in line_keys.items()})
     cond = None
     for n in names:
-        c = keyed[f"_lv_{n}"] == prefixed[f"_lk_{n}"]
+        line, ref_key = keyed[f"_lv_{n}"], prefixed[f"_lk_{n}"]
+        c = line.eqNullSafe(ref_key) if null_safe else line == ref_key
         cond = c if cond is None else cond & c
     return keyed.join(prefixed, cond, "left").drop(*[f"_lv_{n}" for n in names], *[f"_lk_{n}" for n in names])
 
 
+def _caseless(keys: Sequence[str]) -> dict[str, Column]:
+    return {k: F.upper(F.col(k).cast("string")) for k in keys}
+
+
+def members(rows: DataFrame, keys: Sequence[str], attrs: Sequence[str], order: str) -> DataFrame:
+    """One row per natural key of ``rows`` whose first key column is not NULL.
+
+    Keys that differ only in upper and lower case are one member; NULL equals NULL
+    in the other key columns.  Attributes come from the row with the smallest ``order``.
+    """
+    match = {f"_m_{k}": e for k, e in _caseless(keys).items()}
+    found = rows.where(F.col(keys[0]).isNotNull()).withColumns(match).groupBy(*match).agg(
+        *[F.min(k).alias(k) for k in keys], F.min(F.struct(order, *attrs)).alias("_first"))
+    return found.select(*keys, *[F.col(f"_first.{a}").alias(a) for a in attrs])
+
+
+def member_ids(rows: DataFrame, dim: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """``rows`` with the id of their member of ``dim``, matched as ``members`` tells them apart."""
+    return lookup(rows, dim, _caseless(keys), _caseless(keys), id_col, null_safe=True)
+
+
+def unseen_members(rows: DataFrame, dim: DataFrame, keys: Sequence[str], attrs: Sequence[str], id_col: str, order: str) -> DataFrame:
+    """Members that ``rows`` name and ``dim`` lacks, with ids above the largest in ``dim`` and in its columns and types."""
+    new = member_ids(members(rows, keys, attrs, order), dim, keys, id_col).where(F.col(id_col).isNull()).drop(id_col)
+    top = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
+    numbered = surrogate_ids(new.crossJoin(F.broadcast(top)), F.col("_top") + 1, id_col)
+    return numbered.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in dim.schema])
+
+
 # Warehouse spelling of the age groups, youngest first.
 WAREHOUSE_AGE_GROUPS = ["0-17", "18-29", "30-49", "50-69", "70 or Older"]
 
 
-def lookup_keys(lines: DataFrame, dims: Mapping[str, DataFrame], with_patient_payment: bool = False) -> DataFrame:
+def lookup_keys(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Append dimension keys looked up from the natural codes of delivered lines.
 
     hospital by (operating certificate, facility id as text); diagnosis and
     procedure by upper-cased code; DRG as the smallest id with equal DRG code,
-    severity code and risk of mortality; optionally patient by the five
-    demographic attributes (age group in warehouse spelling, gender as M/F) and
-    payment by the three payer fields.  No match gives NULL; the line is kept.
+    severity code and risk of mortality.  No match gives NULL; the line is kept.
     """
     t = {c: clean_text(c) for c in ["Operating_Certificate_Number", "Permanent_Facility_Id", "CCSR_Diagnosis_Code",
                                     "CCSR_Procedure_Code", "APR_Risk_of_Mortality"]}
@@ -160,30 +189,47 @@ def lookup_keys(lines: DataFrame, dims: Mapping[str, DataFrame], with_patient_pa
                 {"code": F.col("ccsr_diagnosis_code")}, "diagnosis_id")
     df = lookup(df, dims["dim_procedure"], {"code": F.upper(t["CCSR_Procedure_Code"])},
                 {"code": F.col("ccsr_procedure_code")}, "procedure_id")
-    df = lookup(
+    return lookup(
         df, dims["dim_drg"],
         {"drg": parse_truncated_int("APR_DRG_Code"), "sev": parse_truncated_int("APR_Severity_of_Illness_Code"),
          "risk": t["APR_Risk_of_Mortality"]},
         {"drg": F.col("apr_drg_code"), "sev": F.col("apr_severity_code"), "risk": F.col("apr_risk_of_mortality")},
         "drg_id",
     )
-    if not with_patient_payment:
-        return df
+
+
+def warehouse_fields(lines: DataFrame) -> DataFrame:
+    """Delivered lines with the natural keys and attributes of all dimensions under their warehouse names.
+
+    A key that the warehouse never leaves empty gets an unknown member where the line names none:
+    ``Unknown`` for text, 0 for facility and DRG numbers.  Only the procedure may be missing.
+    """
+    def known(column: Column) -> Column:
+        return F.coalesce(column, F.lit("Unknown"))
+
     age = F.element_at(F.array(*[F.lit(a) for a in WAREHOUSE_AGE_GROUPS]), age_group_order("Age_Group"))
-    df = lookup(
-        df, dims["dim_patient"],
-        {"age": age, "gender": normalize_gender("Gender"), "race": clean_text("Race"), "eth": clean_text("Ethnicity"),
-         "zip": clean_text("Zip_Code_3digits")},
-        {"age": F.col("age_group"), "gender": F.col("gender"), "race": F.col("race"), "eth": F.col("ethnicity"),
-         "zip": F.col("zip_code_3digits")},
-        "patient_demo_id",
-    )
-    return lookup(
-        df, dims["dim_payment"],
-        {f"p{i}": F.coalesce(clean_text(f"Payment_Typology_{i}"), F.lit("")) for i in (1, 2, 3)},
-        {f"p{i}": F.coalesce(F.col(f"payment_typology_{i}"), F.lit("")) for i in (1, 2, 3)},
-        "payment_id",
-    )
+    return lines.withColumns({
+        "operating_certificate_number": known(clean_text("Operating_Certificate_Number")),
+        "permanent_facility_id": F.coalesce(parse_truncated_int("Permanent_Facility_Id"), F.lit(0)),
+        "facility_name": known(clean_text("Facility_Name")),
+        "hospital_service_area": clean_text("Hospital_Service_Area"),
+        "hospital_county": clean_text("Hospital_County"),
+        "age_group": known(age), "gender": F.coalesce(normalize_gender("Gender"), F.lit("U")),
+        "race": clean_text("Race"), "ethnicity": clean_text("Ethnicity"), "zip_code_3digits": clean_text("Zip_Code_3digits"),
+        "ccsr_diagnosis_code": F.upper(known(clean_text("CCSR_Diagnosis_Code"))),
+        "ccsr_diagnosis_description": clean_text("CCSR_Diagnosis_Description"),
+        "ccsr_procedure_code": F.upper(clean_text("CCSR_Procedure_Code")),
+        "ccsr_procedure_description": clean_text("CCSR_Procedure_Description"),
+        "apr_drg_code": F.coalesce(parse_truncated_int("APR_DRG_Code"), F.lit(0)),
+        "apr_drg_description": clean_text("APR_DRG_Description"),
+        "apr_mdc_code": parse_truncated_int("APR_MDC_Code"), "apr_mdc_description": clean_text("APR_MDC_Description"),
+        "apr_severity_code": parse_truncated_int("APR_Severity_of_Illness_Code"),
+        "apr_severity_description": clean_text("APR_Severity_of_Illness_Description"),
+        "apr_risk_of_mortality": clean_text("APR_Risk_of_Mortality"),
+        "apr_medical_surgical_description": clean_text("APR_Medical_Surgical_Description"),
+        "payment_typology_1": known(clean_text("Payment_Typology_1")),
+        "payment_typology_2": clean_text("Payment_Typology_2"), "payment_typology_3": clean_text("Payment_Typology_3"),
+    })
 
 
 def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
@@ -198,10 +244,12 @@ def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def full_fact_rows(lines: DataFrame, dims: Mapping[str, DataFrame], fact_id: Column) -> DataFrame:
-    """Delivered lines -> complete fact rows in the warehouse layout: all six keys, every
+    """Lines with ``warehouse_fields`` -> complete fact rows in the warehouse layout: all six keys, every
     measure parsed (negative stay to 0), the delivery batch and receipt time as load marks."""
+    for name, (keys, _, id_col) in WAREHOUSE_DIMENSIONS.items():
+        lines = member_ids(lines, dims[name], keys, id_col)
     stay = parse_truncated_int("Length_of_Stay").cast("double")
-    return lookup_keys(lines, dims, with_patient_payment=True).select(
+    return lines.select(
         fact_id.alias("fact_id"), "hospital_id", "patient_demo_id", "diagnosis_id", "procedure_id", "drg_id",
         "payment_id", parse_int_strict("Discharge_Year").alias("discharge_year"),
         clean_text("Type_of_Admission").alias("type_of_admission"),
@@ -276,6 +324,12 @@ STAR_DIMENSIONS = {
                  "apr_medical_surgical_description"], "drg_id"),
     "dim_payment": (["payment_typology_1", "payment_typology_2", "payment_typology_3"], [], "payment_id"),
 }
+# The same for the stored warehouse, whose DRG columns have shorter names.
+WAREHOUSE_DIMENSIONS = STAR_DIMENSIONS | {
+    "dim_drg": (["apr_drg_code", "apr_severity_code", "apr_risk_of_mortality"],
+                ["apr_drg_description", "apr_mdc_code", "apr_mdc_description", "apr_severity_description",
+                 "apr_medical_surgical_description"], "drg_id"),
+}
 FACT_MEASURES = ["discharge_year", "type_of_admission", "patient_disposition", "emergency_department_indicator",
                  "length_of_stay", "total_charges", "total_costs", "birth_weight"]
 
@@ -283,20 +337,16 @@ FACT_MEASURES = ["discharge_year", "type_of_admission", "patient_disposition", "
 def build_star(flat: DataFrame, order: str = "row_id") -> dict[str, DataFrame]:
     """Six dimensions and the fact from a cleaned flat table carrying a unique ``order`` column.
 
-    Each dimension holds one row per natural key (NULL keys skipped, attributes
-    from the first line by ``order``) with dense surrogate ids; the fact keeps
-    ``order`` as its ``fact_id`` and looks up every key by a left join, so a
-    line with a NULL natural key keeps a NULL foreign key.
+    Each dimension holds one row per natural key (see ``members``) and is stored before the fact
+    looks its ids up; the fact keeps ``order`` as its ``fact_id``.  Age groups and genders are
+    brought to the warehouse's spelling.  Only a line without a natural key has no foreign key.
     """
+    age = F.element_at(F.array(*[F.lit(a) for a in WAREHOUSE_AGE_GROUPS]), age_group_order("age_group"))
+    fact = flat = flat.withColumns({"gender": normalize_gender("gender"), "age_group": F.coalesce(age, F.col("age_group"))})
     out: dict[str, DataFrame] = {}
-    fact = flat
     for name, (keys, attrs, id_col) in STAR_DIMENSIONS.items():
-        keyed = flat.where(F.col(keys[0]).isNotNull())
-        first = keyed.groupBy(*keys).agg(F.min(F.struct(order, *attrs)).alias("_first"))
-        members = first.select(*keys, *[F.col(f"_first.{a}").alias(a) for a in attrs])
-        dim = surrogate_ids(members, keys, 1, id_col).select(id_col, *keys, *attrs)
-        out[name] = dim
-        fact = lookup(fact, dim, {k: F.col(k) for k in keys}, {k: F.col(k) for k in keys}, id_col)
+        out[name] = surrogate_ids(members(flat, keys, attrs, order), 1, id_col).select(id_col, *keys, *attrs)
+        fact = member_ids(fact, out[name], keys, id_col)
     out["discharge_fact"] = fact.select(
         F.col(order).alias("fact_id"), *[spec[2] for spec in STAR_DIMENSIONS.values()], *FACT_MEASURES
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -74,11 +75,15 @@ def read_delivery_csv_by_header(spark: SparkSession, path: str, multi_line: bool
     return rename_headers(raw)
 
 
-def distinct_lines(delivery: DataFrame) -> DataFrame:
+def distinct_lines(delivery: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per row_id: a resent line (same row_id, identical content) counts once.
 
+    Name the ``columns`` needed besides row_id, so that only those are read and shuffled.
+
     Lines sharing a row_id are identical copies, so a full-row ``distinct`` gives
     one row per row_id; it plans as a hash aggregate (``dropDuplicates`` on the id
     would carry 36 text columns through ``first`` in a sort-based aggregate).
     """
+    if columns is not None:
+        delivery = delivery.select("row_id", *dict.fromkeys(columns))
     return delivery.distinct()
