@@ -11,7 +11,7 @@ import duckdb
 
 STAR_TABLES = [
     "discharge_fact", "dim_hospital", "dim_patient", "dim_diagnosis", "dim_procedure", "dim_drg", "dim_payment",
-    "discharge_delivery",
+    "discharge_delivery", "discharge_time",
 ]
 
 

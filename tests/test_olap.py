@@ -13,6 +13,7 @@ CASES = [
     ("drill_path", ["hospital_service_area"]),
     ("time_rollup_growth", ["discharge_year"]),
     ("trend_yoy", ["discharge_year"]),
+    ("trend_monthly", ["year", "month"]),
     ("trend_year_range", ["discharge_year"]),
     ("pivot_long", ["apr_severity_description", "type_of_admission"]),
     ("summary", None),

@@ -8,6 +8,7 @@ JOBS = [
     ("quality_nulls", ["column"]),
     ("quality_domains", ["rule"]),
     ("quality_ranges", ["rule"]),
+    ("quality_delivery_ranges", ["rule"]),
     ("quality_duplicate_groups", None),
     ("quality_required", ["field"]),
     ("field_profile", ["field"]),

@@ -277,3 +277,23 @@ SELECT period, rows, batches, total_charges,
     AS growth_total_charges
 FROM m WINDOW w AS (ORDER BY period)
 """
+
+
+def trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discharges and charges per calendar month; those without a known time share a row without year and month."""
+    fact = table(spark, data_dir, "discharge_fact").select("fact_id", "total_charges")
+    times = table(spark, data_dir, "discharge_time").select("fact_id", "discharged_at")
+    total = F.sum("total_charges")
+    return (
+        fact.join(times, "fact_id", "left")
+        .groupBy(F.year("discharged_at").alias("year"), F.month("discharged_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("cases"), total.alias("total_charges"),
+             (total.cast("double") / F.nullif(F.count("total_charges"), F.lit(0))).alias("avg_charges"))
+    )
+
+
+TREND_MONTHLY_SQL = """
+SELECT year(discharged_at)::INTEGER AS year, month(discharged_at)::INTEGER AS month, count(*)::BIGINT AS cases,
+       sum(total_charges) AS total_charges, avg(total_charges)::DOUBLE AS avg_charges
+FROM discharge_fact LEFT JOIN discharge_time USING (fact_id) GROUP BY 1, 2
+"""

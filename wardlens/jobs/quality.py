@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wardlens.jobs.cleaning import FACT_COLUMNS, FACT_CONTENT
 from wardlens.jobs.common import delivery, table, tables
-from wardlens.jobs.sqltext import DISTINCT_LINES, FIELDS, missing, trim
+from wardlens.jobs.sqltext import DISTINCT_LINES, FIELDS, missing, money, trim, trunc_int
 from wardlens.operators import quality
+from wardlens.operators.cleaning import MEDIAN_FIELDS, parse_ints, parse_money
 from wardlens.sources.delivery import distinct_lines
 from wardlens.sources.tables import DIMENSION_TABLES
 
@@ -95,6 +96,23 @@ QUALITY_RANGES_SQL = " UNION ALL ".join(
     for r, c in _RANGE_SQL.items()
 )
 
+
+
+def quality_delivery_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines whose numbers fall outside plausible ranges, per rule, before anything is loaded."""
+    lines = distinct_lines(delivery(spark, data_dir), MEDIAN_FIELDS)
+    parsed = parse_money(parse_ints(lines, ["Length_of_Stay", "Birth_Weight"]), ["Total_Charges", "Total_Costs"], strip="$,¥")
+    return quality.rule_report(parsed, range_rules())
+
+
+QUALITY_DELIVERY_RANGES_SQL = f"""
+WITH l AS (SELECT {trunc_int('Length_of_Stay')} AS length_of_stay, {trunc_int('Birth_Weight')} AS birth_weight,
+                  {money('Total_Charges', '$,¥')} AS total_charges, {money('Total_Costs', '$,¥')} AS total_costs FROM {DISTINCT_LINES})
+""" + " UNION ALL ".join(
+    f"SELECT '{r}' AS rule, count(*) FILTER (WHERE {c})::BIGINT AS violations, count(*) FILTER (WHERE {c}) = 0 AS passed FROM l"
+    for r, c in _RANGE_SQL.items()
+)
+
 # Business key of a delivered line.
 DELIVERY_BUSINESS_KEY = ["Permanent_Facility_Id", "Age_Group", "Gender", "Race", "Ethnicity", "Zip_Code_3digits",
                          "CCSR_Diagnosis_Code", "APR_DRG_Code", "Length_of_Stay", "Total_Charges", "Total_Costs"]
