@@ -17,6 +17,7 @@ JOBS = [
     ("strict_reject", ["row_id"]),
     ("reject_counts", ["reason"]),
     ("delivery_clean_load", None),
+    ("delivery_strict_load", ["row_id"]),
     ("cleaning_report", None),
     ("year_slice_dedup", ["fact_id"]),
 ]

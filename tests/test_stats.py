@@ -14,6 +14,8 @@ JOBS = [
     ("correlation_matrix", ["x", "y"], 1e-7),
     ("correlation_spearman", ["x", "y"], 1e-7),
     ("correlation_top", ["rank"], 1e-7),
+    ("correlation_pairs_top", ["rank"], 1e-7),
+    ("statistics_summary", ["measure"], 1e-9),
     ("linear_trend", None, 1e-7),
     ("moving_average", ["discharge_year"], 1e-9),
     ("exp_smoothing", ["discharge_year"], 1e-9),

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, check_job, duck_rows, spark_rows
 from wardlens.functions.parse import parse_int_strict
 from wardlens.jobs import warehouse as jobs
-from wardlens.operators.warehouse import FACT_MEASURES, STAR_DIMENSIONS, build_star
+from wardlens.operators.warehouse import FACT_MEASURES, STAR_DIMENSIONS, WAREHOUSE_DIMENSIONS, build_star
 from wardlens.sources.delivery import distinct_lines
 
 JOBS = [("fact_build", ["row_id"]), ("append_new_years", ["row_id"]), ("load_profile", ["item"]),
@@ -96,3 +96,11 @@ def test_refused_years_are_reported_and_forced_ones_replaced(spark, small_dir, t
     more = refused.where("discharge_year is not null").agg(F.sum("lines")).first()[0]
     for _ in range(2):
         assert jobs.append_new_years(spark, small_dir, force=True, target=target).count() == accepted + more
+
+
+def test_new_members_are_found_once(spark, data_dir, tmp_path):
+    for name in WAREHOUSE_DIMENSIONS:
+        spark.read.parquet(f"{data_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    found = spark_rows(jobs.delivery_new_members(spark, data_dir, str(tmp_path)))
+    assert_same(found, duck_rows(data_dir, jobs.DELIVERY_NEW_MEMBERS_SQL), ["dimension", "member"])
+    assert spark_rows(jobs.delivery_new_members(spark, data_dir, str(tmp_path))) == []

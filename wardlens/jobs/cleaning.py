@@ -221,7 +221,7 @@ def delivery_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*CLEAN_COLUMNS)
 
 
-def _clean_sql() -> str:
+def _repaired_sql(source: str, ids: str = "") -> str:
     parsed = []
     for c in FIELDS:
         if c in cleaning.MONEY_FIELDS:
@@ -233,7 +233,7 @@ def _clean_sql() -> str:
             parsed.append(f"{e} AS {c}")
         else:
             parsed.append(f"{clean(c)} AS {c}")
-    kept = "SELECT " + ", ".join(parsed) + " FROM discharge_delivery"
+    kept = f"SELECT {ids}{', '.join(parsed)} FROM {source}"
     med = ("SELECT coalesce(round(median(Length_of_Stay::DOUBLE)), 0)::INTEGER AS m_los, "
            "coalesce(round(median(Birth_Weight::DOUBLE)), 0)::INTEGER AS m_bw, "
            "coalesce(round(median(Total_Costs::DOUBLE), 2), 0)::DECIMAL(12,2) AS m_cost FROM k")
@@ -250,10 +250,39 @@ def _clean_sql() -> str:
         else:
             outs.append(f"{c} AS {c.lower()}")
     return (f"WITH p AS ({kept}), k AS (SELECT * FROM p WHERE Total_Charges > 0), m AS ({med}) "
-            f"SELECT DISTINCT {', '.join(outs)} FROM k, m")
+            f"SELECT {ids}{', '.join(outs)} FROM k, m")
 
 
-DELIVERY_CLEAN_LOAD_SQL = _clean_sql()
+DELIVERY_CLEAN_LOAD_SQL = f"SELECT DISTINCT * FROM ({_repaired_sql('discharge_delivery')})"
+
+# Lines equal in these fields tell of the same discharge.
+STRICT_KEY = ["permanent_facility_id", "age_group", "gender", "race", "ethnicity", "zip_code_3digits", "ccsr_diagnosis_code", "apr_drg_code",
+              "length_of_stay", "total_charges", "total_costs"]
+
+
+def delivery_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strictly validated delivery as a typed table with one line per discharge, written partitioned by discharge year.
+
+    Beside it lie the rejected lines with their reasons, and a ledger of all lines removed: per
+    reject reason, without charges above 0, and as repeats.  Returns the stored table.
+    """
+    work = new_work_dir(spark, "delivery_strict_load")
+    kept, rejected = cleaning.split_rejects(_rejects(spark, data_dir), f"{work}/lines")
+    repaired = cleaning.repair_delivery(kept, keep_id="row_id", staging=f"{work}/parsed")
+    stored = write_partitioned(cleaning.dedup_survivor(repaired, STRICT_KEY, ["row_id"]), f"{work}/discharges", "discharge_year")
+    ledger = (
+        cleaning.reject_counts(rejected).where("reason <> 'kept'")
+        .unionByName(cleaning.removed_lines(kept, repaired, "charges_not_positive"))
+        .unionByName(cleaning.removed_lines(repaired, stored, "repeat"))
+    )
+    ledger.write.parquet(f"{work}/ledger")
+    return stored.select("row_id", *CLEAN_COLUMNS)
+
+
+DELIVERY_STRICT_LOAD_SQL = f"""
+SELECT * FROM ({_repaired_sql(f"(SELECT * FROM {DISTINCT_LINES} WHERE ({_REASON_SQL}) IS NULL)", "row_id, ")})
+QUALIFY row_number() OVER (PARTITION BY {", ".join(STRICT_KEY)} ORDER BY row_id) = 1
+"""
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

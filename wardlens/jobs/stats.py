@@ -164,6 +164,35 @@ FROM r ORDER BY rank LIMIT 3
 """
 
 
+CORRELATED = ["total_charges", "length_of_stay", "total_costs", "birth_weight", "discharge_year", "apr_severity_code"]
+
+
+def correlation_pairs_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five pairs of numeric discharge attributes, severity included, that move most closely together."""
+    severity = table(spark, data_dir, "dim_drg").select("drg_id", "apr_severity_code")
+    return stats.correlation_pairs_top(_fact(spark, data_dir).join(severity, "drg_id", "left"), CORRELATED, 5)
+
+
+CORRELATION_PAIRS_TOP_SQL = f"""
+WITH f AS (SELECT f.*, d.apr_severity_code FROM discharge_fact f LEFT JOIN dim_drg d USING (drg_id)),
+r AS ({" UNION ALL ".join(_pearson_sql(a, b).replace("FROM discharge_fact", "FROM f") for a, b in stats.ordered_pairs(CORRELATED))})
+SELECT (row_number() OVER (ORDER BY abs(r) DESC, x, y))::INTEGER AS rank, x, y, r FROM r WHERE r IS NOT NULL ORDER BY rank LIMIT 5
+"""
+
+
+def statistics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges and stays of patients aged 70 or older: mean, median, total, spread and extremes."""
+    rows = joined_rows(star(spark, data_dir), ["age_group"], {"age_group": "70 or Older"})
+    return stats.summarise_measures(rows, ["total_charges", "length_of_stay"])
+
+
+STATISTICS_SUMMARY_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS measure, count({c})::BIGINT AS n, avg({c}::DOUBLE) AS mean, median({c}::DOUBLE) AS median, sum({c}::DOUBLE) AS total,
+  stddev_samp({c}::DOUBLE) AS std, min({c}::DOUBLE) AS minimum, max({c}::DOUBLE) AS maximum
+FROM discharge_fact JOIN dim_patient USING (patient_demo_id) WHERE age_group = '70 or Older'
+""" for c in ["total_charges", "length_of_stay"])
+
+
 def _yearly(spark: SparkSession, data_dir: str, metrics) -> DataFrame:
     return cube_query(star(spark, data_dir), ["discharge_year"], metrics, sort="discharge_year", order="asc")
 

@@ -12,9 +12,9 @@ from wardlens.jobs.cleaning import FACT_COLUMNS
 from wardlens.jobs.common import delivery, table, tables
 from wardlens.jobs.sqltext import DISTINCT_LINES, clean, money, strict_int, trim, trunc_int
 from wardlens.operators import warehouse
-from wardlens.operators.cleaning import clean_delivery
+from wardlens.operators.cleaning import INT_FIELDS, UNKNOWN_FIELDS, clean_delivery
 from wardlens.session import new_work_dir
-from wardlens.sources.delivery import distinct_lines
+from wardlens.sources.delivery import DELIVERY_FIELDS, distinct_lines
 
 
 def _diagnosis_code():
@@ -156,6 +156,52 @@ UNION ALL SELECT CASE WHEN y IS NULL THEN 'year:none' ELSE 'year:' || y END, cou
 """
 
 
+def delivery_new_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Facilities, patient groups, diagnoses, procedures, DRGs and payers that the delivery names and the star lacks.
+
+    They are appended to the dimensions stored under ``target``, by default a fresh copy of the star's;
+    stored members stay as they are, and a second run on the same ``target`` finds none.
+    """
+    names = list(warehouse.WAREHOUSE_DIMENSIONS)
+    if target is None:
+        target = new_work_dir(spark, "delivery_new_members")
+        for name in names:
+            table(spark, data_dir, name).write.parquet(f"{target}/{name}.parquet")
+    dims = {name: table(spark, target, name) for name in names}
+    path = f"{new_work_dir(spark, 'new_members')}/found"
+    warehouse.missing_members(distinct_lines(delivery(spark, data_dir)), dims).write.parquet(path)
+    missing = spark.read.parquet(path)
+    for name, dim in dims.items():
+        warehouse.member_rows(missing, name, dim).write.mode("append").parquet(f"{target}/{name}.parquet")
+    return missing.select(F.replace("dimension", F.lit("dim_"), F.lit("")).alias("dimension"), "member", "lines")
+
+
+def _member_sql(dim: str) -> str:
+    keys = warehouse.WAREHOUSE_DIMENSIONS[dim][0]
+
+    def alike(key: str, value: str) -> str:
+        text = f"upper({value})"
+        if key == "gender":
+            return f"CASE {text} WHEN 'MALE' THEN 'M' WHEN 'FEMALE' THEN 'F' ELSE {text} END"
+        if key == "age_group":
+            return f"CASE WHEN {text} IN ('0 TO 17', '18 TO 29', '30 TO 49', '50 TO 69') THEN replace({text}, ' TO ', '-') ELSE {text} END"
+        return text
+
+    def delivered(key: str) -> str:
+        field = next(f for f in DELIVERY_FIELDS if f.lower() == warehouse.DELIVERED_NAMES.get(key, key))
+        value = f"({trunc_int(field)})::VARCHAR" if field in INT_FIELDS else clean(field)
+        return alike(key, f"coalesce({value}, 'Unknown')" if field in UNKNOWN_FIELDS else value)
+
+    stored = ", ".join(alike(k, trim(f"{k}::VARCHAR")) for k in keys)
+    named = f"WHERE {clean('CCSR_Procedure_Code')} IS NOT NULL" if dim == "dim_procedure" else ""
+    return f"""SELECT '{dim[4:]}' AS dimension, member, count(*)::BIGINT AS lines
+FROM (SELECT [{", ".join(map(delivered, keys))}] AS member FROM {DISTINCT_LINES} {named}) l
+WHERE NOT EXISTS (SELECT 1 FROM (SELECT [{stored}] AS known FROM {dim}) WHERE known IS NOT DISTINCT FROM member) GROUP BY member"""
+
+
+DELIVERY_NEW_MEMBERS_SQL = " UNION ALL ".join(map(_member_sql, warehouse.WAREHOUSE_DIMENSIONS))
+
+
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-table star built from the cleaned delivery and written under a fresh folder;
     returns the written fact table (one row per cleaned discharge, keys into six dimensions)."""

@@ -167,42 +167,57 @@ def reject_counts(df_with_reason: DataFrame, reason: str = "reject_reason") -> D
     return labels.join(F.broadcast(counts), "reason", "left").select("reason", F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
-def clean_delivery(
+def typed_delivery(delivery: DataFrame, fields: Sequence[str] = DELIVERY_FIELDS, keep_id: str | None = None) -> DataFrame:
+    """Delivered lines with trimmed texts, missing-value tokens as NULL, and money and integers parsed; no line drops out."""
+    df = clean_texts(delivery.select(*fields, *([keep_id] if keep_id else [])), fields)
+    money, ints = ([c for c in wanted if c in fields] for wanted in (MONEY_FIELDS, INT_FIELDS))
+    df = _replace(df, {c: F.regexp_replace(c, "[$,]", "") for c in money})
+    df = _replace(df, {c: F.when(F.col(c).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.col(c).try_cast("decimal(12,2)")) for c in money})
+    df = _replace(df, {c: F.regexp_replace(c, ",", "") for c in ints})
+    return _replace(df, {c: parse_truncated_int(c) for c in ints})
+
+
+def repair_delivery(
     delivery: DataFrame,
     fields: Sequence[str] = DELIVERY_FIELDS,
     keep_id: str | None = None,
     staging: str | None = None,
 ) -> DataFrame:
-    """The full clean of delivered lines into a typed discharge table.
+    """Delivered lines with charges above 0, typed, repaired and without gaps; repeats stay.
 
     Trim and null tokens -> money and integers parsed -> negative stay to 0 ->
     lines without charges above 0 dropped -> stay, birth weight and costs
     imputed with their medians over the kept lines -> missing categories
-    'Unknown' -> one row per distinct combination of all fields, named in
-    lower case.  With ``keep_id`` each row also carries the smallest such id
-    of the lines that gave it.
+    'Unknown'.  Fields are named in lower case.
 
     The parsed, kept lines are stored once before the medians are taken (three
     passes read them): as Parquet under ``staging`` when given, else as a
     checkpoint in the session's checkpoint folder.
     """
-    df = clean_texts(delivery.select(*fields, *([keep_id] if keep_id else [])), fields)
-    df = _replace(df, {c: F.regexp_replace(c, "[$,]", "") for c in MONEY_FIELDS})
-    df = _replace(df, {c: F.when(F.col(c).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), F.col(c).try_cast("decimal(12,2)"))
-                       for c in MONEY_FIELDS})
-    df = _replace(df, {c: F.regexp_replace(c, ",", "") for c in INT_FIELDS})
-    df = _replace(df, {c: parse_truncated_int(c) for c in INT_FIELDS})
-    df = fix_negative(df, ["Length_of_Stay"])
+    df = fix_negative(typed_delivery(delivery, fields, keep_id), ["Length_of_Stay"])
     df = df.where(F.col("Total_Charges") > 0)
     if staging:
         df.write.parquet(staging)
-        df = df.sparkSession.read.parquet(staging)
+        df = df.sparkSession.read.schema(df.schema).parquet(staging)
     else:
         checkpoint_root(df.sparkSession)
         df = df.checkpoint()
     df = impute_median(df, ["Length_of_Stay", "Birth_Weight", "Total_Costs"])
     df = impute_unknown(df, UNKNOWN_FIELDS)
-    df = df.select(*[F.col(c).alias(c.lower()) for c in fields], *([keep_id] if keep_id else []))
+    return df.select(*[F.col(c).alias(c.lower()) for c in fields], *([keep_id] if keep_id else []))
+
+
+def clean_delivery(
+    delivery: DataFrame,
+    fields: Sequence[str] = DELIVERY_FIELDS,
+    keep_id: str | None = None,
+    staging: str | None = None,
+) -> DataFrame:
+    """The full clean of delivered lines: ``repair_delivery``, then one row per distinct combination of all fields.
+
+    With ``keep_id`` each row also carries the smallest such id of the lines that gave it.
+    """
+    df = repair_delivery(delivery, fields, keep_id, staging)
     if keep_id:
         return df.groupBy(*[c.lower() for c in fields]).agg(F.min(keep_id).alias(keep_id))
     return df.distinct()
@@ -232,3 +247,9 @@ def retention_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
         (F.col("lines_in") - F.col("rows_out")).alias("removed"),
         F.round(F.try_divide(F.col("rows_out") * F.lit(100.0), F.col("lines_in")), 2).alias("pct_kept"),
     )
+
+
+def removed_lines(before: DataFrame, after: DataFrame, reason: str) -> DataFrame:
+    """One ledger row: how many lines a step removed, and why."""
+    counts = before.agg(F.count(F.lit(1)).alias("b")).crossJoin(after.agg(F.count(F.lit(1)).alias("a")))
+    return counts.select(F.lit(reason).alias("reason"), (F.col("b") - F.col("a")).alias("lines"))

@@ -60,6 +60,20 @@ def group_summary(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     return joined.select(*by, "n", "mean", "std", "minimum", "median", "maximum")
 
 
+def summarise_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per measure: n, mean, exact median, total, sample std, minimum and maximum of its non-NULL values as double.
+
+    A measure without values has n = 0 and NULL elsewhere.
+    """
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("x")) for c in columns])).alias("m")).select("m.*")
+    values = values.where("x is not null")
+    totals = values.groupBy("measure").agg(F.sum("x").alias("total"))
+    found = group_summary(values, ["measure"], "x").join(totals, "measure")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "measure string")
+    return names.join(found, "measure", "left").select(
+        "measure", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "median", "total", "std", "minimum", "maximum")
+
+
 def frequency_table(df: DataFrame, column: str, n: int = 20, places: int = 2) -> DataFrame:
     """The ``n`` most frequent values (NULL is a value) with count and share of all rows."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
@@ -207,6 +221,13 @@ def correlation_top(df: DataFrame, target: str, candidates: Sequence[str], n: in
     return r.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select("rank", "column", "r")
 
 
+def correlation_pairs_top(df: DataFrame, columns: Sequence[str], n: int = 5) -> DataFrame:
+    """The ``n`` pairs of columns with the largest |Pearson r|; pairs without one are left out, ties go by name."""
+    r = pearson_pairs(df, ordered_pairs(columns)).where("r is not null")
+    w = Window.orderBy(F.abs("r").desc(), "x", "y")
+    return r.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select("rank", "x", "y", "r")
+
+
 def linear_trend(points: DataFrame, x: str, y: str) -> DataFrame:
     """Least-squares line through (x, y) points with r2 and the prediction for max(x) + 1."""
     xd, yd = F.col(x).cast("double"), F.col(y).cast("double")

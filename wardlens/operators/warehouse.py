@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlens.functions.parse import parse_decimal_money, parse_int_strict, parse_truncated_int
-from wardlens.functions.text import age_group_order, clean_text, normalize_gender
-from wardlens.operators.cleaning import dedup_survivor
+from wardlens.functions.text import age_group_order, clean_text, normalize_gender, utrim
+from wardlens.operators.cleaning import dedup_survivor, impute_unknown, typed_delivery
 from wardlens.session import new_work_dir
 
 
@@ -351,3 +351,53 @@ def build_star(flat: DataFrame, order: str = "row_id") -> dict[str, DataFrame]:
         F.col(order).alias("fact_id"), *[spec[2] for spec in STAR_DIMENSIONS.values()], *FACT_MEASURES
     )
     return out
+
+
+def _alike(name: str, value: Column) -> Column:
+    """A part of a natural key as it is compared: trimmed text in upper case, genders and age groups in the warehouse's spelling."""
+    text = F.upper(utrim(value.cast("string")))
+    if name == "gender":
+        return F.when(text == "MALE", F.lit("M")).when(text == "FEMALE", F.lit("F")).otherwise(text)
+    if name == "age_group":
+        return F.when(text.isin("0 TO 17", "18 TO 29", "30 TO 49", "50 TO 69"), F.replace(text, F.lit(" TO "), F.lit("-"))).otherwise(text)
+    return text
+
+
+# Warehouse columns whose delivered field has a longer name.
+DELIVERED_NAMES = {"apr_severity_code": "apr_severity_of_illness_code", "apr_severity_description": "apr_severity_of_illness_description"}
+
+
+def missing_members(delivery: DataFrame, dims: Mapping[str, DataFrame], order: str = "row_id") -> DataFrame:
+    """Members that delivered lines name and the dimensions lack: ``(dimension, member, lines, first)``.
+
+    ``member`` has the key's parts as they are compared (see ``_alike``; NULL equals NULL) and ``first``
+    the parts and attributes of the line with the smallest ``order``.  Only a NULL procedure is no member.
+    Lines are read once for all dimensions and counted per member before the shuffle.
+    """
+    lines = impute_unknown(typed_delivery(delivery, keep_id=order))
+    named, known = [], None
+    for table, (keys, attrs, _) in WAREHOUSE_DIMENSIONS.items():
+        def field(c: str) -> Column:
+            return F.col(DELIVERED_NAMES.get(c, c))
+
+        member = F.array(*[_alike(k, field(k)) for k in keys])
+        values = F.array(*[field(c).cast("string") for c in [*keys, *attrs]])
+        entry = F.struct(F.lit(table).alias("dimension"), member.alias("member"), values.alias("values"))
+        named.append(F.when(field(keys[0]).isNotNull(), entry) if table == "dim_procedure" else entry)
+        stored = dims[table].select(F.lit(table).alias("dimension"), F.array(*[_alike(k, F.col(k)) for k in keys]).alias("member"))
+        known = stored if known is None else known.unionByName(stored)
+    found = lines.select(order, F.explode(F.array_compact(F.array(*named))).alias("m")).groupBy("m.dimension", "m.member").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(F.struct(order, "m.values")).alias("first"))
+    return found.join(known, ["dimension", "member"], "left_anti").select("dimension", "member", "lines", F.col("first.values").alias("first"))
+
+
+def member_rows(missing: DataFrame, table: str, dim: DataFrame) -> DataFrame:
+    """The ``missing`` members of one dimension as new rows of ``dim``, with ids above its largest."""
+    keys, attrs, id_col = WAREHOUSE_DIMENSIONS[table]
+    values = {c: F.col("first")[i] for i, c in enumerate([*keys, *attrs])}
+    if table == "dim_patient":
+        values |= {"gender": normalize_gender(values["gender"]), "age_group": F.regexp_replace(values["age_group"], r"(?i)^(\d+) to (\d+)$", "$1-$2")}
+    top = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
+    rows = missing.where(F.col("dimension") == table).select(*[v.alias(c) for c, v in values.items()]).crossJoin(F.broadcast(top))
+    numbered = surrogate_ids(rows, F.col("_top") + 1, id_col)
+    return numbered.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in dim.schema])
