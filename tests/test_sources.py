@@ -1,19 +1,19 @@
+import csv
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import spark_rows
 from wardlens.functions import parse_decimal_money, parse_truncated_int, utrim
 from wardlens.operators import cleaning
-from wardlens.sources.delivery import DELIVERY_FIELDS, read_delivery_csv, read_delivery_csv_by_header
+from wardlens.sources.delivery import DELIVERY_FIELDS, load_delivery_csv, read_delivery_csv, read_delivery_csv_by_header
 
 
 def test_csv_round_trip_with_bom_and_spaced_headers(spark, small_dir, tmp_path):
     lines = spark.read.parquet(os.path.join(small_dir, "discharge_delivery.parquet")).select(*DELIVERY_FIELDS)
     rows = lines.limit(300).collect()
     path = tmp_path / "upload.csv"
-    import csv
-
     with open(path, "w", encoding="utf-8-sig", newline="") as fh:
         w = csv.writer(fh)
         w.writerow([{"Zip_Code_3digits": "Zip Code - 3 digits"}.get(f, f.replace("_", " ")) for f in DELIVERY_FIELDS])
@@ -64,3 +64,27 @@ def test_impute_median_over_made_up_column(spark):
     assert got == {1: 3, 2: 3, 3: 1, 4: 4, 5: 3, 6: 2}  # median of 1,2,3,4 is 2.5, rounded half up to 3
     empty = spark.createDataFrame([(1, None)], "id int, x int")
     assert cleaning.impute_median(empty, ["x"]).first().x == 0
+
+
+def _write_csv(folder, header, rows):
+    folder.mkdir(parents=True)
+    with open(folder / "part.csv", "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([header, *rows])
+
+
+def test_csv_files_keep_every_value_whatever_their_column_order(spark, tmp_path):
+    # Made-up values with everything that quoting has to protect.
+    values = ["a\r\nb", "a\nb", " x ", "\\", 'q"q', '\\"', ",", "nan", "N/A", "\u2028\xa0", "é", "#c", "\t", "'", '""', ""]
+    row = [values[i % len(values)] for i in range(len(DELIVERY_FIELDS))]
+    header = [{"Zip_Code_3digits": "Zip Code - 3 digits"}.get(f, f.replace("_", " ")) for f in DELIVERY_FIELDS]
+    _write_csv(tmp_path / "files/source_file=one", header, [row, row])
+    _write_csv(tmp_path / "files/source_file=2024", header[::-1], [row[::-1]])
+    got = sorted(tuple(r) for r in load_delivery_csv(spark, str(tmp_path / "files")).collect())
+    want = tuple(v or None for v in row)
+    assert [r[0] for r in got] == ["2024", "one", "one"] and all(r[1:] == want for r in got)
+
+
+def test_csv_file_with_another_header_is_refused(spark, tmp_path):
+    _write_csv(tmp_path / "files/source_file=one", ["Gender", "Shoe Size"], [["F", "38"]])
+    with pytest.raises(ValueError, match="Shoe Size"):
+        load_delivery_csv(spark, str(tmp_path / "files"))

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The 33 upstream fields, in upstream order and spelling.
@@ -20,6 +21,9 @@ DELIVERY_FIELDS = [
     "Emergency_Department_Indicator", "Total_Charges", "Total_Costs",
 ]
 
+# Quotes inside quoted values are doubled, and a backslash is an ordinary character.
+CSV_FORMAT = {"header": True, "escape": '"'}
+
 METADATA_FIELDS = [
     T.StructField("row_id", T.LongType()),
     T.StructField("batch_id", T.LongType()),
@@ -51,7 +55,7 @@ def read_delivery_csv(spark: SparkSession, path: str, limit: int | None = None,
     subset and is meant for trial loads only.  Files without line breaks inside
     quoted values can be read with ``multi_line=False``, which lets Spark split them.
     """
-    df = spark.read.schema(csv_schema()).option("header", True).option("multiLine", multi_line).csv(path)
+    df = spark.read.schema(csv_schema()).options(**CSV_FORMAT).option("multiLine", multi_line).csv(path)
     return df.limit(limit) if limit is not None else df
 
 
@@ -71,10 +75,39 @@ def rename_headers(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
 def read_delivery_csv_by_header(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Upstream CSV files whose header names the fields (in any order, with spaces);
     every column is read as text and renamed to the field names."""
-    raw = spark.read.option("header", True).option("multiLine", multi_line).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**CSV_FORMAT).option("multiLine", multi_line).option("inferSchema", False).csv(path)
     return rename_headers(raw)
 
 
+def _field_names(header: list[str], path: str) -> tuple[str, ...]:
+    """The delivery fields in the order of a file's header; a header without exactly these fields is refused."""
+    by_letters = {_letters_and_digits(f): f for f in DELIVERY_FIELDS}
+    names = tuple(by_letters.get(_letters_and_digits(h), h) for h in header)
+    if sorted(names) != sorted(DELIVERY_FIELDS):
+        missing, other = sorted(set(DELIVERY_FIELDS) - set(names)), sorted(set(names) - set(DELIVERY_FIELDS))
+        raise ValueError(f"{path}: header lacks {missing} and has unknown {other}")
+    return names
+
+
+def load_delivery_csv(spark: SparkSession, root: str, multi_line: bool = True) -> DataFrame:
+    """All upstream CSV files under ``root``, in folders ``source_file=<name>``: that name and the 33 fields as text.
+
+    Each file's header is checked first, with a read of its first line, and tells the order of its
+    columns, which may differ between files.  Values stay as they are; only the empty string becomes
+    NULL.  A line with more or fewer values than its header is an error.
+    """
+    orders: dict[tuple[str, ...], list[str]] = {}
+    for row in spark.read.format("binaryFile").load(root).select("path").toLocalIterator():
+        header = spark.read.options(**CSV_FORMAT).csv(row.path).columns
+        orders.setdefault(_field_names(header, row.path), []).append(row.path)
+    lines = spark.createDataFrame([], T.StructType([T.StructField("source_file", T.StringType()), *csv_schema()]))
+    for names, paths in orders.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in (*names, "source_file")])
+        read = spark.read.schema(schema).options(**CSV_FORMAT, basePath=root, mode="FAILFAST").option("multiLine", multi_line).csv(paths)
+        lines = lines.unionByName(read)
+    return lines.select("source_file", *[F.nullif(F.col(f), F.lit("")).alias(f) for f in DELIVERY_FIELDS])
+
+
 def distinct_lines(delivery: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per row_id: a resent line (same row_id, identical content) counts once.
 
