@@ -205,6 +205,17 @@ def test_text_statistics_and_outliers(spark, docs, none):
     assert all(kept[i] == (i < 1000) for i in kept)
 
 
+def test_word_lists_are_rejected_and_rare_repeats_kept(spark):
+    # Texts of words, lists of words between bars, texts with one line twice, and many copies of one text, all made up for this test.
+    rows = [(i, " ".join(made_up_words(i, 60 + i % 90)), "en", "a") for i in range(300)]
+    rows += [(1000 + i, " | ".join(made_up_words(5000 + i, 60 + i)), "en", "a") for i in range(40)]
+    rows += [(300 + i, "\n".join([" ".join(made_up_words(6000 + i, 7)), " ".join(made_up_words(7000 + i, 90))] + [" ".join(made_up_words(6000 + i, 7))]), "en", "a") for i in range(10)]
+    rows += [(400 + i, " ".join(made_up_words(1, 100)), "en", "a") for i in range(500)]
+    kept = {r.doc_id: r.kept for r in quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not any(kept[i] for i in kept if i >= 1000)
+    assert sum(kept[i] for i in range(300)) >= 297 and all(kept[i] for i in kept if 300 <= i < 1000)
+
+
 def test_repeated_passages_are_cut(spark, docs, none):
     assert all("".join(line for chunk in chunks(text) for line in chunk) == (text or "") for text in ODD)
     # Six passages of 144 words, each between unlike lines in three documents.

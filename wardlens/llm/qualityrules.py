@@ -16,10 +16,12 @@ _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]+"
 _REPEAT_WINDOW = 8
 
-# Transformed statistics with the least standard deviation that counts: smaller spreads are no sign of junk.
-VECTOR = {"log_words": 1.5, "word_length": 0.8, "symbols": 0.08, "duplicate_lines": 0.12, "repeated_words": 0.15}
-# Of a chi-square variable with five degrees of freedom: the median, and the value exceeded once in 10,000.
-MEDIAN_DISTANCE, FARTHEST = 4.351, 25.74
+# Transformed statistics with their least standard deviation.  Lengths vary in any set of texts, so theirs only keeps the
+# covariance regular.  Most texts have no symbols and no repeats at all, which gives no spread to estimate: theirs says how
+# much of them a text may have where the others have none.
+VECTOR = {"log_words": 0.01, "word_length": 0.01, "symbols": 0.05, "duplicate_lines": 0.12, "repeated_words": 0.15}
+# Medians of chi-square variables with one to five degrees of freedom, and what five exceed once in 10,000.
+MEDIAN_DISTANCES, FARTHEST = (0.455, 1.386, 2.366, 3.357, 4.351), 25.74
 SUBSET, CONCENTRATION_STEPS = 0.75, 3
 
 
@@ -97,36 +99,42 @@ def minimum_covariance_determinant(rows: DataFrame, group: str, spread: dict[str
     """``(group, _mean, _l)``: robust centre and Cholesky factor of the covariance of each group.
 
     ``rows`` is a stored table with a double column for every name in ``spread``, whose values are the
-    least standard deviations.  From two starts, the medians with absolute deviations and the plain
+    least standard deviations: smaller ones are raised to them.  From two starts, the medians with absolute deviations and the plain
     moments, concentration steps re-estimate on the three quarters of rows nearest to the centre; the
     start that ends with the smaller determinant wins.  All steps are grouped sums and quantile sketches.
     """
     x = list(spread)
     n = len(x)
     moments = [F.array(*[F.avg(c) for c in x]).alias("_mean"),
-               F.array(*[F.coalesce(F.covar_pop(a, b), F.lit(0.0)) + F.lit(spread[a] ** 2 if i == j else 0.0)
-                         for i, a in enumerate(x) for j, b in enumerate(x[:i + 1])]).alias("_covariance")]
+               F.array(*[F.coalesce(F.covar_pop(a, b), F.lit(0.0)) for i, a in enumerate(x) for b in x[:i + 1]]).alias("_covariance")]
+
+    def factor_of(covariance: Column) -> Column:
+        """Cholesky factor after the variances below the least ones are raised to them."""
+        return let(F.array(*[F.greatest(covariance[_at(i, i)], F.lit(spread[x[i]] ** 2)) if i == j else covariance[_at(i, j)]
+                             for i in range(n) for j in range(i + 1)]), lambda c: _cholesky(c, n))
 
     def fitted(moved: DataFrame) -> DataFrame:
         """The stored models of a round, with factor and determinant."""
-        factor = stored(moved.select(group, "_start", "_mean", _cholesky(F.col("_covariance"), n).alias("_l")), "quality_rules")
+        factor = stored(moved.select(group, "_start", "_mean", "_covariance", factor_of(F.col("_covariance")).alias("_l")), "quality_rules")
         return factor.withColumn("_log_det", sum((F.log(F.col("_l")[_at(i, i)]) for i in range(n)), F.lit(0.0)))
 
     middle = stored(rows.groupBy(group).agg(F.array(*[F.percentile_approx(c, 0.5) for c in x]).alias("_mean")), "quality_rules")
     deviations = [F.percentile_approx(F.abs(F.col(c) - F.col("_mean")[i]), 0.5) for i, c in enumerate(x)]
     robust = rows.join(middle, group).groupBy(group).agg(F.first("_mean").alias("_mean"), F.array(*[
-        (1.4826 * deviations[i]) ** 2 + F.lit(spread[x[i]] ** 2) if i == j else F.lit(0.0)
+        (1.4826 * deviations[i]) ** 2 if i == j else F.lit(0.0)
         for i in range(n) for j in range(i + 1)]).alias("_covariance"))
     model = fitted(robust.withColumn("_start", F.lit(0)).unionByName(rows.groupBy(group).agg(*moments).withColumn("_start", F.lit(1))))
     for _ in range(CONCENTRATION_STEPS):
-        far = rows.join(model, group).select(group, "_start", *x, _distance(x).alias("_far"))
+        far = rows.join(model.drop("_covariance"), group).select(group, "_start", *x, _distance(x).alias("_far"))
         near = far.groupBy(group, "_start").agg(F.percentile_approx("_far", SUBSET).alias("_cut"))
         model = fitted(far.join(near, [group, "_start"]).where("_far <= _cut").groupBy(group, "_start").agg(*moments))
-    best = model.groupBy(group).agg(F.min_by(F.struct("_mean", "_l"), F.struct("_log_det", "_start")).alias("_best")).select(group, "_best.*")
-    # The nearest rows understate the spread; the median distance of all rows tells by how much.
-    scale = rows.join(best, group).groupBy(group).agg(
-        F.sqrt(F.greatest(F.percentile_approx(_distance(x), 0.5) / F.lit(MEDIAN_DISTANCE), F.lit(1.0))).alias("_scale"))
-    return stored(best.join(scale, group).select(group, "_mean", F.transform("_l", lambda v: v * F.col("_scale")).alias("_l")), "quality_rules")
+    best = model.groupBy(group).agg(F.min_by(F.struct("_mean", "_covariance", "_l"), F.struct("_log_det", "_start")).alias("_best")).select(group, "_best.*")
+    # The nearest rows misstate the spread; the median distance of all rows tells by how much.  Statistics without a spread of their own add nothing to it.
+    spreading = sum((F.when(F.col("_covariance")[_at(i, i)] > spread[c] ** 2, 1).otherwise(0) for i, c in enumerate(x)), F.lit(0))
+    expected = F.get(F.array(*map(F.lit, MEDIAN_DISTANCES)), spreading - 1)
+    middle_distance = rows.join(best.select(group, "_mean", "_l"), group).groupBy(group).agg(F.percentile_approx(_distance(x), 0.5).alias("_middle"))
+    scaled = best.join(middle_distance, group).withColumn("_scale", F.coalesce(F.col("_middle") / expected, F.lit(1.0)))
+    return stored(scaled.select(group, "_mean", factor_of(F.transform("_covariance", lambda v: v * F.col("_scale"))).alias("_l")), "quality_rules")
 
 
 def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups: tuple[str, ...] = ("lang", "source"),
@@ -156,7 +164,8 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     sample = pools[0]
     for pool in pools[1:]:
         sample = sample.union(pool)
-    sample = stored(sample.join(wanted, "_pool"), "quality_rules")
+    # Copies count once: many of one text would leave no spread for the others.
+    sample = stored(sample.distinct().join(wanted, "_pool"), "quality_rules")
     model = minimum_covariance_determinant(sample, "_pool", VECTOR).withColumnRenamed("_pool", "_stratum")
     judged = own.join(model, "_stratum", "left").withColumn("distance", F.when(F.col("_mean").isNotNull() & ~F.col("base_failed"), _distance(list(VECTOR))))
     return judged.select(
