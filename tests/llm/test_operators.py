@@ -14,7 +14,7 @@ from wardlens.llm.components import connected_components
 from wardlens.llm.decontaminate import benchmark_matches, hit_words
 from wardlens.llm.htmltext import main_text
 from wardlens.llm.licences import licence_sentences, match_rules, scan_licences
-from wardlens.llm.linededup import chunks, remove_repeated_lines
+from wardlens.llm.linededup import remove_repeated_lines, split_lines
 from wardlens.llm.neardup import drop_near_duplicates, near_duplicates
 from wardlens.llm.packing import pack_documents, plan_slots, sequences
 from wardlens.llm.qualityrules import quality_verdicts
@@ -217,7 +217,7 @@ def test_word_lists_are_rejected_and_rare_repeats_kept(spark):
 
 
 def test_repeated_passages_are_cut(spark, docs, none):
-    assert all("".join(line for chunk in chunks(text) for line in chunk) == (text or "") for text in ODD)
+    assert all("".join(split_lines(text)) == (text or "") for text in ODD)
     # Six passages of 144 words, each between unlike lines in three documents.
     passages = ["\n".join(" ".join(made_up_words(900 + 20 * p + i, 12)) for i in range(12)) for p in range(6)]
     rows = [(3 * p + i, f"{' '.join(made_up_words(2000 + 3 * p + i, 30))}\n{passage}\n{' '.join(made_up_words(3000 + 3 * p + i, 30))}")
@@ -245,10 +245,17 @@ def test_passages_of_few_lines_are_cut_whole(spark):
     left = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(left[i].text == text for i, text in rows if i % 2 == 0)
     whole = [i for i, _ in rows if i % 2 and left[i].removed_words == 60]
-    assert len(whole) >= 45 and all(left[i].text == own(2 * (i - 1) + 1) + own(2 * (i - 1) + 3) for i in whole)
+    assert len(whole) == 50 and all(left[i].text == own(2 * (i - 1) + 1) + own(2 * (i - 1) + 3) for i in whole)
     assert all(left[i].removed_words in (0, 60) for i, _ in rows)
 
 
+def test_a_passage_at_the_end_of_a_text_is_the_same_inside_another(spark):
+    passage = " ".join(made_up_words(1, 30)) + "."
+    rows = [(1, f"Made up for this test.\n{passage}"), (2, f"{passage} Other text follows.\n\nEnd."), (3, f"{passage}\n\nEnd.")]
+    left = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {1: rows[0][1], 2: "Other text follows.\n\nEnd.", 3: "End."}
+
+
 def test_licence_notices(docs, none):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files. "
            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "

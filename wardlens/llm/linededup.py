@@ -1,17 +1,15 @@
-"""Removal of text that many documents share, by content-defined chunks of lines.
-
-Texts are cut into lines, and lines into sentences.  Chunks are bounded where a rolling hash over the
-hashes of two neighbouring lines says so, which depends on nothing farther away, so equal passages fall
-into equal chunks wherever they stand.  Chunks that occur more than once are compared byte by byte; the
-document with the smallest id keeps them and all others lose them.  The first and last lines of a passage
-can lie in chunks that reach into other text, so a lost chunk takes the lines beside it along as far as
-the keeping document has the same lines there.
+"""Removal of text that many documents share, by short runs of lines.
+
+Texts are cut into lines, and lines into sentences.  From every line on, and up to every line, the
+shortest run of lines with a few words is looked up.  A run depends on nothing outside it, so each line
+of a repeated passage lies in a run that is inside the passage wherever that stands.  Runs that occur
+more than once are compared byte by byte; the document with the smallest id keeps them and all others
+lose them.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -24,77 +22,72 @@ from wardlens.llm.common import broadcast_if_small, stored
 
 # Shorter passages are left alone, however often they occur.
 LEAST_WORDS = 20
-# Chunks of fewer words are not looked up on their own.
-CHUNK_WORDS = 6
-# Longer lines are chunks of their own.
-LONG_LINE = 160
-# Lines beside a repeated chunk that are compared; chunks of more lines are rarer than one in a million.
-BESIDE = 16
+# Words of a run at least.  Every line of a passage of twice as many words is in a run inside it.
+RUN_WORDS = 6
 
 
-def _lines(text: str) -> list[str]:
-    """Lines and sentences with what divides them, so that joining them gives the text again."""
+def split_lines(text: str | None) -> list[str]:
+    """Lines and sentences with what divides them, empty lines included, so that joining them gives the text again."""
+    text = text or ""
     if "\x00" in text:
-        return re.split(r"(?<=\n)|(?<=\. )", text)
-    return text.replace("\n", "\n\x00").replace(". ", ". \x00").split("\x00")
+        return re.split(r"(?<=\n)(?!\n)|(?<=\. )(?!\n)", text)
+    return text.replace("\n", "\n\x00").replace(". ", ". \x00").replace("\x00\n", "\n").split("\x00")
+
 
+def runs(lines: list[str]) -> dict[tuple[int, int], str]:
+    """Text of the shortest runs of ``RUN_WORDS`` words that begin or end with each line, by first line and the one after the last.
 
-def chunks(text: str | None) -> list[list[str]]:
-    """The text in content-defined chunks, each a list of lines or sentences; joined they are the text again."""
-    lines = _lines(text or "")
-    own = [0, *[zlib.crc32(line.encode("utf-8", "surrogatepass")) for line in lines], 0]
-    rolling = [(before * 1_000_003 + now) & 0x30000 for before, now in zip(own, own[1:])]
-    long = [len(line) >= LONG_LINE for line in lines]
-    # One bit of the hash opens a chunk before its two lines, the other closes one after them.
-    cuts = [i for i in range(1, len(lines)) if rolling[i + 1] & 0x10000 or rolling[i - 1] & 0x20000 or long[i] or long[i - 1]]
-    return [lines[start:end] for start, end in zip([0, *cuts], [*cuts, len(lines)])]
+    White space at the end doesn't count, as it belongs to what follows.
+    """
+    words = [len(line.split()) for line in lines]
+    found = {}
+    total = end = 0
+    for start, own in enumerate(words):
+        while total < RUN_WORDS and end < len(words):
+            total += words[end]
+            end += 1
+        if total < RUN_WORDS:
+            break
+        found[start, end] = lines[start].rstrip() if end == start + 1 else "".join(lines[start:end]).rstrip()
+        total -= own
+    total = start = 0
+    for end, own in enumerate(words, 1):
+        total += own
+        while total - words[start] >= RUN_WORDS:
+            total -= words[start]
+            start += 1
+        if total >= RUN_WORDS and (start, end) not in found:
+            found[start, end] = "".join(lines[start:end]).rstrip()
+    return found
 
 
 def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def _chunk_rows(beside: bool):
-    """Rows of the distinct chunks of each text; with ``beside`` also their text and the hashes of the lines around them, nearest first."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_rows(with_text: bool):
+    """Rows of the distinct runs of each text, with their own text if asked for."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            source, hashes, texts, before, after = [], [], [], [], []
+            source, hashes, texts = [], [], []
             for row, text in enumerate(batch["_text"].to_pylist()):
-                found, at = {}, 0
-                parts = chunks(text)
-                for part in parts:
-                    if len((whole := "".join(part)).split()) >= CHUNK_WORDS:
-                        found.setdefault(whole, (at, at + len(part)))
-                    at += len(part)
+                found = set(runs(split_lines(text)).values())
                 source += [row] * len(found)
                 hashes += map(_digest, found)
-                if beside:
-                    lines = [_digest(line) for part in parts for line in part]
+                if with_text:
                     texts += found
-                    before += [lines[max(0, start - BESIDE):start][::-1] for start, _ in found.values()]
-                    after += [lines[end:end + BESIDE] for _, end in found.values()]
             columns = {"_id": batch["_id"].take(pa.array(source, pa.int64())), "_hash": pa.array(hashes, pa.int64())}
-            if beside:
-                columns |= {"_chunk": pa.array(texts, pa.string()), "_before": pa.array(before, pa.list_(pa.int64())), "_after": pa.array(after, pa.list_(pa.int64()))}
-            yield pa.RecordBatch.from_pydict(columns)
-    return run
-
-
-def cut(text: str, lost: dict[int, tuple[list[int], list[int]]], least_words: int) -> str:
-    """``text`` without the chunks in ``lost`` and the lines beside them that equal those given there."""
-    parts = chunks(text)
-    lines = [line for part in parts for line in part]
-    gone, at = [False] * len(lines), 0
-    for part in parts:
-        start, at = at, at + len(part)
-        if (around := lost.get(_digest("".join(part)))) is None:
-            continue
-        gone[start:at] = [True] * len(part)
-        for places, wanted in zip((range(start - 1, -1, -1), range(at, len(lines))), around):
-            for place, digest in zip(places, wanted):
-                if _digest(lines[place]) != digest:
-                    break
-                gone[place] = True
+            yield pa.RecordBatch.from_pydict(columns | ({"_run": pa.array(texts, pa.string())} if with_text else {}))
+    return rows
+
+
+def cut(text: str, lost: set[int], least_words: int) -> str:
+    """``text`` without the runs whose hashes are in ``lost``, where they make up passages of ``least_words`` words."""
+    lines = split_lines(text)
+    gone = [False] * len(lines)
+    for (start, end), run in runs(lines).items():
+        if _digest(run) in lost:
+            gone[start:end] = [True] * (end - start)
     left = []
     for lose, run in groupby(zip(gone, lines), key=lambda x: x[0]):
         passage = "".join(line for _, line in run)
@@ -113,35 +106,29 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     docs = docs.drop("removed_words")
     source = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
     key = f"_id {source.schema['_id'].dataType.simpleString()}, _hash long"
-    seen = stored(source.mapInArrow(_chunk_rows(False), key), "repeated_lines")
+    seen = stored(source.mapInArrow(_run_rows(False), key), "repeated_lines")
     repeated = stored(seen.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")).where("_n > 1").drop("_n"), "repeated_lines")
-    # Equal hashes of different texts are told apart here: such chunks stay.
-    texts = source.mapInArrow(_chunk_rows(True), f"{key}, _chunk string, _before array<long>, _after array<long>").join(
-        broadcast_if_small(repeated.select("_hash"), 64), "_hash")
-    keeper = F.min(F.struct(F.col("_id").isNull(), "_id", "_before", "_after")).alias("_keeper")
-    same = (
-        texts.groupBy("_hash", "_chunk").agg(keeper)
-        .groupBy("_hash").agg(F.count(F.lit(1)).alias("_texts"), F.min("_keeper").alias("_keeper")).where("_texts = 1")
-    )
-    known = repeated.join(same.select("_hash", "_keeper._before", "_keeper._after"), "_hash")
+    # Equal hashes of different texts are told apart here: such runs stay.
+    texts = source.mapInArrow(_run_rows(True), f"{key}, _run string").join(broadcast_if_small(repeated.select("_hash"), 64), "_hash")
+    same = texts.groupBy("_hash", "_run").agg(F.lit(1)).groupBy("_hash").agg(F.count(F.lit(1)).alias("_texts")).where("_texts = 1")
+    known = stored(repeated.join(same.select("_hash"), "_hash"), "repeated_lines")
     lost = stored(
-        seen.join(known, "_hash").where(~F.col("_id").eqNullSafe(F.col("_first")))
-        .groupBy(F.col("_id").alias("_lost_id")).agg(F.collect_set(F.struct("_hash", "_before", "_after")).alias("_lost")), "repeated_lines")
+        seen.join(broadcast_if_small(known, 64), "_hash").where(~F.col("_id").eqNullSafe(F.col("_first")))
+        .groupBy(F.col("_id").alias("_lost_id")).agg(F.collect_set("_hash").alias("_lost")), "repeated_lines")
 
-    # A lost chunk takes three numbers and the hashes of at most BESIDE lines on either side.
-    size = F.size("_lost") * (2 * BESIDE + 16) * 8 + 64
+    size = F.size("_lost") * 8 + 64
     marked = docs.join(broadcast_if_small(lost, size), F.col(id_column).eqNullSafe(F.col("_lost_id")), "left")
 
     @F.pandas_udf("text string, removed_words long")
-    def kept(column, lost_chunks):
+    def kept(column, lost_runs):
         import pandas as pd
 
         out = []
-        for text, gone in zip(column, lost_chunks):
+        for text, gone in zip(column, lost_runs):
             if text is None or gone is None:
                 out.append((text, 0))
                 continue
-            new = cut(text, {x["_hash"]: (x["_before"], x["_after"]) for x in gone}, least_words)
+            new = cut(text, set(gone), least_words)
             out.append((new, len(text.split()) - len(new.split()) if len(new) < len(text) else 0))
         return pd.DataFrame(out, columns=["text", "removed_words"])
 
