@@ -249,6 +249,23 @@ def test_passages_of_few_lines_are_cut_whole(spark):
     assert all(left[i].removed_words in (0, 60) for i, _ in rows)
 
 
+def test_passages_are_cut_whole_whatever_their_lines(spark):
+    # Passages made up for this test: lines of one, two or seventeen words, or a mix, each between other text in two documents.
+    rows, own = [], {}
+    for p in range(120):
+        words, passage = made_up_words(20_000 + p, 200 if p % 4 == 0 else 60), ""
+        draw = random.Random(p)
+        while words:
+            n = (1, 2, 17, draw.randint(1, 20))[p % 4]
+            passage, words = passage + " ".join(words[:n]) + "\n" * draw.randint(1, 2), words[n:]
+        for i in range(2):
+            before, after = (" ".join(made_up_words(30_000 + 4 * p + 2 * i + k, 5 + p % 9)) for k in range(2))
+            own[2 * p + i] = f"{before}\n{after}"
+            rows.append((2 * p + i, f"{before}\n{passage}{after}"))
+    left = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(left[i] == (own[i] if i % 2 else text) for i, text in rows)
+
+
 def test_a_passage_at_the_end_of_a_text_is_the_same_inside_another(spark):
     passage = " ".join(made_up_words(1, 30)) + "."
     rows = [(1, f"Made up for this test.\n{passage}"), (2, f"{passage} Other text follows.\n\nEnd."), (3, f"{passage}\n\nEnd.")]
