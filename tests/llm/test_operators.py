@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.components import connected_components
 from wardlens.llm.decontaminate import benchmark_matches, hit_words
 from wardlens.llm.htmltext import main_text
-from wardlens.llm.licences import licence_sentences, match_rules, scan_licences
+from wardlens.llm.licences import RULES, licence_sentences, match_rules, scan_licences
 from wardlens.llm.linededup import remove_repeated_lines, split_lines
 from wardlens.llm.neardup import drop_near_duplicates, near_duplicates
 from wardlens.llm.packing import pack_documents, plan_slots, sequences
@@ -284,6 +284,47 @@ def test_licence_notices(docs, none):
     assert scan_licences(docs).count() == docs.count() and scan_licences(none).count() == 0
 
 
+GNU = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public\nLicense as published by the Free Software "
+       "Foundation{} either\nversion {} of the License, or (at your option) any later version.")
+DISCLAIMER = "\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND."
+BSD = ("Copyright (c) 2020, A. Name\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+       "{0} Redistributions of source code must retain the above copyright\n  notice, this list of conditions and the following disclaimer.\n"
+       "{0} Redistributions in binary form must reproduce the above copyright\n  notice, this list of conditions and the following disclaimer.\n")
+ENDORSE = "{0} Neither the name of the copyright holder nor the names of its\n  contributors may be used to endorse or promote products derived from\n  this software without permission.\n"
+NOTICES = [
+    ("MIT", "The MIT License (MIT)\nCopyright (c) 2020 A. Name\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files "
+            "(the \"Software\"), to deal\nin the Software without restriction, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in\n"
+            "all copies or substantial portions of the Software." + DISCLAIMER),
+    ("BSD-2-Clause", BSD.format("1.") + DISCLAIMER), ("BSD-2-Clause", BSD.format("*") + DISCLAIMER),
+    ("BSD-3-Clause", (BSD + ENDORSE).format("*") + DISCLAIMER), ("BSD-3-Clause", (BSD + ENDORSE).format("-") + DISCLAIMER),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice appears in all copies." + DISCLAIMER),
+    ("Apache-2.0", "Copyright 2020 A. Name\nLicensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License."),
+    ("Apache-2.0", "The ASF licenses this file\nto you under the Apache License, Version 2.0 (the\n\"License\"); you may not use this file except in compliance\nwith the License."),
+    ("GPL-3.0", GNU.format(":", "", ",", 3)), ("GPL-2.0", GNU.format(";", "", ";", 2)), ("LGPL", GNU.format(";", "Lesser ", ";", 2.1)), ("AGPL-3.0", GNU.format(":", "Affero ", ",", 3)),
+    ("GPL", "You may copy it under the terms of the GNU General Public\nLicense."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *[(f"CC-BY{short}-4.0", f"This work is licensed under a Creative Commons\nAttribution{long} 4.0 International License.") for short, long in
+      {"": "", "-SA": "-ShareAlike", "-NC": "-NonCommercial", "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}.items()],
+    ("CC0-1.0", "This work is marked with CC0 1.0 Universal."), ("Unlicense", "This is free and unencumbered software released into\nthe public domain."),
+    ("all rights reserved", "Copyright (c) 2020, A. Name\nAll rights reserved."),
+]
+
+
+@pytest.mark.parametrize("comment", ["", " * ", "// ", "# "])
+def test_standard_notices_in_comments(comment):
+    assert {name for name, _ in NOTICES} == {name for name, _ in RULES}
+    for name, notice in NOTICES:
+        text = "\n".join((comment + line).rstrip() for line in notice.split("\n"))
+        assert match_rules(licence_sentences(text)) == [name], text
+
+
+def test_licence_tags():
+    for name in {name for name, _ in RULES} - {"GPL", "LGPL", "all rights reserved"}:
+        assert match_rules(licence_sentences(f"// SPDX-License-Identifier: {name}\n// Copyright 2020 A. Name")) == [name]
+    tags = {"GPL-2.0-or-later": ["GPL-2.0"], "LGPL-2.1-only": ["LGPL"], "GPL-1.0+": ["GPL"], "(MIT OR Apache-2.0)": ["MIT", "Apache-2.0"], "GPL-2.0 WITH Classpath-exception-2.0": ["GPL-2.0"]}
+    assert {tag: match_rules(licence_sentences(f"/* SPDX-License-Identifier: {tag} */")) for tag in tags} == tags
+
+
 def test_main_text_of_pages():
     long = "A paragraph that is long enough to count as text of the page. " * 4
     page = f"""<html><head><title>T</title><style>p {{}}</style></head><body><header><h1>Site</h1></header><nav><ul><li><a href=x>Home</a></ul></nav>
