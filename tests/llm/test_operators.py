@@ -335,6 +335,14 @@ def test_main_text_of_pages():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_pages_with_unclosed_elements():
+    text = "Text of a page made up for this test. " * 5
+    body = f"<p>{text}</p><p>End.</p>"
+    for page in (f"<html><head><meta charset=utf-8><title>T</title><body>{body}", f"<head><title>T</title><script>'<p>'</script>{body}", f"<head><title>T</title></head>{body}",
+                 f"<svg class='a'/>{body}<svg><text>Hidden</text></svg>", f"<svg/>{body}", f"<button>{body}", f"<select><option>Hidden</select>{body}"):
+        assert main_text(page) == f"{text.strip()}\n\nEnd.", page
+
+
 def test_site_quality_on_held_out_documents(spark, docs, none):
     # Insults made up for this test.
     rows = [(i, " ".join(made_up_words(i, 60) + (["grobnik", "Flumpo!"] if i % 5 == 0 else [])), "en", f"site{i % 4}") for i in range(600)]

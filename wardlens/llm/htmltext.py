@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 WINDOW, SURGE = 3, 120
 
 # Elements whose content is never text of the page.
-_UNSEEN = "script|style|template|noscript|svg|iframe|object|canvas|head|select|textarea|button"
+_RAW = "script|style|iframe|textarea"  # up to the end of the page without an end tag, as in browsers
+_UNSEEN = "template|noscript|svg|object|canvas|select|button"
 _CHROME = {"nav", "aside", "footer", "form", "dialog", "menu"}
 _CHROME_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu"}
 _CHROME_NAMES = re.compile(
@@ -28,7 +29,12 @@ _CHROME_NAMES = re.compile(
 _BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
               "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)", re.I | re.S)
+_REST = r"\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
+_HIDDEN_RAW = re.compile(rf"<!--.*?(?:-->|\Z)|<({_RAW}){_REST}.*?(?:</\1\s*>|\Z)", re.I | re.S)
+_HIDDEN = re.compile(rf"<svg{_REST}(?<=/>)|<({_UNSEEN}){_REST}.*?</\1\s*>", re.I | re.S)
+_START, _END = re.compile(rf"<({_UNSEEN})\b", re.I), re.compile(rf"</({_UNSEEN})\s*>", re.I)
+# Without an end tag the head ends before the first thing that can't be in it.
+_HEAD = re.compile(rf"<head{_REST}(?:(?:(?!<(?:body|head)\b).)*?</head\s*>|(?:\s+|<(?:meta|link|base){_REST}|<title{_REST}.*?</title\s*>)*+)", re.I | re.S)
 _TAG = re.compile(r"<(?:(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|[!?][^>]*>)")
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
@@ -45,9 +51,17 @@ def _is_chrome(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _without_hidden(page: str) -> str:
+    """The page without comments, its head and unseen elements; of those without an end tag only the start tag goes."""
+    page = _HIDDEN_RAW.sub(" ", page)
+    last = {tag[1].lower(): tag.start() for tag in _END.finditer(page)}
+    page = _START.sub(lambda tag: tag[0] if tag.start() < last.get(tag[1].lower(), -1) else f"<span {tag[1]}", page)
+    return _HEAD.sub("<hr>", _HIDDEN.sub(" ", page))
+
+
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """The page's lines as (text, whether in article markup); what isn't content leaves a window of blank lines."""
-    page = _HIDDEN.sub(lambda m: " " if m[0].startswith("<!--") or m[1].lower() != "head" else "<hr>", page)
+    page = _without_hidden(page)
     lines: list[tuple[str, bool]] = []
     now: list[str] = []
     articles, chrome, depth, linked, in_link = 0, "", 0, 0, False
