@@ -335,6 +335,13 @@ def test_main_text_of_pages():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+def test_short_text_between_adverts_without_article_markup():
+    text, advert = "Text of a page made up for this test. " * 5, "<div class='ad'>Buy!</div>"
+    parts = ["<h1>Title</h1>", f"<div>{text}</div>", "<div>A caption.</div>", f"<div>{text}</div>", "<div>The end.</div>"]
+    page = f"<body><nav>Menu</nav><ul><li><a href=x>Home</a></ul>{advert.join(parts)}<div class='share'>Share</div></body>"
+    assert main_text(page) == "\n\n".join(["Title", text.strip(), "A caption.", text.strip(), "The end."])
+
+
 def test_pages_with_unclosed_elements():
     text = "Text of a page made up for this test. " * 5
     body = f"<p>{text}</p><p>End.</p>"

@@ -1,9 +1,9 @@
-"""Main text of web pages by the distribution of text over line blocks.
+"""Main text of web pages by their markup and the distribution of text over line blocks.
 
 Markup is stripped so that every block element begins a line.  Navigation, adverts, scripts and the
-like leave blank lines.  Text lengths are summed over a sliding window of lines: the text surges
-where a sum reaches the threshold and dives where a whole window is blank, and all lines between the
-two points are kept.  Lines inside the page's article markup always count as a surge.
+like leave blank lines.  Pages without article markup keep all other lines, however short.  On pages
+with it the lines inside are kept, and outside it those where text surges: text lengths are summed over
+a sliding window of lines, and a stretch between blank windows is kept if a sum reaches the threshold.
 """
 
 from __future__ import annotations
@@ -116,16 +116,15 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
 def main_text(page: str | None) -> str:
     """The kept lines of a page, joined by blank lines; empty for a null page and one without text."""
     lines = page_lines(page or "")
+    if not any(article for _, article in lines):
+        return "\n\n".join(text for text, _ in lines if text)
     sizes = [len(text) + (SURGE if text and article else 0) for text, article in lines]
     sums = [sum(sizes[i:i + WINDOW]) for i in range(len(sizes))]
-    if not any(sums):
-        return ""
-    surge = min(SURGE, max(sums))
     kept: list[str] = []
     run: list[int] = []
     for i in range(len(lines) + 1):
         if i == len(lines) or not sums[i]:  # the dive: nothing but blank lines ahead
-            if run and max(sums[j] for j in run) >= surge:
+            if run and max(sums[j] for j in run) >= SURGE:
                 kept += [lines[j][0] for j in run if lines[j][0]]
             run = []
         else:
