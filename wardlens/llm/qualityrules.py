@@ -165,7 +165,7 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     for pool in pools[1:]:
         sample = sample.union(pool)
     # Copies count once: many of one text would leave no spread for the others.
-    sample = stored(sample.distinct().join(wanted, "_pool"), "quality_rules")
+    sample = stored(sample.join(wanted, "_pool").distinct(), "quality_rules")
     model = minimum_covariance_determinant(sample, "_pool", VECTOR).withColumnRenamed("_pool", "_stratum")
     judged = own.join(model, "_stratum", "left").withColumn("distance", F.when(F.col("_mean").isNotNull() & ~F.col("base_failed"), _distance(list(VECTOR))))
     return judged.select(
