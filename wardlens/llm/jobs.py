@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.llm.centroids import cluster_vectors
+from wardlens.llm.common import stored
 from wardlens.llm.decontaminate import benchmark_matches, hit_words
 from wardlens.llm.htmltext import extract_text
+from wardlens.llm.language import identify_languages, language_profiles
 from wardlens.llm.licences import scan_licences
 from wardlens.llm.linededup import remove_repeated_lines
 from wardlens.llm.neardup import near_duplicates
 from wardlens.llm.packing import pack_documents
+from wardlens.llm.phrases import top_phrases
 from wardlens.llm.qualityrules import quality_verdicts
 from wardlens.llm.sharding import rendezvous_shard, shard_records
 from wardlens.llm.siteprior import site_quality
@@ -94,3 +98,27 @@ def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that a document is junk or toxic, from its text and its site, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     return site_quality(docs, bad_labels(spark, data_dir), ["junk", "toxic"]).drop("text_hash")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the spread of its cluster and of all."""
+    assigned = stored(cluster_vectors(read_table(spark, data_dir, "embeddings")), "embedding_clusters")
+    spread = assigned.groupBy("cluster", "centroid").agg(F.sum("distance").alias("cluster_inertia"))
+    total = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    clusters = spread.crossJoin(F.broadcast(total)).select("cluster", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+    return assigned.select("vec_id", "cluster", "distance").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return top_phrases(read_table(spark, data_dir, "documents").select("text", "lang"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document by its text, learned from two thirds of the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    third = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3
+    profiles = language_profiles(docs.where(third != 1))
+    return identify_languages(docs.select("doc_id", "text"), profiles).select("doc_id", (third == 1).alias("held_out"), "lang_pred", "score")
