@@ -2,6 +2,7 @@ import csv
 import os
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.helpers import spark_rows
@@ -86,5 +87,11 @@ def test_csv_files_keep_every_value_whatever_their_column_order(spark, tmp_path)
 
 def test_csv_file_with_another_header_is_refused(spark, tmp_path):
     _write_csv(tmp_path / "files/source_file=one", ["Gender", "Shoe Size"], [["F", "38"]])
-    with pytest.raises(ValueError, match="Shoe Size"):
-        load_delivery_csv(spark, str(tmp_path / "files"))
+    with pytest.raises(PythonException, match="Shoe Size"):
+        load_delivery_csv(spark, str(tmp_path / "files")).collect()
+
+
+def test_csv_line_with_a_value_too_many_is_refused(spark, tmp_path):
+    _write_csv(tmp_path / "files/source_file=one", DELIVERY_FIELDS, [["x"] * 33, ["x"] * 34])
+    with pytest.raises(PythonException, match="more or fewer values"):
+        load_delivery_csv(spark, str(tmp_path / "files")).collect()

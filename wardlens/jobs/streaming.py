@@ -46,7 +46,7 @@ def stream_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream_year_totals")
     query = ingest.stream_year_totals(spark, delivery_files(data_dir), f"{work}/totals", f"{work}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/totals").select("discharge_year", "lines", "total_charges")
+    return ingest.read_year_totals(spark, f"{work}/totals")
 
 
 STREAM_YEAR_TOTALS_SQL = f"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 # The 33 upstream fields, in upstream order and spelling.
 DELIVERY_FIELDS = [
@@ -79,33 +82,57 @@ def read_delivery_csv_by_header(spark: SparkSession, path: str, multi_line: bool
     return rename_headers(raw)
 
 
-def _field_names(header: list[str], path: str) -> tuple[str, ...]:
-    """The delivery fields in the order of a file's header; a header without exactly these fields is refused."""
-    by_letters = {_letters_and_digits(f): f for f in DELIVERY_FIELDS}
-    names = tuple(by_letters.get(_letters_and_digits(h), h) for h in header)
-    if sorted(names) != sorted(DELIVERY_FIELDS):
-        missing, other = sorted(set(DELIVERY_FIELDS) - set(names)), sorted(set(names) - set(DELIVERY_FIELDS))
+def _places(header: list[str | None], fields: list[str], path: str) -> list[int]:
+    """Where a file's header has each of ``fields``; a header without exactly these fields is refused."""
+    by_letters = {_letters_and_digits(f): f for f in fields}
+    names = [by_letters.get(_letters_and_digits(h or ""), h or "") for h in header]
+    if sorted(names) != sorted(fields):
+        missing, other = sorted(set(fields) - set(names)), sorted(set(names) - set(fields))
         raise ValueError(f"{path}: header lacks {missing} and has unknown {other}")
-    return names
+    return [names.index(f) for f in fields]
 
 
-def load_delivery_csv(spark: SparkSession, root: str, multi_line: bool = True) -> DataFrame:
-    """All upstream CSV files under ``root``, in folders ``source_file=<name>``: that name and the 33 fields as text.
+def csv_lines(reader: DataFrameReader | DataStreamReader, root: str, fields: list[str], folders: Sequence[str] = ()) -> DataFrame:
+    """The lines of all CSV files under ``root`` as a table or a stream: ``fields`` as text, under their names.
 
-    Each file's header is checked first, with a read of its first line, and tells the order of its
-    columns, which may differ between files.  Values stay as they are; only the empty string becomes
-    NULL.  A line with more or fewer values than its header is an error.
+    Every file's header is checked where the file is read and tells the order of its columns, which may
+    differ between files.  Values stay as they are; only the empty string becomes NULL.  A line with
+    more or fewer values than the header is an error.  ``folders`` are columns that folder names give.
     """
-    orders: dict[tuple[str, ...], list[str]] = {}
-    for row in spark.read.format("binaryFile").load(root).select("path").toLocalIterator():
-        header = spark.read.options(**CSV_FORMAT).csv(row.path).columns
-        orders.setdefault(_field_names(header, row.path), []).append(row.path)
-    lines = spark.createDataFrame([], T.StructType([T.StructField("source_file", T.StringType()), *csv_schema()]))
-    for names, paths in orders.items():
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in (*names, "source_file")])
-        read = spark.read.schema(schema).options(**CSV_FORMAT, basePath=root, mode="FAILFAST").option("multiLine", multi_line).csv(paths)
-        lines = lines.unionByName(read)
-    return lines.select("source_file", *[F.nullif(F.col(f), F.lit("")).alias(f) for f in DELIVERY_FIELDS])
+    values = [f"_value{i}" for i in range(len(fields))]
+    # A file is read by one task from its first line on, as quoted values may hold line breaks.
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*values, "_malformed", *folders)])
+    options = CSV_FORMAT | {"header": False, "multiLine": True, "columnNameOfCorruptRecord": "_malformed"}
+    if folders:
+        options["basePath"] = root
+    raw = reader.schema(schema).options(**options).csv(root).select("*", F.col("_metadata.file_path").alias("_path"))
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, places = None, []
+        for batch in batches:
+            paths = batch["_path"].to_pylist()
+            starts = [i for i, p in enumerate(paths) if i == 0 or p != paths[i - 1]]
+            for start, end in zip(starts, [*starts[1:], len(paths)]):
+                rows = batch.slice(start, end - start)
+                malformed = rows["_malformed"].drop_null()
+                if paths[start] != path:
+                    path = paths[start]
+                    header = [rows[v][0].as_py() for v in values]
+                    if rows["_malformed"][0].is_valid:
+                        header = next(csv.reader([malformed[0].as_py()]))
+                    places = _places(header, fields, path)
+                    rows = rows.slice(1)
+                if len(malformed):
+                    raise ValueError(f"{path}: a line has more or fewer values than the header: {malformed[0].as_py()[:200]}")
+                yield pa.RecordBatch.from_arrays([*[rows[c] for c in folders], *[rows[values[i]] for i in places]], [*folders, *fields])
+
+    lines = raw.mapInArrow(named, T.StructType([T.StructField(c, T.StringType()) for c in (*folders, *fields)]))
+    return lines.select(*folders, *[F.nullif(F.col(f), F.lit("")).alias(f) for f in fields])
+
+
+def load_delivery_csv(spark: SparkSession, root: str) -> DataFrame:
+    """All upstream CSV files under ``root``, in folders ``source_file=<name>``: that name and the 33 fields as text."""
+    return csv_lines(spark.read, root, DELIVERY_FIELDS, ["source_file"])
 
 
 def distinct_lines(delivery: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
