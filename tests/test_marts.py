@@ -3,7 +3,9 @@ import pytest
 from tests.helpers import check_job
 from wardlens.jobs import marts as jobs
 
-JOBS = [("wide_table_build", ["fact_id"]), ("aggregate_store", ["dimension", "value", "discharge_year", "region"]), ("facility_benchmark", ["hospital_id"])]
+JOBS = [("wide_table_build", ["fact_id"]), ("aggregate_store", ["dimension", "value", "discharge_year", "region"]), ("facility_benchmark", ["hospital_id"]),
+        ("dashboard_rankings", ["dimension", "metric", "discharge_year", "region", "rank"]), ("charge_change_drivers", ["region", "discharge_year"]),
+        ("bed_census_daily", ["hospital_id", "day"])]
 
 
 @pytest.mark.parametrize("name,keys", JOBS)

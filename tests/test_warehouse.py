@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +106,28 @@ def test_new_members_are_found_once(spark, data_dir, tmp_path):
     found = spark_rows(jobs.delivery_new_members(spark, data_dir, str(tmp_path)))
     assert_same(found, duck_rows(data_dir, jobs.DELIVERY_NEW_MEMBERS_SQL), ["dimension", "member"])
     assert spark_rows(jobs.delivery_new_members(spark, data_dir, str(tmp_path))) == []
+
+
+def test_delivery_without_charges_gives_no_rows(spark, small_dir, tmp_path):
+    for name in os.listdir(small_dir):
+        if name.startswith(("dim_", "discharge_fact")):
+            os.symlink(f"{small_dir}/{name}", tmp_path / name)
+    lines = spark.read.parquet(f"{small_dir}/discharge_delivery.parquet").withColumn("Total_Charges", F.lit("0"))
+    lines.write.parquet(f"{tmp_path}/discharge_delivery.parquet")
+    assert jobs.star_build(spark, str(tmp_path)).collect() == []
+    assert jobs.delivery_year_append(spark, str(tmp_path)).count() > 0
+
+
+def test_loads_name_the_same_members(spark, small_dir, tmp_path):
+    """Members added from a delivery are those that the yearly append finds: it adds none after them."""
+    for name in WAREHOUSE_DIMENSIONS:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs.delivery_new_members(spark, small_dir, str(tmp_path))
+    for name in ("discharge_fact", "discharge_delivery"):
+        os.symlink(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    before = {name: spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in WAREHOUSE_DIMENSIONS}
+    fact = jobs.delivery_year_append(spark, str(tmp_path))
+    for name in before:
+        key = WAREHOUSE_DIMENSIONS[name][2]
+        assert fact.where(F.col(key).isNotNull()).select(key).distinct().join(before[name], key, "left_anti").join(
+            spark.read.parquet(f"{small_dir}/discharge_fact.parquet").select(key), key, "left_anti").count() == 0  # orphans apart

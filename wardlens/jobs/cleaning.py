@@ -260,13 +260,12 @@ STRICT_KEY = ["permanent_facility_id", "age_group", "gender", "race", "ethnicity
               "length_of_stay", "total_charges", "total_costs"]
 
 
-def delivery_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strictly validated delivery as a typed table with one line per discharge, written partitioned by discharge year.
+def strict_load(spark: SparkSession, data_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """The strictly validated delivery, stored under ``work`` with a ledger of all lines removed.
 
-    Beside it lie the rejected lines with their reasons, and a ledger of all lines removed: per
-    reject reason, without charges above 0, and as repeats.  Returns the stored table.
+    Returns the discharges (partitioned by year) and the lines removed with their ``reason``; the ledger
+    counts them.
     """
-    work = new_work_dir(spark, "delivery_strict_load")
     kept, rejected = cleaning.split_rejects(_rejects(spark, data_dir), f"{work}/lines")
     repaired = cleaning.repair_delivery(kept, keep_id="row_id", staging=f"{work}/parsed")
     stored = write_partitioned(cleaning.dedup_survivor(repaired, STRICT_KEY, ["row_id"]), f"{work}/discharges", "discharge_year")
@@ -276,7 +275,22 @@ def delivery_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(cleaning.removed_lines(repaired, stored, "repeat"))
     )
     ledger.write.parquet(f"{work}/ledger")
-    return stored.select("row_id", *CLEAN_COLUMNS)
+    parsed = spark.read.parquet(f"{work}/parsed").select("row_id")
+    removed = (
+        rejected.select("row_id", F.col("reject_reason").alias("reason"))
+        .unionByName(kept.select("row_id").join(parsed, "row_id", "left_anti").withColumn("reason", F.lit("charges_not_positive")))
+        .unionByName(parsed.join(stored, "row_id", "left_anti").withColumn("reason", F.lit("repeat")))
+    )
+    return stored.select("row_id", *CLEAN_COLUMNS), removed
+
+
+def delivery_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strictly validated delivery as a typed table with one line per discharge, written partitioned by discharge year.
+
+    Beside it lie the rejected lines with their reasons, and a ledger of all lines removed: per
+    reject reason, without charges above 0, and as repeats.  Returns the stored table.
+    """
+    return strict_load(spark, data_dir, new_work_dir(spark, "delivery_strict_load"))[0]
 
 
 DELIVERY_STRICT_LOAD_SQL = f"""

@@ -52,6 +52,64 @@ FROM discharge_fact {" ".join(f"LEFT JOIN {t} USING ({DIMENSION_KEYS[t]})" for t
 """ for name, c in STORE_DIMENSIONS.items())
 
 
+def dashboard_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading values of every dimension by five metrics, per year and region and over all, from the stored sums; written."""
+    rankings = marts.top_values(aggregate_store(spark, data_dir))
+    path = f"{new_work_dir(spark, 'dashboard_rankings')}/rankings"
+    rankings.write.parquet(path)
+    return spark.read.schema(rankings.schema).parquet(path)
+
+
+# Straight from the discharges, without the store.
+DASHBOARD_RANKINGS_SQL = f"""
+WITH f AS (SELECT * FROM discharge_fact {" ".join(f"LEFT JOIN {t} USING ({DIMENSION_KEYS[t]})" for t in STORE_TABLES)}),
+v AS ({" UNION ALL ".join(f"SELECT '{name}' AS dimension, {c} AS value, discharge_year AS y, hospital_service_area AS r, total_charges AS c, total_costs AS k, length_of_stay AS s FROM f" for name, c in STORE_DIMENSIONS.items())}),
+g AS (SELECT dimension, value, y, r, GROUPING(r) AS all_regions, count(*) AS cases, sum(c) AS c, sum(k) AS k, avg(c::DOUBLE) AS ac, avg(s) AS s
+      FROM v GROUP BY GROUPING SETS ((dimension, value, y, r), (dimension, value, y), (dimension, value, r), (dimension, value))),
+m AS (SELECT dimension, y AS discharge_year, r AS region, value, unnest(['cases', 'total_charges', 'total_costs', 'avg_charges', 'avg_stay']) AS metric,
+        unnest([cases::DOUBLE, coalesce(c, 0)::DOUBLE, coalesce(k, 0)::DOUBLE, ac, s]) AS amount FROM g WHERE all_regions = 1 OR r IS NOT NULL)
+SELECT dimension, metric, discharge_year, region,
+  (row_number() OVER (PARTITION BY dimension, metric, discharge_year, region ORDER BY amount DESC, value NULLS FIRST))::INTEGER AS rank, value, amount
+FROM m WHERE amount IS NOT NULL QUALIFY rank <= 10
+"""
+
+
+def charge_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly change in charges: more discharges, costlier kinds of cases, or higher charges for the same kind."""
+    rows = marts.flat_rows(tables(spark, data_dir), {name: DIMENSION_KEYS[name] for name in ("dim_hospital", "dim_drg")})
+    rows = rows.withColumnRenamed("hospital_service_area", "region")
+    return marts.charge_change_drivers(rows, "region", "discharge_year", ["apr_drg_code", "apr_severity_code"], "total_charges")
+
+
+CHARGE_CHANGE_DRIVERS_SQL = """
+WITH g AS (SELECT hospital_service_area AS region, discharge_year AS y, apr_drg_code AS d, apr_severity_code AS s, count(*) AS n, sum(total_charges) AS t
+           FROM discharge_fact LEFT JOIN dim_hospital USING (hospital_id) LEFT JOIN dim_drg USING (drg_id) WHERE total_charges IS NOT NULL GROUP BY ALL),
+r AS (SELECT region, y, sum(n) AS n, sum(t) AS t FROM g GROUP BY ALL),
+p AS (SELECT a.region, a.y, sum(a.n * (a.t::DOUBLE / a.n - b.t::DOUBLE / b.n)) AS price FROM g a JOIN g b
+      ON a.region IS NOT DISTINCT FROM b.region AND a.y = b.y + 1 AND a.d IS NOT DISTINCT FROM b.d AND a.s IS NOT DISTINCT FROM b.s GROUP BY ALL),
+e AS (SELECT a.region, a.y, (a.t - b.t)::DECIMAL(22,2) AS change, (a.n - b.n)::DOUBLE * b.t::DOUBLE / b.n AS volume
+      FROM r a JOIN r b ON a.region IS NOT DISTINCT FROM b.region AND a.y = b.y + 1)
+SELECT e.region, e.y AS discharge_year, change, volume AS volume_effect, coalesce(price, 0) AS price_effect,
+  change::DOUBLE - volume - coalesce(price, 0) AS mix_effect FROM e LEFT JOIN p ON e.region IS NOT DISTINCT FROM p.region AND e.y = p.y
+"""
+
+
+def bed_census_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients who arrive, leave and stay overnight per hospital and day."""
+    fact = table(spark, data_dir, "discharge_fact").select("fact_id", "hospital_id", "length_of_stay")
+    return marts.bed_census(fact.join(table(spark, data_dir, "discharge_time"), "fact_id"), "hospital_id", "discharged_at", "length_of_stay")
+
+
+BED_CENSUS_DAILY_SQL = """
+WITH s AS (SELECT hospital_id, discharged_at::DATE AS gone, floor(length_of_stay)::INTEGER AS n FROM discharge_fact JOIN discharge_time USING (fact_id)
+           WHERE discharged_at IS NOT NULL AND length_of_stay >= 0 AND isfinite(length_of_stay)),
+m AS (SELECT hospital_id, gone - n AS day, 1 AS arrivals, 0 AS departures, 0 AS overnight FROM s
+      UNION ALL SELECT hospital_id, gone, 0, 1, 0 FROM s
+      UNION ALL SELECT hospital_id, gone - 1 - unnest(range(n))::INTEGER, 0, 0, 1 FROM s)
+SELECT hospital_id, day, sum(arrivals)::BIGINT AS arrivals, sum(departures)::BIGINT AS departures, sum(overnight)::BIGINT AS overnight FROM m GROUP BY ALL
+"""
+
+
 def facility_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hospital's charges, stays and deaths against what its mix of cases lets expect."""
     return marts.facility_benchmark(table(spark, data_dir, "discharge_fact"), table(spark, data_dir, "dim_hospital"))

@@ -208,13 +208,12 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "star_build")
     flat = clean_delivery(delivery(spark, data_dir), keep_id="row_id", staging=f"{work}/parsed")
     flat.write.parquet(f"{work}/flat")
-    star = warehouse.build_star(spark.read.parquet(f"{work}/flat"), order="row_id")
+    star = warehouse.build_star(spark.read.schema(flat.schema).parquet(f"{work}/flat"), order="row_id")
     for name, df in star.items():
         if name == "discharge_fact":
-            df.write.partitionBy("discharge_year").parquet(f"{work}/{name}")
+            fact = warehouse.write_partitioned(df, f"{work}/{name}", "discharge_year")
         else:
             df.write.parquet(f"{work}/{name}")
-    fact = spark.read.parquet(f"{work}/discharge_fact")
     return fact.select(*star["discharge_fact"].columns)
 
 
@@ -229,31 +228,19 @@ def delivery_year_append(spark: SparkSession, data_dir: str, force: bool = False
     """
     work = new_work_dir(spark, "delivery_year_append")
     src = tables(spark, data_dir)
-    for name, df in src.items():
-        if name == "discharge_fact":
-            df.write.partitionBy("discharge_year").parquet(f"{work}/{name}")
-        else:
-            df.write.parquet(f"{work}/{name}")
-    stored = {name: spark.read.parquet(f"{work}/{name}") for name in src}
-    warehouse.warehouse_fields(distinct_lines(delivery(spark, data_dir))).write.parquet(f"{work}/lines")
-    lines = spark.read.parquet(f"{work}/lines")
-    for name, (keys, attrs, id_col) in warehouse.WAREHOUSE_DIMENSIONS.items():
-        new = warehouse.unseen_members(lines, stored[name], keys, attrs, id_col, "row_id")
-        new.write.mode("append").parquet(f"{work}/{name}")
-    dims = {name: spark.read.parquet(f"{work}/{name}") for name in src if name != "discharge_fact"}
-    fact_path = f"{work}/discharge_fact"
-    top = stored["discharge_fact"].agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))
-    rows = warehouse.full_fact_rows(lines.crossJoin(F.broadcast(top)), dims, F.col("_top") + F.col("row_id"))
-    rows = rows.where(F.col("discharge_year").isNotNull())
-    loaded = warehouse.loaded_years(spark.read.parquet(fact_path)).withColumn("_loaded", F.lit(True))
-    marked = rows.join(loaded, "discharge_year", "left").withColumn(
-        "_arrival", F.when(F.col("_loaded").isNull(), F.lit("new")).otherwise(F.lit("loaded"))
-    ).drop("_loaded")
-    marked.write.partitionBy("_arrival").parquet(f"{work}/incoming")
-    incoming = spark.read.parquet(f"{work}/incoming")
-    if force:
-        refused = incoming.where(F.col("_arrival") == "loaded")
-        warehouse.overwrite_partitions(refused.select(*FACT_COLUMNS), fact_path, "discharge_year")
-    accepted = incoming.where(F.col("_arrival") == "new")
-    accepted.select(*FACT_COLUMNS).write.mode("append").partitionBy("discharge_year").parquet(fact_path)
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    stored = {name: warehouse.write_partitioned(df, f"{work}/{name}", "discharge_year") if name == "discharge_fact" else df for name, df in src.items()}
+    raw = distinct_lines(delivery(spark, data_dir))
+    missing = warehouse.missing_members(raw, src)
+    missing.write.parquet(f"{work}/members")
+    missing = spark.read.schema(missing.schema).parquet(f"{work}/members")
+    for name in warehouse.WAREHOUSE_DIMENSIONS:
+        src[name].unionByName(warehouse.member_rows(missing, name, src[name])).write.parquet(f"{work}/{name}")
+        stored[name] = spark.read.schema(src[name].schema).parquet(f"{work}/{name}")
+    lines = warehouse.cleaned_lines(raw).where("discharge_year is not null").join(raw.select("row_id", "batch_id", "received_at"), "row_id")
+    top = src["discharge_fact"].agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))
+    rows = warehouse.fact_rows(lines, stored, top).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in src["discharge_fact"].schema])
+    fact_path, loaded = f"{work}/discharge_fact", warehouse.loaded_years(src["discharge_fact"])
+    accepted = rows if force else rows.join(loaded, "discharge_year", "left_anti")
+    # Accepted years replace their stored slices, which only ``force`` lets exist.
+    warehouse.overwrite_partitions(accepted.select(*FACT_COLUMNS), fact_path, "discharge_year")
+    return spark.read.schema(stored["discharge_fact"].schema).parquet(fact_path).select(*FACT_COLUMNS)

@@ -12,6 +12,7 @@ first, checked, then swapped in with dynamic partition overwrite.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from wardlens.functions.parse import parse_decimal_money, parse_int_strict, parse_truncated_int
 from wardlens.functions.text import age_group_order, clean_text, normalize_gender, utrim
-from wardlens.operators.cleaning import dedup_survivor, impute_unknown, typed_delivery
+from wardlens.operators.cleaning import dedup_survivor, fix_negative, impute_unknown, typed_delivery
 from wardlens.session import new_work_dir
 
 
@@ -158,14 +159,6 @@ def member_ids(rows: DataFrame, dim: DataFrame, keys: Sequence[str], id_col: str
     return lookup(rows, dim, _caseless(keys), _caseless(keys), id_col, null_safe=True)
 
 
-def unseen_members(rows: DataFrame, dim: DataFrame, keys: Sequence[str], attrs: Sequence[str], id_col: str, order: str) -> DataFrame:
-    """Members that ``rows`` name and ``dim`` lacks, with ids above the largest in ``dim`` and in its columns and types."""
-    new = member_ids(members(rows, keys, attrs, order), dim, keys, id_col).where(F.col(id_col).isNull()).drop(id_col)
-    top = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
-    numbered = surrogate_ids(new.crossJoin(F.broadcast(top)), F.col("_top") + 1, id_col)
-    return numbered.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in dim.schema])
-
-
 # Warehouse spelling of the age groups, youngest first.
 WAREHOUSE_AGE_GROUPS = ["0-17", "18-29", "30-49", "50-69", "70 or Older"]
 
@@ -198,40 +191,6 @@ def lookup_keys(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def warehouse_fields(lines: DataFrame) -> DataFrame:
-    """Delivered lines with the natural keys and attributes of all dimensions under their warehouse names.
-
-    A key that the warehouse never leaves empty gets an unknown member where the line names none:
-    ``Unknown`` for text, 0 for facility and DRG numbers.  Only the procedure may be missing.
-    """
-    def known(column: Column) -> Column:
-        return F.coalesce(column, F.lit("Unknown"))
-
-    age = F.element_at(F.array(*[F.lit(a) for a in WAREHOUSE_AGE_GROUPS]), age_group_order("Age_Group"))
-    return lines.withColumns({
-        "operating_certificate_number": known(clean_text("Operating_Certificate_Number")),
-        "permanent_facility_id": F.coalesce(parse_truncated_int("Permanent_Facility_Id"), F.lit(0)),
-        "facility_name": known(clean_text("Facility_Name")),
-        "hospital_service_area": clean_text("Hospital_Service_Area"),
-        "hospital_county": clean_text("Hospital_County"),
-        "age_group": known(age), "gender": F.coalesce(normalize_gender("Gender"), F.lit("U")),
-        "race": clean_text("Race"), "ethnicity": clean_text("Ethnicity"), "zip_code_3digits": clean_text("Zip_Code_3digits"),
-        "ccsr_diagnosis_code": F.upper(known(clean_text("CCSR_Diagnosis_Code"))),
-        "ccsr_diagnosis_description": clean_text("CCSR_Diagnosis_Description"),
-        "ccsr_procedure_code": F.upper(clean_text("CCSR_Procedure_Code")),
-        "ccsr_procedure_description": clean_text("CCSR_Procedure_Description"),
-        "apr_drg_code": F.coalesce(parse_truncated_int("APR_DRG_Code"), F.lit(0)),
-        "apr_drg_description": clean_text("APR_DRG_Description"),
-        "apr_mdc_code": parse_truncated_int("APR_MDC_Code"), "apr_mdc_description": clean_text("APR_MDC_Description"),
-        "apr_severity_code": parse_truncated_int("APR_Severity_of_Illness_Code"),
-        "apr_severity_description": clean_text("APR_Severity_of_Illness_Description"),
-        "apr_risk_of_mortality": clean_text("APR_Risk_of_Mortality"),
-        "apr_medical_surgical_description": clean_text("APR_Medical_Surgical_Description"),
-        "payment_typology_1": known(clean_text("Payment_Typology_1")),
-        "payment_typology_2": clean_text("Payment_Typology_2"), "payment_typology_3": clean_text("Payment_Typology_3"),
-    })
-
-
 def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Delivered lines -> fact rows: dimension keys looked up from natural codes, year, stay
     and charges parsed."""
@@ -243,26 +202,6 @@ def build_fact(lines: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def full_fact_rows(lines: DataFrame, dims: Mapping[str, DataFrame], fact_id: Column) -> DataFrame:
-    """Lines with ``warehouse_fields`` -> complete fact rows in the warehouse layout: all six keys, every
-    measure parsed (negative stay to 0), the delivery batch and receipt time as load marks."""
-    for name, (keys, _, id_col) in WAREHOUSE_DIMENSIONS.items():
-        lines = member_ids(lines, dims[name], keys, id_col)
-    stay = parse_truncated_int("Length_of_Stay").cast("double")
-    return lines.select(
-        fact_id.alias("fact_id"), "hospital_id", "patient_demo_id", "diagnosis_id", "procedure_id", "drg_id",
-        "payment_id", parse_int_strict("Discharge_Year").alias("discharge_year"),
-        clean_text("Type_of_Admission").alias("type_of_admission"),
-        clean_text("Patient_Disposition").alias("patient_disposition"),
-        F.upper(clean_text("Emergency_Department_Indicator")).alias("emergency_department_indicator"),
-        F.when(stay < 0, F.lit(0.0)).otherwise(stay).alias("length_of_stay"),
-        parse_decimal_money("Total_Charges", "$,").alias("total_charges"),
-        parse_decimal_money("Total_Costs", "$,").alias("total_costs"),
-        parse_truncated_int("Birth_Weight").cast("double").alias("birth_weight"),
-        "batch_id", F.col("received_at").alias("loaded_at"),
-    )
-
-
 def loaded_years(fact: DataFrame, year_col: str = "discharge_year") -> DataFrame:
     """Distinct years present in a fact table (partition values when stored by year)."""
     return fact.select(year_col).where(F.col(year_col).isNotNull()).distinct()
@@ -367,6 +306,12 @@ def _alike(name: str, value: Column) -> Column:
 DELIVERED_NAMES = {"apr_severity_code": "apr_severity_of_illness_code", "apr_severity_description": "apr_severity_of_illness_description"}
 
 
+def cleaned_lines(delivery: DataFrame, order: str = "row_id") -> DataFrame:
+    """Every delivered line typed, with negative stays as 0 and missing categories as 'Unknown', under lower-case names."""
+    lines = impute_unknown(fix_negative(typed_delivery(delivery, keep_id=order), ["Length_of_Stay"]))
+    return lines.toDF(*[c.lower() for c in lines.columns])
+
+
 def missing_members(delivery: DataFrame, dims: Mapping[str, DataFrame], order: str = "row_id") -> DataFrame:
     """Members that delivered lines name and the dimensions lack: ``(dimension, member, lines, first)``.
 
@@ -374,7 +319,7 @@ def missing_members(delivery: DataFrame, dims: Mapping[str, DataFrame], order: s
     the parts and attributes of the line with the smallest ``order``.  Only a NULL procedure is no member.
     Lines are read once for all dimensions and counted per member before the shuffle.
     """
-    lines = impute_unknown(typed_delivery(delivery, keep_id=order))
+    lines = cleaned_lines(delivery, order)
     named, known = [], None
     for table, (keys, attrs, _) in WAREHOUSE_DIMENSIONS.items():
         def field(c: str) -> Column:
@@ -401,3 +346,38 @@ def member_rows(missing: DataFrame, table: str, dim: DataFrame) -> DataFrame:
     rows = missing.where(F.col("dimension") == table).select(*[v.alias(c) for c, v in values.items()]).crossJoin(F.broadcast(top))
     numbered = surrogate_ids(rows, F.col("_top") + 1, id_col)
     return numbered.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in dim.schema])
+
+
+def fact_rows(lines: DataFrame, dims: Mapping[str, DataFrame], top: DataFrame, order: str = "row_id") -> DataFrame:
+    """Cleaned delivered lines as fact rows in the warehouse's columns, with new ids above the one in ``top``.
+
+    Members are found as ``missing_members`` compares them, so once those are in ``dims`` every line has its keys.
+    ``batch_id`` and ``received_at`` of the lines become the load marks.
+    """
+    for name, (keys, _, id_col) in WAREHOUSE_DIMENSIONS.items():
+        delivered = {k: _alike(k, F.col(DELIVERED_NAMES.get(k, k))) for k in keys}
+        lines = lookup(lines, dims[name], delivered, {k: _alike(k, F.col(k)) for k in keys}, id_col, null_safe=True)
+    measures = [F.col(c).cast("double").alias(c) if c in ("length_of_stay", "birth_weight") else F.col(c) for c in FACT_MEASURES]
+    rows = lines.select(*[spec[2] for spec in WAREHOUSE_DIMENSIONS.values()], *measures, "batch_id", F.col("received_at").alias("loaded_at"), order)
+    return surrogate_ids(rows.crossJoin(F.broadcast(top)), F.col("_top") + 1, "fact_id").drop("_top")
+
+
+def held_lines(lines: DataFrame, facts: DataFrame, fields: Sequence[str], order: str = "row_id") -> DataFrame:
+    """The ``order`` of lines for which ``facts``, joined to its dimensions, has a row equal in ``fields``.
+
+    Text is compared as member keys are (see ``_alike``), numbers by value, NULL equal to NULL.  Facts are first
+    cut down to those equal to some line, so a large fact table isn't shuffled for a small delivery.
+    """
+    texts = {f for f in fields if isinstance(lines.schema[f].dataType, T.StringType)}
+
+    def compared(rows: DataFrame) -> list[Column]:
+        return [(_alike(f, F.col(f)) if f in texts else F.col(f).cast("decimal(18,2)")).alias(f"_k{i}") for i, f in enumerate(fields)]
+
+    def equal(left: DataFrame, right: DataFrame) -> Column:
+        conditions = [left[f"_k{i}"].eqNullSafe(right[f"_k{i}"]) for i in range(len(fields))]
+        return reduce(Column.__and__, conditions)
+
+    named, stored = lines.select(order, *compared(lines)), facts.select(*compared(facts))
+    wanted = named.drop(order).distinct().alias("wanted")
+    found = stored.join(wanted, equal(stored, wanted), "left_semi").distinct()
+    return named.join(found, equal(named, found), "left_semi").select(order)
