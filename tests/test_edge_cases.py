@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import spark_rows
 from wardlens.functions.quantiles import exact_median, index_quartiles, interpolated_percentiles
-from wardlens.operators import casemix, cleaning, olap, stats
+from wardlens.operators import casemix, cleaning, mining, olap, stats
 from wardlens.plans.model import Contains, StarModel, cube_query
 
 FACT_SCHEMA = ("fact_id bigint, hospital_id bigint, patient_demo_id bigint, diagnosis_id bigint, procedure_id bigint, "
@@ -177,3 +177,41 @@ def test_equal_values_reach_the_ranking_as_one_row(spark):
         f"_lo_{r.name} double, _hi_{r.name} double, _k_{r.name} long, _base_{r.name} long" for r in MEDIAN_RANKS))
     assert bracketed_values(rows, brackets, [], MEDIAN_RANKS).count() == 2
     assert exact_median(rows, [], "_x").first()["median"] == 3.0
+
+
+def test_pairs_of_full_baskets(spark):
+    # Made-up baskets that all hold every one of 300 codes but their own.
+    codes = [f"C{i:03d}" for i in range(300)]
+    items = spark.createDataFrame([([c for j, c in enumerate(codes) if j != i % 300],) for i in range(600)], "items array<string>")
+    found = mining.pair_association(items, 0.5).collect()
+    assert len(found) == 300 * 299 // 2
+    assert {r["both"] for r in found} == {596} and {round(r["confidence"], 9) for r in found} == {round(596 / 598, 9)}
+    assert mining.pair_association(items.where("false"), 0.5).collect() == []
+
+
+def test_smoothing_of_long_series(spark):
+    # Two made-up series with gaps, one of them cut into many ranges.
+    draw = random.Random(4)
+    rows = [("a" if i % 10 else None, i, None if i < 13 or draw.random() < 0.2 else draw.uniform(-5, 50)) for i in range(30_000)]
+    found = {(r.g, r.t): r.smoothed for r in stats.exp_smoothing(spark.createDataFrame(rows, "g string, t int, v double"), "t", "v", 0.3, ["g"]).collect()}
+    state = {}
+    for g, t, v in rows:
+        last = state.get(g)
+        state[g] = last if v is None else v if last is None else 0.3 * v + 0.7 * last
+        assert found[g, t] is None if state[g] is None else math.isclose(found[g, t], state[g], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_medians_shuffle_no_rows_by_group(spark, monkeypatch):
+    from wardlens.functions import quantiles
+
+    plans = []
+    keep = quantiles.stored
+    monkeypatch.setattr(quantiles, "stored", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or keep(df, name))
+    rows = spark.range(50_000).select((F.col("id") % 3).alias("hospital"), F.rand(1).alias("x"))
+    found = quantiles.exact_median(rows, ["hospital"], "x")
+    plans.append(found._jdf.queryExecution().toString())
+    assert found.count() == 3 and len(plans) == 3
+    # Rows meet their group's statistics by broadcast in both passes; only counted values of a bracket are ever shuffled.
+    counting, ranking = (plan[plan.index("== Physical Plan =="):] for plan in plans[1:])
+    assert "BroadcastHashJoin" in counting and "SortMergeJoin" not in counting
+    assert "BroadcastHashJoin" in ranking[ranking.index("partial_count(1)"):]

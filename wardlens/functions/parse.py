@@ -13,8 +13,8 @@ from wardlens.functions.text import utrim
 
 # Plain amount: optional sign, digits, optional point with digits.
 _AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Finite decimal number: optional sign, digits with optional fraction, optional exponent.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Finite decimal number: optional sign, digits, optional fraction, optional exponent.
+_NUMBER = r"^[+-]?[0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?$"
 # Integer text.
 _INTEGER = r"^[+-]?[0-9]+$"
 

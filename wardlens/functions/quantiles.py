@@ -9,11 +9,14 @@ each wanted rank is bracketed instead:
 2. one aggregation counting, per group, the values below each bracket and up
    to its top -- this proves the wanted rank lies inside, and a bracket that
    misses (possible for tiny groups) is widened to the whole range;
-3. only the distinct values inside a bracket are ranked with a window, each with
-   its count and offset by the count below the bracket.  A bracket spans about
-   ``6 n / accuracy`` rows besides copies of its end values.
-
-The result is exact.  Group keys may be NULL (NULL is a group of its own).
+3. the distinct values inside a bracket are counted, a bracket spanning about
+   ``6 n / accuracy`` rows besides copies of its end values, and the counts are
+   summed over ``PARTS`` equal parts of it; only the values of the part that
+   holds the rank are ranked with a window.
+
+The statistics of the first two steps are one row per group and stored, so Spark
+knows their size and broadcasts them: no step shuffles the rows by group.  The
+result is exact.  Group keys may be NULL (NULL is a group of its own).
 """
 
 from __future__ import annotations
@@ -23,13 +26,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from wardlens.session import new_work_dir
+from wardlens.session import stored
 
 _INF = float("inf")
 
 # Sketch accuracy: each bracket holds about 6 n / ACCURACY values of a group.
 ACCURACY = 100_000
+# Equal parts of a bracket, of which one is ranked.
+PARTS = 1024
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,7 @@ class Rank:
     rank: Callable[[Column], Column]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not keys:
         return left.crossJoin(F.broadcast(right))  # right has exactly one row
     renamed = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in right.columns if c not in keys])
@@ -95,10 +101,10 @@ def order_statistics(
         stats = stats.withColumn(f"_k_{r.name}", r.rank(F.col("n")).cast("long"))
         stats = stats.withColumn(f"_lo_{r.name}", F.col("_pa")[2 * i]).withColumn(f"_hi_{r.name}", F.col("_pa")[2 * i + 1])
         cols += [f"_k_{r.name}", f"_lo_{r.name}", f"_hi_{r.name}"]
-    stats = stats.select(*cols)
+    stats = stored(stats.select(*cols), "order_statistics")
 
     # Pass 2: prove each bracket holds its rank; widen the ones that do not.
-    joined = _null_safe_join(x, stats, keys)
+    joined = null_safe_join(x, stats, keys)
     counts = []
     for r in ranks:
         counts += [
@@ -116,22 +122,26 @@ def order_statistics(
             .withColumn(f"_base_{r.name}", F.when(lo_ok, below).otherwise(F.lit(0)).cast("long"))
         )
         bounds += [f"_k_{r.name}", f"_lo_{r.name}", f"_hi_{r.name}", f"_base_{r.name}"]
-    checked = checked.select(*bounds)
-
-    # One small row per group, written once: the last pass reads it instead of repeating the first two.
-    path = new_work_dir(df.sparkSession, "order_statistics")
-    checked.write.parquet(path)
-    checked = df.sparkSession.read.schema(checked.schema).parquet(path)
-
-    # Pass 3: rank only the bracketed values, each distinct value once with its count.
-    upto = F.sum("_count").over(Window.partitionBy(*keys, "_rank").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0))
+    checked = stored(checked.select(*bounds), "order_statistics")
+
+    # Pass 3: find the part of each bracket that holds the rank, then rank its values alone.
+    values = bracketed_values(x, checked, keys, ranks)
+    parts = values.groupBy(*keys, "_rank", "_k", "_base", "_part").agg(F.sum("_count").alias("_rows"))
+    parts = parts.withColumn("_end", F.col("_base") + F.sum("_rows").over(_running([*keys, "_rank"], "_part")))
+    holding = parts.where((F.col("_end") > F.col("_k")) & (F.col("_end") - F.col("_rows") <= F.col("_k")))
+    holding = holding.select(*keys, "_rank", "_part", (F.col("_end") - F.col("_rows")).alias("_start"))
+    close = null_safe_join(values, holding, [*keys, "_rank", "_part"])
     hit = (
-        bracketed_values(x, checked, keys, ranks).withColumn("_upto", F.col("_base") + upto)
+        close.withColumn("_upto", F.col("_start") + F.sum("_count").over(_running([*keys, "_rank"], "_x")))
         .where((F.col("_upto") > F.col("_k")) & (F.col("_upto") - F.col("_count") <= F.col("_k")))
         .groupBy(*keys)
         .agg(*[F.max(F.when(F.col("_rank") == r.name, F.col("_x"))).alias(r.name) for r in ranks])
     )
-    return _null_safe_join(checked.select(*keys, "n"), hit, keys)
+    return null_safe_join(checked.select(*keys, "n"), hit, keys)
+
+
+def _running(by: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def bracketed_values(x: DataFrame, brackets: DataFrame, keys: Sequence[str], ranks: Sequence[Rank]) -> DataFrame:
@@ -139,13 +149,19 @@ def bracketed_values(x: DataFrame, brackets: DataFrame, keys: Sequence[str], ran
 
     Counts are combined before the shuffle, so a value shared by most rows of a group is one row here.
     """
+    def part(low: Column, high: Column) -> Column:
+        # A bracket without ends, or of one value, is one part.
+        share = F.try_divide(F.col("_x") - low, high - low)
+        return F.when((low > -_INF) & (high < _INF), F.floor(share * PARTS).cast("int"))
+
     inside = [
         F.when(F.col("_x").between(F.col(f"_lo_{r.name}"), F.col(f"_hi_{r.name}")),
-               F.struct(F.lit(r.name).alias("_rank"), F.col(f"_k_{r.name}").alias("_k"), F.col(f"_base_{r.name}").alias("_base")))
+               F.struct(F.lit(r.name).alias("_rank"), F.col(f"_k_{r.name}").alias("_k"), F.col(f"_base_{r.name}").alias("_base"),
+                        F.coalesce(part(F.col(f"_lo_{r.name}"), F.col(f"_hi_{r.name}")), F.lit(0)).alias("_part")))
         for r in ranks
     ]
-    found = _null_safe_join(x, brackets, keys).select(*keys, "_x", F.explode(F.array_compact(F.array(*inside))).alias("_in"))
-    return found.select(*keys, "_x", "_in.*").groupBy(*keys, "_rank", "_k", "_base", "_x").agg(F.count(F.lit(1)).alias("_count"))
+    found = null_safe_join(x, brackets, keys).select(*keys, "_x", F.explode(F.array_compact(F.array(*inside))).alias("_in"))
+    return found.select(*keys, "_x", "_in.*").groupBy(*keys, "_rank", "_k", "_base", "_part", "_x").agg(F.count(F.lit(1)).alias("_count"))
 
 
 MEDIAN_RANKS = [
@@ -175,15 +191,23 @@ def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return one_row
 
 
-def interpolated_percentiles(
-    df: DataFrame, keys: Sequence[str], value: Column | str, probs: dict[str, float]
-) -> DataFrame:
-    """Percentiles by linear interpolation between order statistics at position p*(n-1)."""
+def percentile_ranks(probs: dict[str, float]) -> list[Rank]:
+    """The two ranks around each probability's position."""
     ranks = []
     for name, p in probs.items():
         ranks.append(Rank(f"_{name}_lo", p, lambda n, p=p: F.floor(F.lit(p) * (n - 1))))
         ranks.append(Rank(f"_{name}_hi", p, lambda n, p=p: F.ceil(F.lit(p) * (n - 1))))
-    out = order_statistics(df, keys, value, ranks)
+    return ranks
+
+
+def interpolated_percentiles(
+    df: DataFrame, keys: Sequence[str], value: Column | str, probs: dict[str, float], sketch: DataFrame | None = None
+) -> DataFrame:
+    """Percentiles by linear interpolation between order statistics at position p*(n-1).
+
+    ``sketch`` may supply the first pass, as for ``order_statistics`` with ``percentile_ranks(probs)``.
+    """
+    out = order_statistics(df, keys, value, percentile_ranks(probs), sketch=sketch)
     cols = [*keys, "n"]
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("n") - 1)

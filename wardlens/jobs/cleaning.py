@@ -167,8 +167,8 @@ def dedup_full_row(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUP_FULL_ROW_SQL = f"SELECT min(row_id) AS row_id, {', '.join(FIELDS)} FROM discharge_delivery GROUP BY ALL"
 
 
-def _rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.with_reject_reason(_lines(spark, data_dir))
+def _rejects(spark: SparkSession, data_dir: str, columns: Iterable[str] | None = None) -> DataFrame:
+    return cleaning.with_reject_reason(_lines(spark, data_dir, columns))
 
 
 _REASON_SQL = f"""CASE
@@ -197,7 +197,7 @@ STRICT_REJECT_SQL = f"SELECT row_id, {_REASON_SQL} AS reject_reason FROM {DISTIN
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines per strict-validation reject reason, and the kept ones."""
-    return cleaning.reject_counts(_rejects(spark, data_dir))
+    return cleaning.reject_counts(_rejects(spark, data_dir, cleaning.STRICT_FIELDS))
 
 
 REJECT_COUNTS_SQL = f"""

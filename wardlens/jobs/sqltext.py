@@ -29,7 +29,7 @@ def trunc_int(x: str) -> str:
     t = f"replace({trim(x)}, ',', '')"
     num = f"TRY_CAST({t} AS DOUBLE)"
     return (
-        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite({num}) "
+        f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+\\.?[0-9]*([eE][+-]?[0-9]+)?') AND isfinite({num}) "
         f"THEN TRY_CAST(trunc({num}) AS INTEGER) END"
     )
 

@@ -106,7 +106,7 @@ WHERE total_charges::DOUBLE < q1 - 1.5 * (q3 - q1) OR total_charges::DOUBLE > q3
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values tested, anomalies found and anomaly rate per method (z-score 3.0, IQR 1.5)."""
-    return stats.anomaly_report(_fact(spark, data_dir), "total_charges", "fact_id", 3.0, 1.5)
+    return stats.anomaly_report(_fact(spark, data_dir), "total_charges", 3.0, 1.5)
 
 
 ANOMALY_REPORT_SQL = f"""

@@ -135,9 +135,13 @@ def dedup_slice(df: DataFrame, in_slice: Column, keys: Sequence[str], order: Seq
     return df.where(~in_slice | in_slice.isNull()).unionByName(inside)
 
 
+# The fields that strict validation looks at.
+STRICT_FIELDS = ["Gender", "Permanent_Facility_Id", "Zip_Code_3digits", "CCSR_Diagnosis_Code"]
+
+
 # Strict validation rules, in the order they are tested: (reason, predicate on trimmed text).
 def strict_rules() -> list[tuple[str, Column]]:
-    g, fac, zip_, dx = (utrim(c) for c in ["Gender", "Permanent_Facility_Id", "Zip_Code_3digits", "CCSR_Diagnosis_Code"])
+    g, fac, zip_, dx = (utrim(c) for c in STRICT_FIELDS)
     return [
         ("gender_unknown", F.upper(g) == "U"),
         ("facility_missing", fac.isNull() | (fac == "")),

@@ -8,14 +8,16 @@ operators work on rows already aggregated to periods.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardlens.functions.numbers import pct, round_half_up
-from wardlens.functions.quantiles import exact_median, interpolated_percentiles
-from wardlens.session import new_work_dir
+from wardlens.functions.quantiles import bracket_sketch, exact_median, interpolated_percentiles, null_safe_join, percentile_ranks
+from wardlens.session import new_work_dir, stored
 
 
 def describe_measure(df: DataFrame, column: str) -> DataFrame:
@@ -133,18 +135,26 @@ def anomaly_rows_iqr(df: DataFrame, column: str, id_col: str, k: float = 1.5) ->
     return df.crossJoin(F.broadcast(q)).withColumn("side", side).where(F.col("side").isNotNull()).select(id_col, column, "side")
 
 
-def anomaly_report(df: DataFrame, column: str, id_col: str, threshold: float = 3.0, k: float = 1.5) -> DataFrame:
-    """Per method: values tested, anomalies found and the rate in percent (3 places)."""
-    n = df.agg(F.count(column).alias("n"))
-    z = anomaly_rows_zscore(df, column, id_col, threshold).agg(F.count(F.lit(1)).alias("anomalies")).select(
-        F.lit("zscore").alias("method"), "anomalies"
-    )
-    i = anomaly_rows_iqr(df, column, id_col, k).agg(F.count(F.lit(1)).alias("anomalies")).select(
-        F.lit("iqr").alias("method"), "anomalies"
-    )
-    return z.unionByName(i).crossJoin(n).select(
-        "method", "n", "anomalies", round_half_up(F.try_divide(F.col("anomalies") * F.lit(100.0), F.col("n")), 3).alias("rate_pct")
-    )
+def anomaly_report(df: DataFrame, column: str, threshold: float = 3.0, k: float = 1.5) -> DataFrame:
+    """Per method: values tested, anomalies found and the rate in percent (3 places).
+
+    Reads the rows four times: for mean, deviation and a sketch of the quartiles, twice for the exact
+    quartiles, and to count both kinds of anomalies.
+    """
+    x = F.col(column).cast("double")
+    quartiles = {"_q1": 0.25, "_q3": 0.75}
+    head = stored(df.agg(*bracket_sketch(x, percentile_ranks(quartiles)), F.avg(x).alias("_mean"), F.stddev_samp(x).alias("_std")), "anomaly_report")
+    q = interpolated_percentiles(df, [], column, quartiles, sketch=head).drop("n")
+    limits = head.join(F.broadcast(q), F.lit(True), "left")
+    reach = F.lit(k) * (F.col("_q3") - F.col("_q1"))
+    found = {
+        "zscore": (F.col("_std") > 0) & (F.abs((x - F.col("_mean")) / F.col("_std")) > threshold),
+        "iqr": (x < F.col("_q1") - reach) | (x > F.col("_q3") + reach),
+    }
+    counts = df.select(column).crossJoin(F.broadcast(limits)).agg(F.count(column).alias("n"), *[F.count_if(c).alias(m) for m, c in found.items()])
+    each = counts.select("n", F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("anomalies")) for m in found])).alias("_m"))
+    return each.select(
+        "_m.method", "n", "_m.anomalies", round_half_up(F.try_divide(F.col("_m.anomalies") * F.lit(100.0), F.col("n")), 3).alias("rate_pct"))
 
 
 def _pair_stats(x: Column, y: Column, tag: str) -> list[Column]:
@@ -250,20 +260,44 @@ def moving_average(series: DataFrame, order: str, value: str, window: int = 3, b
     return series.withColumn(name, F.avg(F.col(value).cast("double")).over(w))
 
 
+# What a run of smoothing steps does to the value before it: its share, what is added, and the first value seen.
+MAP = ["_share", "_added", "_first"]
+
+
 def exp_smoothing(series: DataFrame, order: str, value: str, alpha: float = 0.3, by: Sequence[str] = (), name: str = "smoothed") -> DataFrame:
     """s_1 = v_1; s_t = alpha * v_t + (1 - alpha) * s_(t-1); a NULL value carries s_(t-1).
 
-    Each row folds the values of its series up to itself (``aggregate`` over
-    the ordered history), so the recursion stays a column expression over
-    rows already aggregated to periods.
+    Each step is a linear map of the value before it.  The series are cut into ranges, one per task, in which
+    the maps are combined row by row; the few ranges of a series are then joined up, and every row's map is applied
+    to what its range starts from.  A long series takes linear time and several tasks.  ``order`` isn't NULL.
     """
-    w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    history = F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).cast("double").alias("v"))).over(w)
-    a = F.lit(alpha)
-
-    def step(acc, item):
-        v = item["v"]
-        return F.when(v.isNull(), acc).when(acc.isNull(), v).otherwise(a * v + (F.lit(1.0) - a) * acc)
-
-    smoothed = F.aggregate(F.array_sort(history), F.lit(None).cast("double"), step)
-    return series.withColumn(name, smoothed)
+    by = list(by)
+    ranged = series.withColumn("_v", F.col(value).cast("double")).repartitionByRange(*by, order).sortWithinPartitions(*by, order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, share, added, first = None, 1.0, 0.0, None
+        for batch in batches:
+            out = []
+            for *key, v in zip(*[batch[c].to_pylist() for c in (*by, "_v")]):
+                if key != own:
+                    own, share, added, first = key, 1.0, 0.0, None
+                if v is not None:
+                    share, added, first = share * (1 - alpha), alpha * v + (1 - alpha) * added, v if first is None else first
+                out.append((share, added, first))
+            maps = [pa.array(column, pa.float64()) for column in zip(*out)] if out else [pa.array([], pa.float64())] * 3
+            yield pa.RecordBatch.from_arrays([*batch.columns, *maps], [*batch.schema.names, *MAP])
+
+    rows = stored(ranged.mapInArrow(combined, T.StructType([*ranged.schema, *[T.StructField(c, T.DoubleType()) for c in MAP]])), "exp_smoothing")
+    ends = rows.groupBy(*by, "_range").agg(F.max_by(F.struct(*MAP), order).alias("_end"))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+
+    def state(start: Column, end: Column) -> Column:
+        # A series starts from its first value, which it then keeps.
+        return end["_share"] * F.coalesce(start, end["_first"]) + end["_added"]
+
+    starts = ends.withColumn("_start", F.aggregate(
+        F.collect_list("_end").over(before), F.lit(None).cast("double"), state)).drop("_end")
+    joined = null_safe_join(rows, starts, [*by, "_range"])
+    smoothed = state(F.col("_start"), F.struct(*MAP))
+    return joined.select(*series.columns, smoothed.alias(name))
