@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,21 @@ def broadcast_if_small(df: DataFrame, row_bytes: int | Column) -> DataFrame:
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices with about ``size`` bytes in ``column``, one row at least.
+
+    Bounds the memory of a task that makes many objects of each row.
+    """
+    for batch in batches:
+        start = 0
+        while start < len(batch):
+            rows = len(batch) - start
+            while rows > 1 and batch[column].slice(start, rows).nbytes > size:
+                rows = (rows + 1) // 2
+            yield batch.slice(start, rows)
+            start += rows
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.common import broadcast_if_small, stored
+from wardlens.llm.common import broadcast_if_small, in_slices, stored
 
 # Shorter passages are left alone, however often they occur.
 LEAST_WORDS = 20
@@ -68,7 +68,7 @@ def _digest(text: str) -> int:
 def _run_rows(with_text: bool):
     """Rows of the distinct runs of each text, with their own text if asked for."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, "_text"):
             source, hashes, texts = [], [], []
             for row, text in enumerate(batch["_text"].to_pylist()):
                 found = set(runs(split_lines(text)).values())
@@ -132,5 +132,6 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
             out.append((new, len(text.split()) - len(new.split()) if len(new) < len(text) else 0))
         return pd.DataFrame(out, columns=["text", "removed_words"])
 
-    result = marked.withColumn("_kept", kept(F.col(text_column), F.col("_lost")))
+    # Not deterministic for Spark, or a filter on the new text would cut all texts a second time.
+    result = marked.withColumn("_kept", kept.asNondeterministic()(F.col(text_column), F.col("_lost")))
     return result.select(*[F.col("_kept.text").alias(c) if c == text_column else docs[c] for c in docs.columns], "_kept.removed_words")
