@@ -163,9 +163,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _phrase_rows(phrases: np.ndarray, counts: np.ndarray, max_words: int) -> pa.RecordBatch:
-    filled = np.zeros((len(phrases), max_words), dtype=np.int32)
+    filled = np.zeros((len(phrases), max_words + max_words % 2), dtype=np.int64)
     filled[:, :phrases.shape[1]] = phrases
-    return pa.RecordBatch.from_arrays([*map(pa.array, filled.T), pa.array(counts, pa.int64())], [*word_columns(max_words), "n"])
+    keys = filled[:, ::2] << 32 | filled[:, 1::2]
+    return pa.RecordBatch.from_arrays([*map(pa.array, keys.T), pa.array(counts, pa.int64())], [*key_columns(max_words), "n"])
+
+
+def key_columns(max_words: int) -> list[str]:
+    """Columns that hold two words each, as fewer bytes are shuffled that way."""
+    return [f"key{i}" for i in range((max_words + 1) // 2)]
 
 
 def word_columns(max_words: int) -> list[str]:
@@ -217,11 +223,13 @@ def frequent_phrases(coded: DataFrame, min_count: int, max_words: int) -> DataFr
 
     Returns their codes in ``word0``, ``word1`` ..., 0 after the last, and their number ``n``.
     """
-    spark, columns = coded.sparkSession, word_columns(max_words)
-    schema = ", ".join(f"{c} int" for c in columns) + ", n long"
+    spark, columns, keys = coded.sparkSession, word_columns(max_words), key_columns(max_words)
+    schema = ", ".join(f"{c} long" for c in keys) + ", n long"
 
     def summed(counts: DataFrame) -> DataFrame:
-        return stored(counts.groupBy(*columns).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrases")
+        frequent = counts.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        halves = [half for key in keys for half in (F.shiftright(key, 32), F.col(key).bitwiseAND(0xFFFFFFFF))]
+        return stored(frequent.select(*[half.cast("int").alias(c) for half, c in zip(halves, columns)], "n"), "phrases")
 
     def counted(phrases: DataFrame, length: int, task) -> DataFrame:
         """Sums over all texts and all tries that ``phrases`` need."""
