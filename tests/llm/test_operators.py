@@ -359,3 +359,16 @@ def test_site_quality_on_held_out_documents(spark, docs, none):
     assert all(kept[i] == (i % 5 != 0) for i in range(600))
     assert site_quality(docs, labels, ["toxic"]).count() == docs.count() and site_quality(none, labels, ["toxic"]).count() == 0
     assert site_quality(texts, labels.limit(0), ["toxic"]).where("kept").count() == 600
+
+
+def test_ids_of_odd_texts_equal_the_library(spark, tokenizers):
+    from tokenizers import Tokenizer
+
+    # Strings made up for this test from signs that tokenizers and Python part differently.
+    draw, signs = random.Random(8), ["\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0", " ", "'", "'S", "'ll", "É", "ß", "×", "µ", "é", "œ", "9", "a", "Ab", "$", " ", "\n", "<|endoftext|>"]
+    texts = ["".join(draw.choices(signs if i % 2 else signs[7:13] + signs[16:22], k=draw.randint(1, 30))) for i in range(2000)]
+    file = os.path.join(tokenizers, "word_bpe_49k.json")
+    packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file, 4096, 1, keep_ids=True)
+    library = Tokenizer.from_file(file)
+    for row in packed.collect():
+        assert np.frombuffer(row.ids, dtype="<u4").tolist() == library.encode(texts[row.doc_id], add_special_tokens=False).ids + [1]

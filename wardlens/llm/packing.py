@@ -8,6 +8,8 @@ place of its rank among the pieces of its length.
 from __future__ import annotations
 
 import json
+import os
+import re
 import uuid
 import zlib
 from bisect import bisect_left, insort
@@ -18,49 +20,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.common import numbered, stored
+from wardlens.llm.common import in_slices, numbered, stored
 
-CACHE_SIZE = 400_000
+# Words whose ids a worker remembers at most.
+CACHE_SIZE = 600_000
 
 
-class _Ids(dict):
-    """Token ids, as little-endian 32-bit words, of parts of texts between white space.
+class _Ids:
+    """Token ids of texts, as little-endian 32-bit words.
 
-    Parts in plain Latin script are cut by the tokenizer's own pattern and their words are encoded
+    Texts in plain Latin script are cut by the tokenizer's own pattern and their words are encoded
     once; all others go to the tokenizer as they are.
     """
 
     def __init__(self, tokenizer_json: str):
-        import regex
         from tokenizers import Tokenizer
 
-        super().__init__()
+        # A task has one core; the tokenizer's own threads would wait for work at its cost.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        settings = json.loads(tokenizer_json)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        splits = [x["pattern"]["Regex"] for x in json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split"]
-        self.words = regex.compile(splits[0])
-        self.plain = regex.compile(r"[\x21-\x7EÀ-ÿ]+")
+        splits = [x["pattern"]["Regex"] for x in settings["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split"]
+        # The classes of letters and digits, as far as plain texts have them.
+        self.words = re.compile(splits[0].replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9"))
+        self.odd = re.compile(r"[^\t\n\r\x20-\x7EÀ-ÿ]|<\|")
+        vocabulary = settings["model"]["vocab"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(settings["model"]["end_of_word_suffix"])]] = True
         self.known: dict[str, bytes] = {}
 
-    def _word(self, word: str) -> bytes:
-        if word not in self.known:
-            if len(self.known) > CACHE_SIZE:
-                self.known.clear()
-            ids = [t.id for t in self.tokenizer.model.tokenize(word)] if word.isascii() else self._encode(word)
-            self.known[word] = np.array(ids, dtype="<u4").tobytes()
-        return self.known[word]
-
-    def _encode(self, part: str) -> list[int]:
-        return self.tokenizer.encode(part, add_special_tokens=False).ids
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) > CACHE_SIZE:
-            self.clear()
-        if self.plain.fullmatch(part) and "<|" not in part:
-            ids = b"".join(map(self._word, self.words.findall(part.lower())))
-        else:
-            ids = np.array(self._encode(part), dtype="<u4").tobytes()
-        self[part] = ids
-        return ids
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words`` together; their ids are parted where a token ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+        raw = ids.tobytes()
+        self.known.update(zip(words, (raw[start:end] for start, end in zip([0, *ends], ends)), strict=True))
+
+    def of(self, texts: list[str]) -> Iterator[bytes]:
+        cut = [None if self.odd.search(text) else self.words.findall(text.lower()) for text in texts]
+        if len(self.known) > CACHE_SIZE:
+            self.known.clear()
+        new = set().union(*filter(None, cut)) - self.known.keys()
+        if new:
+            self._learn(list(new))
+        for text, words in zip(texts, cut):
+            if words is None:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            else:
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 _worker: dict[str, _Ids] = {}
@@ -84,11 +91,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         if run not in _worker:
             _worker.clear()
             _worker[run] = _Ids(shared.value)
-        get = _worker[run].__getitem__
-        for batch in batches:
+        for batch in in_slices(batches, "_text"):
             rows: list[tuple] = []
-            for row, text in enumerate(batch["_text"].to_pylist()):
-                ids = b"".join(map(get, (text or "").split())) + end
+            for row, ids in enumerate(_worker[run].of([text or "" for text in batch["_text"].to_pylist()])):
+                ids += end
                 rows += [(row, at // width, at // 4, len(part := ids[at:at + width]) // 4, zlib.crc32(part), part if keep_ids else None)
                          for at in range(0, len(ids), width)]
             source, *columns = zip(*rows) if rows else [()] * 6
