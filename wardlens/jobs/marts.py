@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.jobs.common import table, tables
+from wardlens.jobs.common import star, table, tables
 from wardlens.operators import marts
+from wardlens.operators.snapshots import sync_years
 from wardlens.operators.warehouse import WAREHOUSE_DIMENSIONS, write_partitioned
-from wardlens.session import new_work_dir
+from wardlens.plans.model import DIMENSIONS, FACT, cube_query
+from wardlens.plans.sums import write_sums
+from wardlens.session import new_work_dir, stored
 from wardlens.sources.delivery import DELIVERY_FIELDS
 
 # Delivered fields with another name in the warehouse.
@@ -124,3 +127,75 @@ s AS (SELECT hospital_id, count(*)::BIGINT AS cases, sum(c) / nullif(sum(ec) FIL
       FROM e GROUP BY hospital_id)
 SELECT hospital_id, facility_name, cases, charge_ratio, stay_ratio, deaths, expected_deaths FROM s LEFT JOIN dim_hospital USING (hospital_id)
 """
+
+
+PANEL_METRICS = ["cases", "total_charges", "avg_charges", "cost_ratio", "avg_stay", "max_stay", "charges_per_day"]
+# Panels of the overview page: dimensions and filters.
+PANELS = {
+    "region by year": (["hospital_service_area", "discharge_year"], {}),
+    "severity by age": (["apr_severity_description", "age_group"], {}),
+    "admission by payer": (["type_of_admission", "payment_typology_1"], {}),
+    "emergencies by region": (["hospital_service_area"], {"type_of_admission": "Emergency"}),
+    "extreme cases by gender": (["gender", "discharge_year"], {"apr_severity_description": "Extreme"}),
+    "all": ([], {}),
+}
+
+
+def overview_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel of the overview page, from sums that are stored once: the discharges are read a single time for all panels."""
+    model = star(spark, data_dir)
+    used = {d for dimensions, filters in PANELS.values() for d in [*dimensions, *filters]}
+    model.sums = [write_sums(model, sorted(used), f"{new_work_dir(spark, 'overview_panels')}/sums")]
+    page = None
+    for name, (dimensions, filters) in PANELS.items():
+        labels = F.array(*[F.col(d).cast("string") for d in dimensions]).cast("array<string>")
+        panel = cube_query(model, dimensions, PANEL_METRICS, filters).select(F.lit(name).alias("panel"), labels.alias("labels"), *PANEL_METRICS)
+        page = panel if page is None else page.unionByName(panel)
+    return page
+
+
+def _panel_sql(name: str, dimensions: list[str], filters: dict[str, str]) -> str:
+    used = sorted({DIMENSIONS[d].table for d in [*dimensions, *filters]} - {FACT})
+    return f"""
+SELECT '{name}' AS panel, [{", ".join(f"{d}::VARCHAR" for d in dimensions)}]::VARCHAR[] AS labels, count(*)::BIGINT AS cases, sum(total_charges)::DECIMAL(22,2) AS total_charges,
+  avg(total_charges::DOUBLE) AS avg_charges, sum(total_costs)::DOUBLE / nullif(sum(total_charges), 0)::DOUBLE AS cost_ratio, avg(length_of_stay) AS avg_stay,
+  max(length_of_stay) AS max_stay, sum(total_charges)::DOUBLE / nullif(sum(length_of_stay), 0) AS charges_per_day
+FROM discharge_fact {" ".join(f"JOIN {t} USING ({DIMENSION_KEYS[t]})" for t in used)}
+WHERE {" AND ".join(["true", *[f"{c} = '{v}'" for c, v in filters.items()]])} {f"GROUP BY {', '.join(dimensions)}" if dimensions else ""}"""
+
+
+# Straight from the discharges, without the stored sums.
+OVERVIEW_PANELS_SQL = " UNION ALL ".join(_panel_sql(name, *panel) for name, panel in PANELS.items())
+
+SPAN_COUNTS = {"hospitals": "hospital_id", "diagnoses": "diagnosis_id", "procedures": "procedure_id", "drgs": "drg_id", "patient_groups": "patient_demo_id"}
+
+
+def variety_in_year_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different hospitals, diagnoses, procedures, DRGs and patient groups each region saw in any span of years.
+
+    The counts are estimates, merged from sketches that are stored per region and year.
+    """
+    rows = marts.flat_rows(tables(spark, data_dir), {"dim_hospital": "hospital_id"}).withColumnRenamed("hospital_service_area", "region")
+    sketches = stored(marts.distinct_sketches(rows, ["region", "discharge_year"], SPAN_COUNTS), "variety_in_year_spans")
+    return marts.distinct_in_spans(sketches, "discharge_year", "region", list(SPAN_COUNTS))
+
+
+# The exact counts that the estimates come near to.
+VARIETY_IN_YEAR_SPANS_SQL = f"""
+WITH y AS (SELECT DISTINCT discharge_year AS y FROM discharge_fact WHERE discharge_year IS NOT NULL)
+SELECT hospital_service_area AS region, a.y AS from_year, b.y AS to_year, {", ".join(f"count(DISTINCT {c})::BIGINT AS {name}" for name, c in SPAN_COUNTS.items())}
+FROM discharge_fact LEFT JOIN dim_hospital USING (hospital_id) JOIN y a ON a.y <= discharge_year JOIN y b ON b.y >= discharge_year GROUP BY 1, 2, 3
+"""
+
+
+def yearly_copy_sync(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A copy of the discharges for other teams, brought up to date under ``target``: which years were new, changed or unchanged.
+
+    Only new and changed years are written.  ``target`` is a fresh folder by default, where every year is new.
+    """
+    return sync_years(table(spark, data_dir, "discharge_fact"), target or new_work_dir(spark, "yearly_copy_sync"), "discharge_year")
+
+
+YEARLY_COPY_SYNC_SQL = """
+SELECT discharge_year, 'new' AS status, NULL::BIGINT AS rows_before, count(*)::BIGINT AS rows FROM discharge_fact GROUP BY 1
+"""

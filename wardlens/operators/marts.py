@@ -41,6 +41,8 @@ def aggregate_store(rows: DataFrame, dimensions: Mapping[str, str], by: Mapping[
         F.count("length_of_stay").alias("stay_cases"), F.coalesce(F.sum("length_of_stay"), F.lit(0.0)).alias("total_stay"))
 
 
+# Sketches of distinct values have two to this power registers.
+SKETCH_BITS = 12
 STORE_KEYS = ["dimension", "value", "discharge_year", "region"]
 
 
@@ -147,3 +149,22 @@ def facility_benchmark(fact: DataFrame, hospitals: DataFrame) -> DataFrame:
         safe_ratio(F.col("length_of_stay"), F.col("expected_length_of_stay")).alias("stay_ratio"),
         F.coalesce(F.col("death"), F.lit(0)).cast("long").alias("deaths"),
         F.coalesce("expected_death", F.lit(0.0)).alias("expected_deaths"))
+
+
+def distinct_sketches(rows: DataFrame, by: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
+    """A mergeable sketch of the distinct values of each ``counted`` column (name to column) per ``by``; NULLs don't count."""
+    return rows.groupBy(*by).agg(*[F.hll_sketch_agg(F.col(c).cast("string"), F.lit(SKETCH_BITS)).alias(name) for name, c in counted.items()])
+
+
+def distinct_in_spans(sketches: DataFrame, year: str, unit: str, counted: Sequence[str]) -> DataFrame:
+    """Distinct values per ``unit`` for every span from one stored year to another, by merging the years' sketches.
+
+    Estimates with a standard error of about 1.6 %.  Rows without a year belong to no span.
+    """
+    known = sketches.where(F.col(year).isNotNull())
+    years = known.agg(F.array_sort(F.collect_set(year)).alias("_years"))
+    spans = (
+        known.crossJoin(F.broadcast(years))
+        .withColumn("from_year", F.explode(F.filter("_years", lambda y: y <= F.col(year))))
+        .withColumn("to_year", F.explode(F.filter("_years", lambda y: y >= F.col(year)))))
+    return spans.groupBy(unit, "from_year", "to_year").agg(*[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in counted])

@@ -151,11 +151,15 @@ RANGE_FILTERS = {"year_start": ("discharge_year", ">="), "year_end": ("discharge
 
 @dataclass
 class StarModel:
-    """The fact table and its dimension tables, keyed by table name."""
+    """The fact table and its dimension tables, keyed by table name.
+
+    ``sums`` are stored sums of the same star (see ``wardlens.plans.sums``); queries that they can answer don't read the fact.
+    """
 
     fact: DataFrame
     dims: dict[str, DataFrame]
     keys: dict[str, str] = field(default_factory=lambda: dict(DIMENSION_TABLES))
+    sums: Sequence[Any] = ()
 
     def resolve(self, name: str) -> Dimension:
         canonical = DIMENSION_ALIASES.get(name, name)
@@ -212,6 +216,19 @@ def _and(conds: Sequence[Column]) -> Column:
     return out
 
 
+def matching(filters: Mapping[str, Any], physical: Callable[[str], Column]) -> list[Column]:
+    """One condition per filter, on the columns that ``physical`` gives for the dimension names."""
+    conds = []
+    for name, value in filters.items():
+        if name in RANGE_FILTERS:
+            col_name, op = RANGE_FILTERS[name]
+            c = physical(col_name)
+            conds.append(c >= F.lit(value) if op == ">=" else c <= F.lit(value))
+        else:
+            conds.append(_predicate(physical(name), value))
+    return conds
+
+
 def joined_rows(model: StarModel, columns: Sequence[str], filters: Mapping[str, Any] | None = None) -> DataFrame:
     """Fact rows joined (inner, by key) to exactly the dimension tables the named columns and
     filters use, filtered.  Named dimension columns appear under the names asked for; the fact's
@@ -239,14 +256,7 @@ def joined_rows(model: StarModel, columns: Sequence[str], filters: Mapping[str,
             return F.col(d.column)
         return F.col(f"{d.table}__{d.column}")
 
-    conds = []
-    for name, value in filters.items():
-        if name in RANGE_FILTERS:
-            col_name, op = RANGE_FILTERS[name]
-            c = F.col(col_name)
-            conds.append(c >= F.lit(value) if op == ">=" else c <= F.lit(value))
-        else:
-            conds.append(_predicate(physical(name), value))
+    conds = matching(filters, physical)
     if conds:
         df = df.where(_and(conds))
     keep = [physical(n).alias(n) for n in columns]
@@ -279,10 +289,11 @@ def cube_query(
         raise ValueError(f"order must be 'asc' or 'desc', not {order!r}")
     if not metrics:
         raise ValueError("at least one metric is required")
-    rows = joined_rows(model, dimensions, filters)
     plain = [m for m in metrics if METRICS[m].holistic is None]
     holistic = [m for m in metrics if METRICS[m].holistic is not None]
-    aggs = [METRICS[m].build().alias(m) for m in plain] or [F.count(F.lit(1)).alias("_rows")]
+    sums = min((s for s in model.sums if s.answers(dimensions, metrics, filters)), key=lambda s: s.size, default=None)
+    rows = sums.rows(dimensions, filters) if sums else joined_rows(model, dimensions, filters)
+    aggs = [(sums.metric(m) if sums else METRICS[m].build()).alias(m) for m in plain] or [F.count(F.lit(1)).alias("_rows")]
     # The first pass of each exact median (count and sketch) rides along in the main aggregation.
     for i, m in enumerate(holistic):
         n, pa = bracket_sketch(F.col(METRICS[m].holistic), MEDIAN_RANKS)
