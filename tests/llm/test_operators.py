@@ -198,6 +198,8 @@ def test_text_statistics_and_outliers(spark, docs, none):
         repeated = {i + k for i in range(len(words) - 7) if seen[tuple(words[i:i + 8])] > 1 for k in range(8)}
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
         assert row.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+        lines = [line for line in (row.text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (row.n_symbols, row.n_dup_lines) == (sum(c in "#*$%&|<>" for c in row.text or ""), len(lines) - len(set(lines)))
     assert quality_verdicts(none).count() == 0
     rows = [(i, " ".join(made_up_words(i, 60 + i % 90)), "en", "a") for i in range(300)]
     rows += [(1000 + i, " ".join(w + "%%%" for w in made_up_words(i, 80)), "en", "a") for i in range(40)]
@@ -216,6 +218,21 @@ def test_word_lists_are_rejected_and_rare_repeats_kept(spark):
     assert sum(kept[i] for i in range(300)) >= 297 and all(kept[i] for i in kept if 300 <= i < 1000)
 
 
+def test_verdicts_change_smoothly_with_the_size_of_a_group(spark):
+    # A large source and one that grows, with longer words, all made up for this test.
+    def distances(size):
+        rows = [(i, " ".join(made_up_words(i, 60 + i % 90)), "en", "large") for i in range(400)]
+        rows += [(1000 + i, " ".join(w + "kata" for w in made_up_words(9000 + i, 60 + i % 90)), "en", "small") for i in range(size)]
+        found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("doc_id >= 1000").collect()
+        assert all(r.kept for r in found)
+        return {r.doc_id: r.distance for r in found}
+
+    before, after = distances(199), distances(201)
+    assert all(abs(before[i] - after[i]) < 0.5 + 0.1 * before[i] for i in before)
+    few = spark.createDataFrame([(i, " ".join(made_up_words(i, 30 + 40 * i)), None, None) for i in range(3)], "doc_id long, text string, lang string, source string")
+    assert quality_verdicts(few).where("kept").count() == 3
+
+
 def test_repeated_passages_are_cut(spark, docs, none):
     assert all("".join(split_lines(text)) == (text or "") for text in ODD)
     # Six passages of 144 words, each between unlike lines in three documents.

@@ -1,8 +1,9 @@
 """Quality rules: fixed limits on repetition and length, then robust multivariate outliers.
 
 Each document is a vector of transformed text statistics.  For each language and source the minimum
-covariance determinant gives a centre and a covariance that junk can't pull away, and documents too
-far from the centre by Mahalanobis distance are rejected.  Only DataFrame functions are used.
+covariance determinant gives a centre and a covariance that junk can't pull away.  Both are drawn towards
+those of the language, and these towards all documents, the more so the fewer documents there are.
+Documents too far from the centre by Mahalanobis distance are rejected.  Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ VECTOR = {"log_words": 0.01, "word_length": 0.01, "symbols": 0.05, "duplicate_li
 # Medians of chi-square variables with one to five degrees of freedom, and what five exceed once in 10,000.
 MEDIAN_DISTANCES, FARTHEST = (0.455, 1.386, 2.366, 3.357, 4.351), 25.74
 SUBSET, CONCENTRATION_STEPS = 0.75, 3
+# A group of so many texts counts as much as the level above it.  Above all texts stand these standard deviations, wide enough for any text.
+EVEN_SIZE = 50
+WIDEST = {"log_words": 2.0, "word_length": 3.0, "symbols": 0.5, "duplicate_lines": 0.5, "repeated_words": 0.7}
 
 
 def _repeated_words(words: Column) -> Column:
@@ -95,30 +99,33 @@ def _cholesky(covariance: Column, n: int) -> Column:
     return factor
 
 
+def _regular(covariance: Column, spread: dict[str, float]) -> Column:
+    """Cholesky factor of a covariance matrix after the variances below the least ones are raised to them."""
+    least, n = list(spread.values()), len(spread)
+    return let(F.array(*[F.greatest(covariance[_at(i, i)], F.lit(least[i] ** 2)) if i == j else covariance[_at(i, j)]
+                         for i in range(n) for j in range(i + 1)]), lambda c: _cholesky(c, n))
+
+
 def minimum_covariance_determinant(rows: DataFrame, group: str, spread: dict[str, float]) -> DataFrame:
-    """``(group, _mean, _l)``: robust centre and Cholesky factor of the covariance of each group.
+    """``(group, _n, _mean, _covariance)``: rows, robust centre and covariance (a lower triangle) of each group.
 
     ``rows`` is a stored table with a double column for every name in ``spread``, whose values are the
-    least standard deviations: smaller ones are raised to them.  From two starts, the medians with absolute deviations and the plain
-    moments, concentration steps re-estimate on the three quarters of rows nearest to the centre; the
-    start that ends with the smaller determinant wins.  All steps are grouped sums and quantile sketches.
+    least standard deviations: smaller ones are raised to them while estimating.  From two starts, the medians with absolute
+    deviations and the plain moments, concentration steps re-estimate on the three quarters of rows nearest to the centre;
+    the start that ends with the smaller determinant wins.  All steps are grouped sums and quantile sketches, and what they
+    give is stored, so that Spark knows its size and doesn't shuffle the rows by group to join it.
     """
     x = list(spread)
     n = len(x)
     moments = [F.array(*[F.avg(c) for c in x]).alias("_mean"),
                F.array(*[F.coalesce(F.covar_pop(a, b), F.lit(0.0)) for i, a in enumerate(x) for b in x[:i + 1]]).alias("_covariance")]
 
-    def factor_of(covariance: Column) -> Column:
-        """Cholesky factor after the variances below the least ones are raised to them."""
-        return let(F.array(*[F.greatest(covariance[_at(i, i)], F.lit(spread[x[i]] ** 2)) if i == j else covariance[_at(i, j)]
-                             for i in range(n) for j in range(i + 1)]), lambda c: _cholesky(c, n))
-
     def fitted(moved: DataFrame) -> DataFrame:
         """The stored models of a round, with factor and determinant."""
-        factor = stored(moved.select(group, "_start", "_mean", "_covariance", factor_of(F.col("_covariance")).alias("_l")), "quality_rules")
+        factor = stored(moved.select(group, "_start", "_mean", "_covariance", _regular(F.col("_covariance"), spread).alias("_l")), "quality_rules")
         return factor.withColumn("_log_det", sum((F.log(F.col("_l")[_at(i, i)]) for i in range(n)), F.lit(0.0)))
 
-    middle = stored(rows.groupBy(group).agg(F.array(*[F.percentile_approx(c, 0.5) for c in x]).alias("_mean")), "quality_rules")
+    middle = stored(rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.array(*[F.percentile_approx(c, 0.5) for c in x]).alias("_mean")), "quality_rules")
     deviations = [F.percentile_approx(F.abs(F.col(c) - F.col("_mean")[i]), 0.5) for i, c in enumerate(x)]
     robust = rows.join(middle, group).groupBy(group).agg(F.first("_mean").alias("_mean"), F.array(*[
         (1.4826 * deviations[i]) ** 2 if i == j else F.lit(0.0)
@@ -126,48 +133,65 @@ def minimum_covariance_determinant(rows: DataFrame, group: str, spread: dict[str
     model = fitted(robust.withColumn("_start", F.lit(0)).unionByName(rows.groupBy(group).agg(*moments).withColumn("_start", F.lit(1))))
     for _ in range(CONCENTRATION_STEPS):
         far = rows.join(model.drop("_covariance"), group).select(group, "_start", *x, _distance(x).alias("_far"))
-        near = far.groupBy(group, "_start").agg(F.percentile_approx("_far", SUBSET).alias("_cut"))
+        near = stored(far.groupBy(group, "_start").agg(F.percentile_approx("_far", SUBSET).alias("_cut")), "quality_rules")
         model = fitted(far.join(near, [group, "_start"]).where("_far <= _cut").groupBy(group, "_start").agg(*moments))
-    best = model.groupBy(group).agg(F.min_by(F.struct("_mean", "_covariance", "_l"), F.struct("_log_det", "_start")).alias("_best")).select(group, "_best.*")
+    best = stored(model.groupBy(group).agg(F.min_by(F.struct("_mean", "_covariance", "_l"), F.struct("_log_det", "_start")).alias("_best")).select(group, "_best.*"),
+                  "quality_rules")
     # The nearest rows misstate the spread; the median distance of all rows tells by how much.  Statistics without a spread of their own add nothing to it.
     spreading = sum((F.when(F.col("_covariance")[_at(i, i)] > spread[c] ** 2, 1).otherwise(0) for i, c in enumerate(x)), F.lit(0))
     expected = F.get(F.array(*map(F.lit, MEDIAN_DISTANCES)), spreading - 1)
     middle_distance = rows.join(best.select(group, "_mean", "_l"), group).groupBy(group).agg(F.percentile_approx(_distance(x), 0.5).alias("_middle"))
     scaled = best.join(middle_distance, group).withColumn("_scale", F.coalesce(F.col("_middle") / expected, F.lit(1.0)))
-    return stored(scaled.select(group, "_mean", factor_of(F.transform("_covariance", lambda v: v * F.col("_scale"))).alias("_l")), "quality_rules")
+    return stored(scaled.join(middle.select(group, "_n"), group).select(
+        group, "_n", "_mean", F.transform("_covariance", lambda v: v * F.col("_scale")).alias("_covariance")), "quality_rules")
+
+
+def _drawn(own: str, above: str, n: int) -> Column:
+    """Centre and covariance of a group and the level above it as one mixture, weighted by the group's size."""
+    mine, theirs = F.col(own), F.col(above)
+    share = (mine["_n"] / EVEN_SIZE) ** 2
+    weight = share / (1 + share)
+
+    def mixed(w: Column) -> Column:
+        apart = [mine["_mean"][i] - theirs["_mean"][i] for i in range(n)]
+        return F.struct(
+            F.array(*[theirs["_mean"][i] + w * apart[i] for i in range(n)]).alias("_mean"),
+            F.array(*[w * mine["_covariance"][_at(i, j)] + (1 - w) * theirs["_covariance"][_at(i, j)] + w * (1 - w) * apart[i] * apart[j]
+                      for i in range(n) for j in range(i + 1)]).alias("_covariance"))
+    return let(weight, mixed)
 
 
-def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups: tuple[str, ...] = ("lang", "source"),
-                     least_rows: int = 200) -> DataFrame:
+def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """One row per document: id, text statistics, ``base_failed``, ``distance`` and ``kept``.
 
-    ``base_failed``: fewer than 20 words, or over 30 % of them in repeated windows.  All others are
-    measured against their language and source; where those have fewer than ``least_rows`` such
-    documents, against their language, and failing that against all.  Too few documents in all give no
-    estimate, a null ``distance`` and no further rejections.  Null groups are groups of their own.
+    ``base_failed``: fewer than 20 words, or over 30 % of them in repeated windows; ``distance`` is null then.
+    All others are measured against their language and source.  Small groups follow their language and all
+    documents more than themselves, without a limit where that begins; a handful of documents in all
+    is held against very wide deviations.  Null groups are groups of their own.
     """
+    n = len(VECTOR)
     keys = [F.col(c).alias(f"_group{i}") for i, c in enumerate(groups)]
     names = [f"_group{i}" for i in range(len(groups))]
     measured = docs.select(F.col(id_column).alias("_id"), *keys, text_statistics(F.col(text_column)).alias("_s")).select("_id", *names, "_s.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    levels = [F.to_json(F.array(*[F.coalesce(F.col(g).cast("string"), F.lit("\x00")) for g in names[:n]])) if n else F.lit("[]") for n in range(len(groups), -1, -1)]
-    rows = stored(measured.select("*", failed.alias("base_failed"), *[v.cast("double").alias(n) for n, v in zip(VECTOR, _vector())],
-                                  *[level.alias(f"_level{i}") for i, level in enumerate(levels)]), "quality_rules")
-    chosen = F.lit(None).cast("string")
-    for i in reversed(range(len(levels))):
-        sizes = rows.where("not base_failed").groupBy(f"_level{i}").agg((F.count(F.lit(1)) >= least_rows).alias(f"_enough{i}"))
-        rows = rows.join(sizes, f"_level{i}", "left")
-        chosen = F.when(F.col(f"_enough{i}"), F.col(f"_level{i}")).otherwise(chosen)
-    own = rows.withColumn("_stratum", chosen)
-    pools = [own.where("not base_failed").select(F.col(f"_level{i}").alias("_pool"), *VECTOR) for i in range(len(levels))]
-    wanted = own.where("not base_failed and _stratum is not null").select(F.col("_stratum").alias("_pool")).distinct()
-    sample = pools[0]
-    for pool in pools[1:]:
-        sample = sample.union(pool)
+    # From all documents down to the finest group.
+    levels = [F.to_json(F.array(*[F.coalesce(F.col(g).cast("string"), F.lit("\x00")) for g in names[:depth]])) if depth else F.lit("[]")
+              for depth in range(len(groups) + 1)]
+    pools = [f"_level{i}" for i in range(len(levels))]
+    rows = stored(measured.select("*", failed.alias("base_failed"), *[v.cast("double").alias(c) for c, v in zip(VECTOR, _vector())],
+                                  *[level.alias(pool) for pool, level in zip(pools, levels)]), "quality_rules")
+    passed = rows.where("not base_failed")
     # Copies count once: many of one text would leave no spread for the others.
-    sample = stored(sample.join(wanted, "_pool").distinct(), "quality_rules")
-    model = minimum_covariance_determinant(sample, "_pool", VECTOR).withColumnRenamed("_pool", "_stratum")
-    judged = own.join(model, "_stratum", "left").withColumn("distance", F.when(F.col("_mean").isNotNull() & ~F.col("base_failed"), _distance(list(VECTOR))))
+    sample = stored(passed.select(*pools, *VECTOR).distinct().select(F.explode(F.array(*pools)).alias("_pool"), *VECTOR).distinct(), "quality_rules")
+    found = minimum_covariance_determinant(sample, "_pool", VECTOR)
+    wide = F.array(*[F.lit(list(WIDEST.values())[i] ** 2 if i == j else 0.0) for i in range(n) for j in range(i + 1)])
+    model = passed.select(*pools).distinct()
+    for depth, pool in enumerate(pools):
+        model = model.join(found.select(F.col("_pool").alias(pool), F.struct("_n", "_mean", "_covariance").alias("_own")), pool)
+        above = F.col("_above") if depth else F.struct(F.col("_own._mean").alias("_mean"), wide.alias("_covariance"))
+        model = model.withColumn("_above", above).withColumn("_above", _drawn("_own", "_above", n)).drop("_own")
+    model = stored(model.select(pools[-1], F.col("_above._mean").alias("_mean"), _regular(F.col("_above._covariance"), VECTOR).alias("_l")), "quality_rules")
+    judged = rows.join(model, pools[-1], "left").withColumn("distance", F.when(~F.col("base_failed"), _distance(list(VECTOR))))
     return judged.select(
         F.col("_id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FARTHEST)).alias("kept"), "distance")
