@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.components import connected_components
 from wardlens.llm.decontaminate import benchmark_matches, hit_words
-from wardlens.llm.htmltext import main_text
+from wardlens.llm.htmltext import extract_text, main_text
 from wardlens.llm.licences import RULES, licence_sentences, match_rules, scan_licences
 from wardlens.llm.linededup import remove_repeated_lines, split_lines
 from wardlens.llm.neardup import drop_near_duplicates, near_duplicates
@@ -367,6 +368,36 @@ def test_pages_with_unclosed_elements():
         assert main_text(page) == f"{text.strip()}\n\nEnd.", page
 
 
+def test_text_that_looks_like_page_furniture():
+    text = "Text of a page made up for this test. " * 5
+    body, whole = f"<p>{text}</p>", text.strip()
+    cases = {
+        f"<h1><a href=x>A linked title</a></h1>{body}<p><a href=y>A linked end.</a></p>": f"A linked title\n\n{whole}\n\nA linked end.",
+        f"<div>A title</div><div class='share'>Share</div><article>{body}</article>": f"A title\n\n{whole}",
+        f"<body><nav><ul><li><a href=x>Home</a></ul><h1>Title</h1>{body}</body>": f"Title\n\n{whole}",
+        f"<p class='ad'>Buy!{body}": whole,
+        f"{body}<p class='share-price'>12.50</p><div class='share-buttons'>Share</div>": f"{whole}\n\n12.50",
+        f"<article class='post'>{body}<article class='comment' id='comment-7'>First!</article></article><article class='comment'>{body}</article>": whole,
+        f"{body}<aside>Related</aside><p>The end.</p><footer>Foot</footer>": f"{whole}\n\nThe end.",
+        "<nav>Menu</nav><p>Short.</p><footer>Foot</footer>": "Short.",
+    }
+    for page, expected in cases.items():
+        assert main_text(page) == expected, page
+
+
+@pytest.mark.parametrize("piece", ["<svg ", "<svg>", "<a ", "<!", "<nav>", "<head><title>", "<a '", "<select></svg>", "<div class='", "</", "<p><a href=x>", "<!--"])
+def test_time_for_odd_markup_follows_its_length(piece):
+    begin = time.process_time()
+    main_text(piece * (400_000 // len(piece)) + ">")
+    assert time.process_time() - begin < 10
+
+
+def test_pages_of_a_table(spark):
+    pages = spark.createDataFrame([(1, None, "a"), (2, "", None), (3, "<p>One &amp; two", "b"), (3, "<p>One &amp; two", "b")], "page_id long, html string, text string")
+    assert [tuple(r) for r in extract_text(pages).orderBy("page_id").collect()] == [(1, ""), (2, ""), (3, "One & two"), (3, "One & two")]
+    assert extract_text(pages.limit(0)).count() == 0
+
+
 def test_site_quality_on_held_out_documents(spark, docs, none):
     # Insults made up for this test.
     rows = [(i, " ".join(made_up_words(i, 60) + (["grobnik", "Flumpo!"] if i % 5 == 0 else [])), "en", f"site{i % 4}") for i in range(600)]
