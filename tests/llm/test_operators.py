@@ -409,6 +409,18 @@ def test_site_quality_on_held_out_documents(spark, docs, none):
     assert site_quality(texts, labels.limit(0), ["toxic"]).where("kept").count() == 600
 
 
+def test_a_site_speaks_for_texts_without_evidence(spark):
+    # Insults made up for this test: nearly all texts of one site have them, few of the others.
+    def text(i):
+        return " ".join(made_up_words(i, 60) + (["grobnik", "Flumpo!"] if i % 8 == 0 and i % 80 or i % 50 == 1 else []))
+
+    rows = [(i, text(i), "en", f"site{i % 8}") for i in range(800)] + [(9000 + k, None, "en", f"site{k}") for k in range(8)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, "grobnik" in text(i)) for i in range(600)], "doc_id long, toxic boolean")
+    chance = {r.doc_id: r.probability_bad for r in site_quality(texts, labels, ["toxic"]).where("doc_id >= 9000").collect()}
+    assert chance[9000] > 0.5 and all(chance[9000 + k] < 0.2 for k in range(1, 8))
+
+
 def test_ids_of_odd_texts_equal_the_library(spark, tokenizers):
     from tokenizers import Tokenizer
 

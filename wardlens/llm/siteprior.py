@@ -2,7 +2,7 @@
 
 A document classifier gives evidence from the text.  For each site, and each part of a site below it,
 the share of bad documents is estimated over all documents and shrunk towards the level above, the
-more so the fewer documents there are.  A document's verdict combines its own evidence with the prior
+more so the fewer documents there are and the less sites differ.  A document's verdict combines its own evidence with the prior
 of its part of the site.
 
 The classifier adds up log-likelihood ratios of text features (words, word beginnings, and the shape
@@ -20,17 +20,17 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.common import broadcast_if_small, stored
 
-# Labelled documents used for training at most (those with the smallest hashed ids), and features kept.
-MAX_LABELLED, MAX_FEATURES = 20_000, 20_000
+# Labelled documents used for training at most: those with the smallest hashed ids.
+MAX_LABELLED = 20_000
 # Features count only in so many labelled documents, from this log-likelihood ratio on, and if the shares differ by so many standard errors.
 LEAST_DOCUMENTS, LEAST_RATIO, LEAST_SIGMAS = 5, 3.0, 5.0
-# Documents that the level above counts as, in the prior of a site or a part of one.
-PRIOR_DOCUMENTS = 50.0
+# The level above counts as so many documents in the prior of a site or a part of one, at least and where sites don't differ.
+LEAST_STRENGTH, FULL_STRENGTH = 10.0, 1e9
 
 _EDGES = ".,;:!?\"'()[]{}*#$%&|<>-_/\\"
 _BEGINNINGS = (4, 5, 6)
@@ -70,7 +70,8 @@ def features_score(features: list[set[str]], ratios: list[dict[str, float]]) ->
 def _learn_ratios(labelled: DataFrame) -> list[dict[str, float]]:
     """Log-likelihood ratios, by kind, of the features that tell ``_bad`` documents from others.
 
-    Features are counted by a grouped sum; at most ``MAX_FEATURES`` of them reach the driver.
+    Features are counted by a grouped sum.  Those that tell reach the driver; each occurs in ``LEAST_DOCUMENTS`` of the
+    bounded sample at least, which bounds them too.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +94,7 @@ def _learn_ratios(labelled: DataFrame) -> list[dict[str, float]]:
     telling = counts.select("kind", "feature", (F.col("good") + F.col("bad")).alias("n"), ratio.alias("ratio"), ((in_bad - in_good) / error).alias("sigmas")).where(
         (F.col("n") >= LEAST_DOCUMENTS) & (F.col("ratio") >= LEAST_RATIO) & (F.col("sigmas") >= LEAST_SIGMAS))
     ratios: list[dict[str, float]] = [{} for _ in range(len(_BEGINNINGS) + 2)]
-    for row in telling.orderBy(F.desc("sigmas"), "kind", "feature").limit(MAX_FEATURES).collect():
+    for row in telling.collect():
         ratios[row.kind][row.feature] = row.ratio
     return ratios
 
@@ -132,15 +133,29 @@ def train(labelled: DataFrame) -> tuple[float, float, list[dict[str, float]]]:
 
 
 def _evidence(models: list[tuple[float, float, list[dict[str, float]]]]):
-    """Log-likelihood ratios of texts under each model."""
+    """Log-likelihood ratios of texts under each model; a text without words speaks for neither side."""
     def run(texts):
         import pandas as pd
 
         features = map(text_features, texts)
-        return pd.Series([[base + slope * features_score(own, ratios) for base, slope, ratios in models] for own in features])
+        return pd.Series([[base + slope * features_score(own, ratios) if any(own) else 0.0 for base, slope, ratios in models] for own in features])
     return run
 
 
+def _strength(flag: int) -> Column:
+    """Documents that the level above counts as: variance of documents within sites over that between sites.
+
+    An aggregate over sites with documents ``_n``, sum ``_s`` and sum of squares ``_q`` of their evidence, and
+    ``_n_above`` and ``_s_above`` of the level above.
+    """
+    n, s, q = F.col("_n"), F.col(f"_s{flag}"), F.col(f"_q{flag}")
+    total, groups = F.sum(n), F.sum(n / F.col("_n_above"))
+    within = F.try_divide(F.sum(q - s * s / n), total - F.count(F.lit(1)))
+    apart = F.sum(n * (s / n - F.col(f"_s{flag}_above") / F.col("_n_above")) ** 2)
+    between = F.try_divide(apart - (F.count(F.lit(1)) - groups) * within, total - F.sum(n * n / F.col("_n_above")))
+    return F.when(between > 0, F.least(F.greatest(within / between, F.lit(LEAST_STRENGTH)), F.lit(FULL_STRENGTH))).otherwise(F.lit(FULL_STRENGTH))
+
+
 def site_quality(docs: DataFrame, labels: DataFrame, bad: Sequence[str], id_column: str = "doc_id", text_column: str = "text",
                  site: Sequence[str] = ("source", "lang")) -> DataFrame:
     """Per document: id, site columns, ``probability_bad``, ``kept`` (below one half) and ``text_hash``.
@@ -170,14 +185,19 @@ def site_quality(docs: DataFrame, labels: DataFrame, bad: Sequence[str], id_colu
                               score(F.col(text_column)).alias("_evidence")), "site_quality")
     own = [chance(F.col("_evidence")[i] + prior) for i, prior in enumerate(priors)]
     rated = rows.withColumn("_own", F.array(*own))
-    counted = rated.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(F.col("_own")[i]).alias(f"_s{i}") for i in range(len(bad))])
-    total = counted.agg(F.sum("_n").alias("_n"), *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(len(bad))])
-    level = total.select(*[(F.col(f"_s{i}") / F.col("_n")).alias(f"_p{i}") for i in range(len(bad))])
+    flags = range(len(bad))
+    sums = [F.sum("_n").alias("_n"), *[F.sum(f"_{x}{i}").alias(f"_{x}{i}") for i in flags for x in "sq"]]
+    counted = stored(rated.withColumn("_n", F.lit(1)).withColumns({f"_s{i}": F.col("_own")[i] for i in flags} | {f"_q{i}": F.col("_own")[i] ** 2 for i in flags})
+                     .groupBy(*names).agg(*sums), "site_quality")
+    level = counted.agg(*sums).withColumns({f"_p{i}": F.col(f"_s{i}") / F.col("_n") for i in flags})
     for depth in range(1, len(names) + 1):
-        at = counted.groupBy(*names[:depth]).agg(F.sum("_n").alias("_n"), *[F.sum(f"_s{i}").alias(f"_s{i}") for i in range(len(bad))])
-        above = at.join(level, names[:depth - 1]) if depth > 1 else at.crossJoin(level)
-        level = above.select(*names[:depth], *[((F.col(f"_s{i}") + PRIOR_DOCUMENTS * F.col(f"_p{i}")) / (F.col("_n") + PRIOR_DOCUMENTS)).alias(f"_p{i}")
-                                               for i in range(len(bad))])
+        above = level.select(*names[:depth - 1], F.col("_n").alias("_n_above"), *[F.col(f"_{x}{i}").alias(f"_{x}{i}_above") for i in flags for x in "sp"])
+        at = counted.groupBy(*names[:depth]).agg(*sums)
+        at = stored(at.join(above, names[:depth - 1]) if depth > 1 else at.crossJoin(F.broadcast(above)), "site_quality")
+        strengths = at.agg(*[_strength(i).alias(f"_m{i}") for i in flags])
+        level = at.crossJoin(F.broadcast(strengths)).select(*names[:depth], "_n", *[f"_{x}{i}" for i in flags for x in "sq"], *[
+            ((F.col(f"_s{i}") + F.col(f"_m{i}") * F.col(f"_p{i}_above")) / (F.col("_n") + F.col(f"_m{i}"))).alias(f"_p{i}") for i in flags])
+    level = level.select(*names, *[f"_p{i}" for i in flags])
     level = stored(level, "site_quality")
     good = F.lit(1.0)
     for i in range(len(bad)):
