@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same, check_job, duck_rows, spark_rows
 from wardlens.functions.parse import parse_int_strict
 from wardlens.jobs import warehouse as jobs
+from wardlens.operators import warehouse
 from wardlens.operators.warehouse import FACT_MEASURES, STAR_DIMENSIONS, WAREHOUSE_DIMENSIONS, build_star
 from wardlens.sources.delivery import distinct_lines
 
@@ -80,6 +81,16 @@ def test_year_append_refuses_loaded_years(spark, small_dir):
     assert after.select("fact_id").distinct().count() == after.count()
 
 
+def test_large_delivery_is_not_broadcast_to_find_held_lines(spark, monkeypatch):
+    lines = spark.createDataFrame([(1, "a", 5), (2, " A ", 5), (3, None, 5), (4, "b", None), (5, "b", 6)], "row_id long, code string, stay int")
+    facts = spark.createDataFrame([("A", 5.0), (None, 5.0), ("B", None), ("b", 7.0)], "code string, stay double")
+    for most, broadcast in ((100, True), (1, False)):
+        monkeypatch.setattr(warehouse, "BROADCAST_KEYS", most)
+        held = warehouse.held_lines(lines, facts, ["code", "stay"])
+        assert sorted(r.row_id for r in held.collect()) == [1, 2, 3, 4]
+        assert ("BroadcastHashJoin" in held._jdf.queryExecution().executedPlan().toString()) == broadcast
+
+
 def test_year_append_force_replaces_slices(spark, small_dir):
     before = spark.read.parquet(f"{small_dir}/discharge_fact.parquet")
     after = jobs.delivery_year_append(spark, small_dir, force=True)

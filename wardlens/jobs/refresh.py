@@ -10,8 +10,7 @@ from wardlens.jobs.common import delivery, tables
 from wardlens.jobs.marts import DIMENSION_KEYS, STORE_DIMENSIONS, STORE_TABLES
 from wardlens.jobs.sqltext import trim
 from wardlens.operators import marts, warehouse
-from wardlens.session import new_work_dir
-from wardlens.sources.delivery import distinct_lines
+from wardlens.session import growing, new_work_dir
 
 
 def _with_additions(star: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
@@ -43,7 +42,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, target: str | None = N
     if first:
         _sums(star).write.parquet(f"{target}/sums")
 
-    missing = warehouse.missing_members(distinct_lines(delivery(spark, data_dir)), star)
+    missing = warehouse.missing_members(delivery(spark, data_dir), star)
     missing.write.parquet(f"{work}/members")
     for name in warehouse.WAREHOUSE_DIMENSIONS:
         new = warehouse.member_rows(spark.read.schema(missing.schema).parquet(f"{work}/members"), name, star[name])
@@ -55,9 +54,9 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, target: str | None = N
     held = warehouse.held_lines(dated, marts.flat_rows(star, DIMENSION_KEYS), ["discharge_year", *STRICT_KEY])
     held.write.parquet(f"{work}/held")
     held = spark.read.schema(held.schema).parquet(f"{work}/held")
-    marks = distinct_lines(delivery(spark, data_dir), ["batch_id", "received_at"]).groupBy("row_id").agg(F.min("batch_id").alias("batch_id"), F.min("received_at").alias("received_at"))
+    marks = delivery(spark, data_dir).groupBy("row_id").agg(F.min("batch_id").alias("batch_id"), F.min("received_at").alias("received_at"))
     top = star["discharge_fact"].agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))
-    added = warehouse.fact_rows(dated.join(held, "row_id", "left_anti").join(marks, "row_id", "left"), star, top)
+    added = warehouse.fact_rows(dated.join(growing(held), "row_id", "left_anti").join(growing(marks), "row_id", "left"), star, top)
 
     earlier, columns = star["discharge_fact"], star["discharge_fact"].columns
     added = added.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in earlier.schema])

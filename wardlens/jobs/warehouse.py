@@ -236,7 +236,7 @@ def delivery_year_append(spark: SparkSession, data_dir: str, force: bool = False
     for name in warehouse.WAREHOUSE_DIMENSIONS:
         src[name].unionByName(warehouse.member_rows(missing, name, src[name])).write.parquet(f"{work}/{name}")
         stored[name] = spark.read.schema(src[name].schema).parquet(f"{work}/{name}")
-    lines = warehouse.cleaned_lines(raw).where("discharge_year is not null").join(raw.select("row_id", "batch_id", "received_at"), "row_id")
+    lines = warehouse.cleaned_lines(raw, "row_id").where("discharge_year is not null").join(raw.select("row_id", "batch_id", "received_at"), "row_id")
     top = src["discharge_fact"].agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))
     rows = warehouse.fact_rows(lines, stored, top).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in src["discharge_fact"].schema])
     fact_path, loaded = f"{work}/discharge_fact", warehouse.loaded_years(src["discharge_fact"])

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from wardlens.functions.parse import parse_decimal_money, parse_int_strict, parse_truncated_int
 from wardlens.functions.text import age_group_order, clean_text, normalize_gender, utrim
 from wardlens.operators.cleaning import dedup_survivor, fix_negative, impute_unknown, typed_delivery
-from wardlens.session import new_work_dir
+from wardlens.session import growing, new_work_dir, stored
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "errorifexists") -> DataFrame:
@@ -306,34 +306,48 @@ def _alike(name: str, value: Column) -> Column:
 DELIVERED_NAMES = {"apr_severity_code": "apr_severity_of_illness_code", "apr_severity_description": "apr_severity_of_illness_description"}
 
 
-def cleaned_lines(delivery: DataFrame, order: str = "row_id") -> DataFrame:
-    """Every delivered line typed, with negative stays as 0 and missing categories as 'Unknown', under lower-case names."""
-    lines = impute_unknown(fix_negative(typed_delivery(delivery, keep_id=order), ["Length_of_Stay"]))
+def cleaned_lines(delivery: DataFrame, *keep: str) -> DataFrame:
+    """Every delivered line typed, with negative stays as 0 and missing categories as 'Unknown', under lower-case names.
+
+    The columns in ``keep`` stay as they are.
+    """
+    lines = impute_unknown(fix_negative(typed_delivery(delivery, keep=keep), ["Length_of_Stay"]))
     return lines.toDF(*[c.lower() for c in lines.columns])
 
 
+def _named_members(delivery: DataFrame, order: str, with_values: bool) -> DataFrame:
+    """The members that each delivered line names: ``(order, dimension, member)``, and their ``values`` in the line if wanted."""
+    named = []
+    for table, (keys, attrs, _) in WAREHOUSE_DIMENSIONS.items():
+        def field(c: str) -> Column:
+            return F.col(DELIVERED_NAMES.get(c, c))
+
+        parts = [F.lit(table).alias("dimension"), F.array(*[_alike(k, field(k)) for k in keys]).alias("member")]
+        if with_values:
+            parts.append(F.array(*[field(c).cast("string") for c in [*keys, *attrs]]).alias("values"))
+        entry = F.struct(*parts)
+        named.append(F.when(field(keys[0]).isNotNull(), entry) if table == "dim_procedure" else entry)
+    return cleaned_lines(delivery, order).select(order, F.explode(F.array_compact(F.array(*named))).alias("m")).select(order, "m.*")
+
+
 def missing_members(delivery: DataFrame, dims: Mapping[str, DataFrame], order: str = "row_id") -> DataFrame:
     """Members that delivered lines name and the dimensions lack: ``(dimension, member, lines, first)``.
 
     ``member`` has the key's parts as they are compared (see ``_alike``; NULL equals NULL) and ``first``
     the parts and attributes of the line with the smallest ``order``.  Only a NULL procedure is no member.
-    Lines are read once for all dimensions and counted per member before the shuffle.
+    Lines are counted per member before the shuffle, for all dimensions at once; only the first lines of
+    missing members are read again for their attributes.  ``lines`` counts resent lines as often as they come.
     """
-    lines = cleaned_lines(delivery, order)
-    named, known = [], None
-    for table, (keys, attrs, _) in WAREHOUSE_DIMENSIONS.items():
-        def field(c: str) -> Column:
-            return F.col(DELIVERED_NAMES.get(c, c))
-
-        member = F.array(*[_alike(k, field(k)) for k in keys])
-        values = F.array(*[field(c).cast("string") for c in [*keys, *attrs]])
-        entry = F.struct(F.lit(table).alias("dimension"), member.alias("member"), values.alias("values"))
-        named.append(F.when(field(keys[0]).isNotNull(), entry) if table == "dim_procedure" else entry)
-        stored = dims[table].select(F.lit(table).alias("dimension"), F.array(*[_alike(k, F.col(k)) for k in keys]).alias("member"))
-        known = stored if known is None else known.unionByName(stored)
-    found = lines.select(order, F.explode(F.array_compact(F.array(*named))).alias("m")).groupBy("m.dimension", "m.member").agg(
-        F.count(F.lit(1)).alias("lines"), F.min(F.struct(order, "m.values")).alias("first"))
-    return found.join(known, ["dimension", "member"], "left_anti").select("dimension", "member", "lines", F.col("first.values").alias("first"))
+    known = reduce(DataFrame.unionByName, [
+        dims[table].select(F.lit(table).alias("dimension"), F.array(*[_alike(k, F.col(k)) for k in keys]).alias("member"))
+        for table, (keys, _, _) in WAREHOUSE_DIMENSIONS.items()])
+    counted = _named_members(delivery, order, False).groupBy("dimension", "member").agg(F.count(F.lit(1)).alias("lines"), F.min(order).alias("_line"))
+    missing = stored(counted.join(known, ["dimension", "member"], "left_anti"), "missing_members")
+    lines = missing.select("_line").distinct()
+    values = _named_members(delivery.join(lines, delivery[order].eqNullSafe(lines["_line"]), "left_semi"), order, True)
+    same = values["dimension"].eqNullSafe(missing["dimension"]) & values["member"].eqNullSafe(missing["member"]) & values[order].eqNullSafe(missing["_line"])
+    first = missing.join(values, same).groupBy(missing["dimension"], missing["member"], "lines").agg(F.min("values").alias("first"))
+    return first.select("dimension", "member", "lines", "first")
 
 
 def member_rows(missing: DataFrame, table: str, dim: DataFrame) -> DataFrame:
@@ -362,11 +376,16 @@ def fact_rows(lines: DataFrame, dims: Mapping[str, DataFrame], top: DataFrame, o
     return surrogate_ids(rows.crossJoin(F.broadcast(top)), F.col("_top") + 1, "fact_id").drop("_top")
 
 
+# Keys of a delivery that every executor can hold, with some 500 bytes each.
+BROADCAST_KEYS = 50_000
+
+
 def held_lines(lines: DataFrame, facts: DataFrame, fields: Sequence[str], order: str = "row_id") -> DataFrame:
     """The ``order`` of lines for which ``facts``, joined to its dimensions, has a row equal in ``fields``.
 
     Text is compared as member keys are (see ``_alike``), numbers by value, NULL equal to NULL.  Facts are first
-    cut down to those equal to some line, so a large fact table isn't shuffled for a small delivery.
+    cut down to those equal to some line, so a large fact table isn't shuffled for a small delivery; a large
+    delivery is not broadcast.
     """
     texts = {f for f in fields if isinstance(lines.schema[f].dataType, T.StringType)}
 
@@ -377,7 +396,8 @@ def held_lines(lines: DataFrame, facts: DataFrame, fields: Sequence[str], order:
         conditions = [left[f"_k{i}"].eqNullSafe(right[f"_k{i}"]) for i in range(len(fields))]
         return reduce(Column.__and__, conditions)
 
-    named, stored = lines.select(order, *compared(lines)), facts.select(*compared(facts))
-    wanted = named.drop(order).distinct().alias("wanted")
-    found = stored.join(wanted, equal(stored, wanted), "left_semi").distinct()
+    named, held = lines.select(order, *compared(lines)), facts.select(*compared(facts))
+    wanted = stored(named.drop(order).distinct(), "wanted_lines")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else growing(wanted)
+    found = growing(held.join(wanted, equal(held, wanted), "left_semi").distinct())
     return named.join(found, equal(named, found), "left_semi").select(order)
