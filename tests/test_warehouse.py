@@ -81,6 +81,15 @@ def test_year_append_refuses_loaded_years(spark, small_dir):
     assert after.select("fact_id").distinct().count() == after.count()
 
 
+def test_year_append_builds_no_rows_of_loaded_years(spark, small_dir, monkeypatch):
+    built = []
+    fact_rows = warehouse.fact_rows
+    monkeypatch.setattr(warehouse, "fact_rows", lambda lines, *rest: built.append(lines) or fact_rows(lines, *rest))
+    jobs.delivery_year_append(spark, small_dir)
+    loaded = spark.read.parquet(f"{small_dir}/discharge_fact.parquet").select("discharge_year").distinct()
+    assert built[0].count() > 0 and built[0].join(loaded, "discharge_year").count() == 0
+
+
 def test_large_delivery_is_not_broadcast_to_find_held_lines(spark, monkeypatch):
     lines = spark.createDataFrame([(1, "a", 5), (2, " A ", 5), (3, None, 5), (4, "b", None), (5, "b", 6)], "row_id long, code string, stay int")
     facts = spark.createDataFrame([("A", 5.0), (None, 5.0), ("B", None), ("b", 7.0)], "code string, stay double")

@@ -229,18 +229,19 @@ def delivery_year_append(spark: SparkSession, data_dir: str, force: bool = False
     work = new_work_dir(spark, "delivery_year_append")
     src = tables(spark, data_dir)
     stored = {name: warehouse.write_partitioned(df, f"{work}/{name}", "discharge_year") if name == "discharge_fact" else df for name, df in src.items()}
-    raw = distinct_lines(delivery(spark, data_dir))
+    raw = delivery(spark, data_dir)
     missing = warehouse.missing_members(raw, src)
     missing.write.parquet(f"{work}/members")
     missing = spark.read.schema(missing.schema).parquet(f"{work}/members")
     for name in warehouse.WAREHOUSE_DIMENSIONS:
         src[name].unionByName(warehouse.member_rows(missing, name, src[name])).write.parquet(f"{work}/{name}")
         stored[name] = spark.read.schema(src[name].schema).parquet(f"{work}/{name}")
-    lines = warehouse.cleaned_lines(raw, "row_id").where("discharge_year is not null").join(raw.select("row_id", "batch_id", "received_at"), "row_id")
+    lines = warehouse.cleaned_lines(raw, "row_id", "batch_id", "received_at").where("discharge_year is not null")
+    if not force:
+        lines = lines.join(F.broadcast(warehouse.loaded_years(src["discharge_fact"])), "discharge_year", "left_anti")
     top = src["discharge_fact"].agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))
-    rows = warehouse.fact_rows(lines, stored, top).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in src["discharge_fact"].schema])
-    fact_path, loaded = f"{work}/discharge_fact", warehouse.loaded_years(src["discharge_fact"])
-    accepted = rows if force else rows.join(loaded, "discharge_year", "left_anti")
+    rows = warehouse.fact_rows(lines.distinct(), stored, top).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in src["discharge_fact"].schema])
+    fact_path = f"{work}/discharge_fact"
     # Accepted years replace their stored slices, which only ``force`` lets exist.
-    warehouse.overwrite_partitions(accepted.select(*FACT_COLUMNS), fact_path, "discharge_year")
+    warehouse.overwrite_partitions(rows.select(*FACT_COLUMNS), fact_path, "discharge_year")
     return spark.read.schema(stored["discharge_fact"].schema).parquet(fact_path).select(*FACT_COLUMNS)
