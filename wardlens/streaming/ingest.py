@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlens.functions.parse import parse_decimal_money, parse_int_strict, parse_truncated_int
 from wardlens.functions.text import clean_text
 from wardlens.operators.warehouse import extract_dim, new_members, upsert_dim
+from wardlens.session import growing
 from wardlens.sources.delivery import DELIVERY_FIELDS, csv_lines, delivery_schema
 
 # Typed discharge rows produced by the ingestion, in table order.
@@ -46,6 +47,10 @@ def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+# Lines of a delivery batch that one task writes.
+LINES_PER_FILE = 200_000
+
+
 def _ingest_schema(lines: DataFrame) -> T.StructType:
     return T.StructType([*lines.schema, T.StructField("ingest_epoch", T.LongType())])
 
@@ -59,11 +64,14 @@ def append_unseen(batch: DataFrame, epoch: int, table: str, partitions: Sequence
     session, schema = batch.sparkSession, _ingest_schema(batch)
     session.createDataFrame([], schema).write.mode("ignore").parquet(table)
     stored = session.read.schema(schema).parquet(table)
-    at_hand = [row.batch_id for row in batch.select("batch_id").distinct().collect()]
+    lines = {row.batch_id: row["lines"] for row in batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines")).collect()}
+    at_hand = list(lines)
     seen = stored.where(F.col("batch_id").isin(at_hand) & (F.col("ingest_epoch") < epoch)).select("row_id")
-    new = batch.distinct().join(seen, "row_id", "left_anti").select(*batch.columns, F.lit(epoch).cast("long").alias("ingest_epoch"))
-    # One file per folder, more only for large ones.
-    new.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "ingest_epoch").parquet(table)
+    new = batch if seen.isEmpty() else batch.join(growing(seen), "row_id", "left_anti").select(*batch.columns)
+    # One file per folder, more only for large ones.  Copies of a line meet there, so they aren't shuffled to be compared.
+    share = F.pmod(F.xxhash64("row_id"), F.lit(1 + max(lines.values(), default=0) // LINES_PER_FILE))
+    new = new.withColumn("_share", share).repartition(*partitions, "_share").distinct().select(*batch.columns, F.lit(epoch).cast("long").alias("ingest_epoch"))
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "ingest_epoch").parquet(table)
     return session.read.schema(schema).parquet(table).where(F.col("batch_id").isin(at_hand) & (F.col("ingest_epoch") == epoch)).select(*batch.columns)
 
 
