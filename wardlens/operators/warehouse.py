@@ -21,24 +21,26 @@ from pyspark.sql import types as T
 from wardlens.functions.parse import parse_decimal_money, parse_int_strict, parse_truncated_int
 from wardlens.functions.text import age_group_order, clean_text, normalize_gender, utrim
 from wardlens.operators.cleaning import dedup_survivor, fix_negative, impute_unknown, typed_delivery
-from wardlens.session import growing, new_work_dir, stored
+from wardlens.session import growing, new_work_dir, stored, unsorted_partitions
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet partitioned by ``column``; return the stored table, which may be empty."""
-    df.write.mode(mode).partitionBy(column).parquet(path)
+    with unsorted_partitions(df.sparkSession):
+        df.write.mode(mode).partitionBy(column).parquet(path)
     schema = T.StructType([f for f in df.schema if f.name != column] + [df.schema[column]])
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     """Replace exactly the ``column`` partitions present in ``df`` (dynamic partition overwrite)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    with unsorted_partitions(df.sparkSession):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(path)
+        )
 
 
 def replace_year_slice(
